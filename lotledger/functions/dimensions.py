@@ -9,24 +9,26 @@ from lotledger.schema import MISSING
 # The parts of a size in free text. Numbers may be empty, and a separator is a single character,
 # so that the word 'by' reads as two separators with an empty number between them.
 _LABEL = r"[A-Za-z' .]*"
-_NUMBER = r"\d*(?:[.,]\d+)?"
-_SEPARATOR = r"\s*[x×by]\s*"
+_NUMBER = r"\d*+(?:[.,]\d++)?"
+_SEPARATOR = r"\s*+[x×by]\s*+"
 _UNIT = r"cm|mm|m"
 
 # Spelled with the flag because newer Java versions make a plain \b blind to non-ASCII letters.
 _WORD_EDGE = r"(?U:\b)"
 
-# Searching prose that holds no size takes cubic time. Looking ahead for the end of a size rules
-# such text out in one pass and changes no result.
-_SIZE_AHEAD = rf"(?=(?s:.*?)[x×by](?>\s*{_NUMBER}\s*)(?:{_UNIT}){_WORD_EDGE})"
+# A plain search through prose without a size takes cubic time. Two shortcuts make it one pass and
+# change no result: a size is only attempted if the end of one lies ahead, and only from the first
+# word of a line, since any later word can be reached from there.
+_SIZE_AHEAD = rf"(?=.*?(?:{_SEPARATOR}{_NUMBER}){{1,2}}\s*+(?:{_UNIT}){_WORD_EDGE})"
+_UP_TO_FIRST_WORD_OF_A_LINE = rf"(?s:.*?)(?<!.)(?>.*?{_WORD_EDGE})"
 
 _SIZE = (
     rf"{_WORD_EDGE}{_SIZE_AHEAD}({_LABEL}).*?({_NUMBER}){_SEPARATOR}({_NUMBER})"
-    rf"(?:({_SEPARATOR})({_NUMBER}))?\s*({_UNIT}){_WORD_EDGE}"
+    rf"(?:({_SEPARATOR})({_NUMBER}))?\s*+({_UNIT}){_WORD_EDGE}"
 )
 
 # The repetition is possessive so that a long list of sizes does not overflow the stack.
-_TEXT_WITH_SIZES = rf"\A(?:{_SIZE_AHEAD}(?s:.*?)(?:{_SIZE})++)?(?s:.*)"
+_TEXT_WITH_SIZES = rf"\A(?:{_UP_TO_FIRST_WORD_OF_A_LINE}(?:{_SIZE})++)?(?s:.*)"
 
 _STORED_NUMBER = r"(\d{1,9}(?:\.\d+)?)"
 _STORED_SIZE = (

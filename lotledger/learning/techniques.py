@@ -2,7 +2,7 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_known, word_list
@@ -25,18 +25,20 @@ def technique_vocabulary(records: DataFrame, clusters: int = 48, seed: int = 1)
     The distinct texts are clustered by k-means over the letter triples of their words, so that a
     typo lands beside the right spelling. A cluster is named after its most used opening phrase,
     and clusters with one name are one technique, so ``clusters`` need only be large enough.
+    Texts without any word gather under the technique NULL.
     """
     texts = records.where(is_known("medium")).groupBy("medium").agg(F.count("*").alias("records"))
     hashed = HashingTF(inputCol="triples", outputCol="counts", numFeatures=_FEATURES).transform(
         texts.withColumn("triples", _weighted_triples(F.col("medium")))
     )
     vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
-    points = materialize(vectors.select("medium", "records", "features").sortWithinPartitions("medium"))
+    points = materialize(vectors.drop("triples", "counts").sortWithinPartitions("medium"))
     if points.isEmpty():
         assigned = points.withColumn("cluster", F.lit(0))
     else:
-        means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="records", predictionCol="cluster")
-        assigned = means.fit(points).transform(points)
+        # Spark's block solver fails if there are fewer distinct points than clusters.
+        means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="records", solver="row")
+        assigned = means.setPredictionCol("cluster").fit(points).transform(points)
 
     opening = F.array_join(word_list(F.regexp_replace("medium", _END_OF_NAME, "")), " ")
     most_used = F.min(F.struct(-F.col("records"), "technique"))["technique"]
@@ -44,8 +46,8 @@ def technique_vocabulary(records: DataFrame, clusters: int = 48, seed: int = 1)
         assigned.groupBy("cluster", opening.alias("technique"))
         .agg(F.sum("records").alias("records"))
         .groupBy("cluster")
-        .agg(most_used.alias("technique"), F.sum("records").alias("cluster_records"))
-        .withColumn("technique_records", F.expr("sum(cluster_records) OVER (PARTITION BY technique)"))
+        .agg(F.nullif(most_used, F.lit("")).alias("technique"), F.sum("records").alias("size"))
+        .withColumn("technique_records", F.sum("size").over(Window.partitionBy("technique")))
     )
     # There is one name per cluster.
     named = assigned.join(F.broadcast(names), "cluster")

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.schema import RECORD_SCHEMA
+from lotledger.schema import RECORD_SCHEMA, require_columns
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -17,9 +17,7 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 
 def conform(rows: DataFrame, schema: StructType = RECORD_SCHEMA) -> DataFrame:
     """Exactly the declared columns, in order and type. Fails if one of them is absent."""
-    absent = [name for name in schema.names if name not in rows.columns]
-    if absent:
-        raise ValueError(f"The table lacks the declared columns {', '.join(absent)}.")
+    require_columns(rows.columns, schema)
     return rows.to(schema)
 
 

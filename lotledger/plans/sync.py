@@ -74,14 +74,18 @@ class Sync:
         together. Bad messages are added to the quarantine, once even if the run is retried.
         """
         base = self.target.version()
-        saved = self.target.read_folders(base.notes.get("offsets", []), OFFSET_SCHEMA)
-        positions = current_positions(saved)
+        positions = self.positions(base)
         intake = take_in(messages_past(self._messages(), positions), self.staging)
         self._add_to_quarantine(intake.rejects(), base.notes.get("offsets", []))
         self.staging.commit(intake.record_folders)
         offsets = self.target.write(advance_positions(positions, intake.positions()))
         return self._merge(intake.records(), base, preview, offsets=[offsets])
 
+    def positions(self, version: Version | None = None) -> DataFrame:
+        """The ``next_offset`` of each topic partition, as saved with a version of the target."""
+        folders = (version or self.target.version()).notes.get("offsets", [])
+        return current_positions(self.target.read_folders(folders, OFFSET_SCHEMA))
+
     def run_resumable(self, run_id: str) -> None:
         """Stage and merge the whole topic as the named run, going on from where it stopped."""
         for _ in self.steps(run_id):

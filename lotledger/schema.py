@@ -1,6 +1,6 @@
 """The declared shape of every table that the jobs read."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql.types import (
     BinaryType,
@@ -63,6 +63,12 @@ def text_fields(names: Iterable[str]) -> list[StructField]:
     return [StructField(name, StringType()) for name in names]
 
 
+def require_columns(columns: Collection[str], schema: StructType) -> None:
+    """Fail unless every column of the declared schema is among ``columns``."""
+    if absent := [name for name in schema.names if name not in columns]:
+        raise ValueError(f"The table lacks the declared columns {', '.join(absent)}.")
+
+
 RECORD_SCHEMA = StructType(text_fields(RECORD_COLUMNS))
 
 MESSAGE_SCHEMA = StructType(

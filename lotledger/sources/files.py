@@ -12,10 +12,12 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
-        self.path = path.rstrip("/")
         self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-        self._root = self._hadoop_path(self.path)
-        self._files = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        given = self._hadoop_path(path)
+        self._files = given.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Paths get stored in table versions, where a relative one would lose its meaning.
+        self._root = self._files.makeQualified(given)
+        self.path = self._root.toString()
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")

@@ -12,7 +12,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.schema import RECORD_SCHEMA
+from lotledger.schema import RECORD_SCHEMA, require_columns
 from lotledger.session import scratch_folder
 from lotledger.sources.files import Folder
 
@@ -45,6 +45,8 @@ class VersionedTable:
             number = self._latest_number()
         if number == 0:
             return Version()
+        if not self._versions.has(_version_file(number)):
+            raise ValueError(f"The table {self.folder.path} has no version {number}.")
         stored = self._versions.read_json(_version_file(number))
         return Version(number, tuple(stored["folders"]), stored["notes"])
 
@@ -78,6 +80,11 @@ class VersionedTable:
         base = base or self.version()
         return self._publish(Version(base.number + 1, tuple(folders), {**base.notes, **notes}))
 
+    def adopt(self, path: str) -> Version:
+        """Make existing Parquet files the whole table, if they have the declared columns."""
+        require_columns(self.spark.read.parquet(path).columns, self.schema)
+        return self.commit([Folder(self.spark, path).path])
+
     def append(self, folders: Iterable[str], **notes) -> Version:
         """Add ``folders`` to the table's rows."""
         base = self.version()

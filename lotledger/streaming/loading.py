@@ -44,17 +44,19 @@ def append_records(
 def merge_batches(
     messages: DataFrame, staging: VersionedTable, target: VersionedTable, quarantine: VersionedTable
 ) -> DataStreamWriter:
-    """Stage each batch of messages and merge it into the record table, whole and only once."""
+    """Stage each batch of messages and merge it into the record table, whole and only once.
+
+    No other job may write to ``staging``: after a stop, the stream merges what it left there.
+    """
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        if has_batch(target, batch_id):
-            return
-        intake = take_in(batch, staging)
-        append_once(quarantine, batch_id, [quarantine.write(intake.rejects())])
-        staging.commit(intake.record_folders)
-        target.rewrite(
-            lambda stored: upsert(stored, intake.records()), **batch_note(target, batch_id)
-        )
+        note = batch_note(target, batch_id)
+        if not has_batch(staging, batch_id):
+            intake = take_in(batch, staging)
+            append_once(quarantine, batch_id, [quarantine.write(intake.rejects())])
+            staging.commit(intake.record_folders, **note)
+        if not has_batch(target, batch_id):
+            target.rewrite(lambda stored: upsert(stored, staging.read()), **note)
 
     return messages.writeStream.foreachBatch(merge)
 
