@@ -1,12 +1,19 @@
-"""Strict, schemaless reading of JSON payloads with Spark's own parser."""
+"""Strict reading of JSON payloads with Spark's own parser."""
+
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from lotledger.functions.text import ColumnOrName
+from lotledger.schema import text_fields
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_END = "end of payload"
+_STRICT = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 # Stands at the start of each string, field names included, in a tagged payload.
@@ -16,16 +23,18 @@ STRING_TAG = "$"
 _TYPE_BY_START = {STRING_TAG: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
 
 
-def parse_object(text: ColumnOrName) -> Column:
-    """The top-level fields of a JSON object as a map of texts. NULL for anything else.
+def parse_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
+    """The named fields of one strict JSON object as a struct of texts. NULL for anything else.
 
-    Values that are not strings become compact JSON, and of a repeated name the last one wins.
-    ``from_json`` ignores whatever follows the first value, so the text is parsed as the first
-    element of an array and accepted only if an end marker comes right after it.
+    Values that are not strings become compact JSON, and of a repeated name the last one wins. A
+    field is NULL both where it holds null and where it is absent.
     """
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
-    parsed = F.from_json(framed, "array<map<string,string>>", _STRICT)
-    return F.get(F.transform(F.array(parsed), _sole_object), 0)
+    return _parse_one(text, StructType(text_fields(names)), finish=lambda fields: fields)
+
+
+def parse_object(text: ColumnOrName) -> Column:
+    """Like :func:`parse_fields`, but a map of whatever top-level fields the object has."""
+    return _parse_one(text, MapType(StringType(), StringType()), finish=_last_of_each_name)
 
 
 def tag_strings(text: ColumnOrName) -> Column:
@@ -46,9 +55,22 @@ def json_type(value: Column) -> Column:
     return kind.otherwise("number")
 
 
-def _sole_object(elements: Column) -> Column:
-    is_whole = (F.array_size(elements) == 2) & F.map_contains_key(F.get(elements, 1), _END)
-    return F.when(is_whole, _last_of_each_name(F.get(elements, 0)))
+def _parse_one(text: ColumnOrName, kind: DataType, finish: Callable[[Column], Column]) -> Column:
+    """``finish`` of the one JSON value that makes up the whole text, else NULL.
+
+    ``from_json`` ignores whatever follows the first value. So the text is parsed inside a frame,
+    and counts only if it is the frame's one value and the parser reaches the frame's end.
+    """
+    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    frame = StructType(text_fields(["closed", "damage"])).add("values", ArrayType(kind))
+
+    def unframe(parsed: Column) -> Column:
+        is_sound = parsed["closed"].isNotNull() & parsed["damage"].isNull()
+        is_alone = F.array_size(parsed["values"]) == 1
+        return F.when(is_sound & is_alone, finish(F.get(parsed["values"], 0)))
+
+    # Passing the frame through a one-element array names it, so that it is parsed only once.
+    return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT)), unframe), 0)
 
 
 def _last_of_each_name(fields: Column) -> Column:

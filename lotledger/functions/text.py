@@ -24,6 +24,11 @@ def all_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The disjunction of one or more conditions."""
+    return reduce(operator.or_, conditions)
+
+
 def utf8_text(raw: ColumnOrName) -> Column:
     """Bytes read as UTF-8, with U+FFFD in place of each malformed sequence."""
     return F.make_valid_utf8(column(raw).cast("string"))

@@ -1,19 +1,19 @@
 """From topic messages and provider dumps to auction records. Nothing here shuffles."""
 
 from collections.abc import Mapping
-from functools import cache
+from functools import cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import normalize_sale_date, real_date
 from lotledger.functions.dimensions import metric_size
-from lotledger.functions.payloads import parse_object
+from lotledger.functions.payloads import parse_fields
 from lotledger.functions.prices import relabel_as_usd
-from lotledger.functions.text import clean_text, is_digits, lot_digits, utf8_text
+from lotledger.functions.text import any_of, clean_text, is_digits, lot_digits, utf8_text
 from lotledger.operators.frames import evaluate_once, union_all
-from lotledger.providers import PROVIDER_NAMES, PROVIDERS
-from lotledger.schema import DELIVERED_RECORD_SCHEMA, MISSING, RECORD_COLUMNS
+from lotledger.providers import PAYLOAD_FIELDS, PROVIDER_NAMES, PROVIDERS
+from lotledger.schema import DELIVERED_RECORD_SCHEMA, MISSING, PRICE_COLUMNS, RECORD_COLUMNS
 
 ACCEPTED, REJECTED, SKIPPED = "accepted", "rejected", "skipped"
 
@@ -24,33 +24,25 @@ _SCRAPED_COLUMNS = [name for name in RECORD_COLUMNS if any(name in p.fields for
 
 def has_lot_key() -> Column:
     """Whether a message may describe a lot. Keys that are NULL or all digits mark pings."""
-    return F.coalesce(~is_digits(F.col("msg_key").cast("string")), F.lit(False))
-
-
-def mandatory_fields() -> Column:
-    """The fields that a payload of the row's ``record_source`` needs. NULL for an unknown one."""
-    return _per_provider({p.name: list(p.mandatory_fields) for p in PROVIDERS})
+    return F.col("msg_key").isNotNull() & ~is_digits(F.col("msg_key").cast("string"))
 
 
 def screen_messages(messages: DataFrame) -> DataFrame:
     """Every message with its ``outcome``, its ``reason`` if rejected, and its record columns.
 
-    The record columns mean something only where the outcome is accepted. Works on streams too.
+    The reason is the first that applies of no_value, bad_json, missing_field, unknown_source and
+    bad_date. The record columns mean something only where the outcome is accepted. Works on
+    streams too.
     """
-    decoded = evaluate_once(messages, "payload", _payload())
-    sourced = decoded.withColumn("record_source", clean_text(F.col("payload.record_source")))
-    dated = evaluate_once(sourced.withColumns(_payload_columns()), "sale_date", _sale_date())
+    dated = evaluate_once(_scraped_values(messages, _stated_source()), "sale_date", _sale_date())
     judged = evaluate_once(dated, "reason", _rejection_reason())
-    outcome = (
-        F.when(~has_lot_key(), SKIPPED).when(F.col("reason").isNull(), ACCEPTED).otherwise(REJECTED)
-    )
-    return judged.select(*messages.columns, outcome.alias("outcome"), "reason", *_record_columns())
+    return judged.select(*messages.columns, _outcome(), "reason", *_record_columns())
 
 
 def normalize_messages(messages: DataFrame) -> DataFrame:
     """The record of each sound message, with the message's id and time."""
     screened = screen_messages(messages.where(has_lot_key()))
-    return screened.where(F.col("reason").isNull()).select(*DELIVERED_RECORD_SCHEMA.names)
+    return screened.where("reason IS NULL").select(DELIVERED_RECORD_SCHEMA.names)
 
 
 def screen_leniently(quarantined: DataFrame) -> DataFrame:
@@ -59,42 +51,31 @@ def screen_leniently(quarantined: DataFrame) -> DataFrame:
     The source may have outer spaces and any case, an absent field counts as null, and an
     unreadable sale date gives the yyyy-MM-dd date that it starts with, or else 'null'.
     """
-    decoded = evaluate_once(quarantined, "payload", _payload())
-    source = F.lower(F.trim(clean_text(F.col("payload.record_source"))))
-    raw = decoded.withColumn("record_source", source).withColumns(_payload_columns())
+    scraped = _scraped_values(quarantined, F.lower(F.trim(_stated_source())))
     leading_date = real_date(F.substring("sale_date", 1, len("yyyy-MM-dd"))).cast("string")
-    dated = raw.withColumn("sale_date", F.coalesce(_sale_date(), leading_date, F.lit(MISSING)))
-    recovered = F.col("reason").isin(*RECOVERABLE_REASONS) & F.col("record_source").isin(
-        *PROVIDER_NAMES
-    )
-    return dated.select(*quarantined.columns, recovered.alias("recovered"), *_record_columns())
+    dated = scraped.withColumn("sale_date", F.coalesce(_sale_date(), leading_date, F.lit(MISSING)))
+    is_recoverable = F.col("reason").isin(*RECOVERABLE_REASONS)
+    recovered = (is_recoverable & F.col("record_source").isin(*PROVIDER_NAMES)).alias("recovered")
+    return dated.select(*quarantined.columns, recovered, *_record_columns())
 
 
 def align_dumps(dumps: Mapping[str, DataFrame]) -> DataFrame:
     """The listings of dumps, given by provider name, still raw but under record column names."""
     return union_all(
-        dumps[provider.name].select(
+        dumps[provider.name].selectExpr(
             "scrape_id",
-            F.lit(provider.name).alias("record_source"),
-            *(F.col(field).alias(name) for name, field in provider.fields.items()),
+            f"'{provider.name}' AS record_source",
+            *(f"{provider.fields.get(n, 'string(NULL)')} AS {n}" for n in _SCRAPED_COLUMNS),
         )
         for provider in PROVIDERS
         if provider.name in dumps
     )
 
 
-def screen_listings(listings: DataFrame) -> DataFrame:
-    """The record of each aligned listing. ``sale_date`` is NULL where it was unreadable."""
-    present = set(listings.columns)
-    cleaned = listings.withColumns(
-        {name: clean_text(name) if name in present else F.lit(MISSING) for name in _SCRAPED_COLUMNS}
-    )
-    return evaluate_once(cleaned, "sale_date", _sale_date()).select("scrape_id", *_record_columns())
-
-
 def normalize_listings(listings: DataFrame) -> DataFrame:
-    """The record of each aligned listing that has a readable sale date."""
-    return screen_listings(listings).where(F.col("sale_date").isNotNull())
+    """The record of each aligned listing that has a readable sale date, with its ``scrape_id``."""
+    dated = evaluate_once(listings.withColumns(_cleaned_columns()), "sale_date", _sale_date())
+    return dated.where("sale_date IS NOT NULL").select("scrape_id", *_record_columns())
 
 
 def undated_listings(listings: DataFrame) -> DataFrame:
@@ -102,48 +83,85 @@ def undated_listings(listings: DataFrame) -> DataFrame:
     return listings.where(normalize_sale_date(clean_text("sale_date")).isNull())
 
 
+def _scraped_values(messages: DataFrame, source: Column) -> DataFrame:
+    """Messages with their parsed ``payload``, and its cleaned values under record column names."""
+    return (
+        evaluate_once(messages, "payload", _payload())
+        .withColumn("record_source", source)
+        .withColumns(_payload_columns())
+        .withColumns(_cleaned_columns())
+    )
+
+
+def _by_source(values: Mapping[str, Column]) -> Column:
+    """The value for the row's ``record_source``. NULL if there is none for it."""
+    first, *others = ((F.col("record_source") == name, value) for name, value in values.items())
+    return reduce(lambda chosen, case: chosen.when(*case), others, F.when(*first))
+
+
 # The expressions below take thousands of calls into the JVM to build, and a stream would repeat
 # them for every batch, so each is built once per process.
 
 
 @cache
 def _payload() -> Column:
-    return F.when(has_lot_key(), parse_object(utf8_text("msg_value")))
+    return F.when(has_lot_key(), parse_fields(utf8_text("msg_value"), PAYLOAD_FIELDS))
 
 
 @cache
-def _sale_date() -> Column:
-    return normalize_sale_date("sale_date")
-
-
-def _per_provider(values: Mapping[str, object]) -> Column:
-    source = F.col("record_source")
-    return F.coalesce(*(F.when(source == name, F.lit(value)) for name, value in values.items()))
+def _stated_source() -> Column:
+    return clean_text("payload.record_source")
 
 
 @cache
 def _payload_columns() -> dict[str, Column]:
     def scraped(name: str) -> Column:
-        field = _per_provider({p.name: p.fields[name] for p in PROVIDERS if name in p.fields})
-        return clean_text(F.try_element_at("payload", field))
+        senders = (provider for provider in PROVIDERS if name in provider.fields)
+        return _by_source({p.name: F.col(f"payload.{p.fields[name]}") for p in senders})
 
     return {name: scraped(name) for name in _SCRAPED_COLUMNS}
 
 
+@cache
+def _cleaned_columns() -> dict[str, Column]:
+    return {name: clean_text(name) for name in _SCRAPED_COLUMNS}
+
+
+@cache
+def _sale_date() -> Column:
+    return normalize_sale_date("sale_date")
+
+
+def _lacks_one_of(fields: tuple[str, ...]) -> Column:
+    """Only a field that was parsed as NULL can be absent, and only then are the names listed."""
+    may_lack = any_of(F.col(f"payload.{field}").isNull() for field in fields)
+    absent = F.array_except(F.lit(list(fields)), F.json_object_keys(utf8_text("msg_value")))
+    return may_lack & (F.size(absent) > 0)
+
+
 @cache
 def _rejection_reason() -> Column:
-    absent_fields = F.array_except(mandatory_fields(), F.map_keys("payload"))
+    is_incomplete = _by_source({p.name: _lacks_one_of(p.mandatory_fields) for p in PROVIDERS})
     return (
         F.when(~has_lot_key(), None)
         .when(F.col("msg_value").isNull(), "no_value")
         .when(F.col("payload").isNull(), "bad_json")
-        .when(~F.map_contains_key("payload", "record_source"), "missing_field")
+        .when(is_incomplete.otherwise(_lacks_one_of(("record_source",))), "missing_field")
         .when(~F.col("record_source").isin(*PROVIDER_NAMES), "unknown_source")
-        .when(F.size(absent_fields) > 0, "missing_field")
         .when(F.col("sale_date").isNull(), "bad_date")
     )
 
 
+@cache
+def _outcome() -> Column:
+    return (
+        F.when(~has_lot_key(), SKIPPED)
+        .when(F.col("reason").isNull(), ACCEPTED)
+        .otherwise(REJECTED)
+        .alias("outcome")
+    )
+
+
 @cache
 def _record_columns() -> list[Column]:
     relabels = F.col("record_source").isin([p.name for p in PROVIDERS if p.relabel_prices])
@@ -152,6 +170,6 @@ def _record_columns() -> list[Column]:
         "category": F.lit(MISSING),
         "converted_dimension": metric_size("dimension"),
     }
-    for price in ("estimate_price", "realized_price"):
+    for price in PRICE_COLUMNS:
         derived[price] = F.coalesce(relabel_as_usd(F.when(relabels, F.col(price))), price)
     return [derived.get(name, F.col(name)).alias(name) for name in RECORD_COLUMNS]

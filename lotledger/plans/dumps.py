@@ -5,22 +5,24 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.prices import grouped_amounts, price_amounts, price_currency
-from lotledger.functions.text import all_known, clean_text, word_set
-from lotledger.operators.frames import conform, evaluate_once
-from lotledger.operators.normalize import (
-    align_dumps,
-    normalize_listings,
-    screen_listings,
-    undated_listings,
+from lotledger.functions.dates import normalize_sale_date
+from lotledger.functions.dimensions import metric_size
+from lotledger.functions.prices import (
+    grouped_amounts,
+    price_amounts,
+    price_currency,
+    relabel_as_usd,
 )
+from lotledger.functions.text import all_known, clean_text, lot_digits, word_set
+from lotledger.operators.frames import conform, evaluate_once
+from lotledger.operators.normalize import align_dumps, normalize_listings, undated_listings
 from lotledger.plans.merge import merge_into
 from lotledger.providers import ARTSY, MUTUALART
-from lotledger.schema import ARTIST, MATCH_KEYS
+from lotledger.schema import ARTIST, MATCH_KEYS, PRICE_COLUMNS
 from lotledger.sources.dataset import STAGING, TARGET, Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 
-PRICE_COLUMNS = ["estimate_price", "realized_price"]
+_LISTING_ID = ("record_source", "scrape_id")
 
 
 def rebuild(
@@ -42,7 +44,7 @@ def rebuild(
 
 def read_prices(listings: DataFrame) -> DataFrame:
     """One row per listing and price: the scraped ``text``, its ``amounts`` and ``currency``."""
-    texts = listings.unpivot(["record_source", "scrape_id"], PRICE_COLUMNS, "field_name", "text")
+    texts = listings.unpivot(_LISTING_ID, PRICE_COLUMNS, "field_name", "text")
     return evaluate_once(texts, "amounts", price_amounts("text")).withColumn(
         "currency", F.when(F.col("amounts").isNotNull(), price_currency("text"))
     )
@@ -107,30 +109,31 @@ def conform_provider_union(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimate and result of each mutualart listing in the record table's 'US$' pattern."""
-    records = screen_listings(_listings(spark, data_dir, MUTUALART.name))
-    return records.select("scrape_id", *PRICE_COLUMNS)
+    prices = (relabel_as_usd(clean_text(name)).alias(name) for name in PRICE_COLUMNS)
+    return _listings(spark, data_dir, MUTUALART.name).select("scrape_id", *prices)
 
 
 def extract_lot_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's lot label, reduced to the digits on which records are matched."""
-    return _normalized_column(spark, data_dir, "lot")
+    return _listings(spark, data_dir).select(*_LISTING_ID, lot_digits("lot").alias("lot"))
 
 
 def normalize_sale_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each listing's sale date or date range as one day, NULL where it cannot be read."""
-    return _normalized_column(spark, data_dir, "sale_date")
+    day = normalize_sale_date(clean_text("sale_date"))
+    return _listings(spark, data_dir).select(*_LISTING_ID, day.alias("sale_date"))
 
 
 def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The metric size in each listing's free-text dimensions, as compact text."""
-    return _normalized_column(spark, data_dir, "converted_dimension")
+    size = metric_size(clean_text("dimension"))
+    return _listings(spark, data_dir).select(*_LISTING_ID, size.alias("converted_dimension"))
 
 
 def parse_price_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped price read strictly, as a currency and its first and last amount."""
     return read_prices(_listings(spark, data_dir)).select(
-        "record_source",
-        "scrape_id",
+        *_LISTING_ID,
         "field_name",
         "currency",
         F.element_at("amounts", 1).cast("double").alias("low_amount"),
@@ -151,8 +154,3 @@ def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
 def _listings(spark: SparkSession, data_dir: str, *providers: str) -> DataFrame:
     dumps = Dataset(spark, data_dir).dumps()
     return align_dumps({name: dumps[name] for name in providers or dumps})
-
-
-def _normalized_column(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Column pruning leaves only this column's scan and expression in the plan."""
-    return screen_listings(_listings(spark, data_dir)).select("record_source", "scrape_id", name)

@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.functions.payloads import STRING_TAG, json_type, parse_object, tag_strings, untag
-from lotledger.functions.text import clean_text, utf8_text
+from lotledger.functions.text import any_of, clean_text, utf8_text
 from lotledger.operators.frames import evaluate_once, use_all_cores
 from lotledger.operators.normalize import (
     ACCEPTED,
     REJECTED,
     has_lot_key,
-    mandatory_fields,
     screen_leniently,
     screen_messages,
 )
+from lotledger.providers import PROVIDERS
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
     MESSAGE_SCHEMA,
@@ -117,7 +117,10 @@ def field_history(messages: DataFrame) -> DataFrame:
         untag(F.col("payload")[STRING_TAG + "record_source"]).alias("record_source"),
         "payload",
     )
-    is_mandatory = F.array_contains(mandatory_fields(), F.col("field_name"))
+    is_mandatory = any_of(
+        F.col("record_source").eqNullSafe(p.name) & F.col("field_name").isin(*p.mandatory_fields)
+        for p in PROVIDERS
+    )
     return (
         fields.select("msg_time", "record_source", F.explode("payload"))
         .groupBy(
@@ -130,7 +133,7 @@ def field_history(messages: DataFrame) -> DataFrame:
             F.min("msg_time").alias("first_seen"),
             F.max("msg_time").alias("last_seen"),
         )
-        .withColumn("mandatory", F.coalesce(is_mandatory, F.lit(False)))
+        .withColumn("mandatory", is_mandatory)
     )
 
 

@@ -78,6 +78,7 @@ ARTSY = Provider(
 
 PROVIDERS = (MUTUALART, ARTSY)
 PROVIDER_NAMES = tuple(provider.name for provider in PROVIDERS)
+PAYLOAD_FIELDS = tuple(sorted({field for p in PROVIDERS for field in p.mandatory_fields}))
 
 # A stored record from this provider keeps its values when another record matches it.
 PREFERRED_SOURCE = ARTSY.name

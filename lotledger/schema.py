@@ -40,6 +40,7 @@ RECORD_COLUMNS = (
 ARTIST = "artfacts_artist_id"
 HOUSE = "auction_sale_organization"
 SALE_TITLE = "auction_sale_title"
+PRICE_COLUMNS = ("estimate_price", "realized_price")
 
 # Two records of one lot are equal in the keys and agree word by word in the texts.
 MATCH_KEYS = (ARTIST, "lot", "sale_date")
