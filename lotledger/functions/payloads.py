@@ -14,6 +14,7 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
+_END = "end of payload"
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 # Stands at the start of each string, field names included, in a tagged payload.
@@ -29,7 +30,7 @@ def parse_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
     Values that are not strings become compact JSON, and of a repeated name the last one wins. A
     field is NULL both where it holds null and where it is absent.
     """
-    return _parse_one(text, StructType(text_fields(names)), finish=lambda fields: fields)
+    return _parse_one(text, StructType(text_fields([*names, _END])), finish=lambda fields: fields)
 
 
 def parse_object(text: ColumnOrName) -> Column:
@@ -59,15 +60,15 @@ def _parse_one(text: ColumnOrName, kind: DataType, finish: Callable[[Column], Co
     """``finish`` of the one JSON value that makes up the whole text, else NULL.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed inside a frame,
-    and counts only if it is the frame's one value and the parser reaches the frame's end.
+    and counts only if the frame is undamaged and an end marker comes right after the one value.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    frame = StructType(text_fields(["closed", "damage"])).add("values", ArrayType(kind))
+    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    frame = StructType(text_fields(["damage"])).add("values", ArrayType(kind))
 
     def unframe(parsed: Column) -> Column:
-        is_sound = parsed["closed"].isNotNull() & parsed["damage"].isNull()
-        is_alone = F.array_size(parsed["values"]) == 1
-        return F.when(is_sound & is_alone, finish(F.get(parsed["values"], 0)))
+        values = parsed["values"]
+        is_alone = (F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull()
+        return F.when(parsed["damage"].isNull() & is_alone, finish(F.get(values, 0)))
 
     # Passing the frame through a one-element array names it, so that it is parsed only once.
     return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT)), unframe), 0)

@@ -36,41 +36,50 @@ def containment_join(
         .union(parts.select(*keys, *sets, F.lit(False)))
         .distinct()
     )
-    index = materialize(_with_anchors(members, keys, sets))
+    members = materialize(members.withColumn("member", F.monotonically_increasing_id()))
+    anchors = _anchors(members, keys, sets, F.lit(either_way) | ~F.col("is_whole"))
+    index = materialize(members.join(anchors, "member", "left"))
     directions = F.lit([False, True] if either_way else [False])
-    cell = list(keys)
+    entry = []
     for name in sets:
         is_container = F.col("is_whole") != F.col(f"{name}_reversed")
-        entries = F.when(is_container, F.array_append(name, _ANY)).otherwise(
-            F.array(f"{name}_anchor")
-        )
+        anchor = F.coalesce(F.get(name, f"{name}_anchor"), F.lit(_ANY))
+        entries = F.when(is_container, F.array_append(name, _ANY)).otherwise(F.array(anchor))
         index = index.withColumn(f"{name}_reversed", F.explode(directions))
         index = index.withColumn(f"{name}_entry", F.explode(entries))
-        cell += [f"{name}_reversed", f"{name}_entry"]
+        entry += [f"{name}_reversed", f"{name}_entry"]
+    # The hash leads, because a sort is fastest when its first column tells the rows apart.
+    index = index.withColumn("entry_hash", F.xxhash64(*keys, *entry))
+    meet_on = ["entry_hash", *keys, *entry]
 
     def side(prefix: str, condition: str) -> DataFrame:
-        return prefixed(index.where(condition).select(*cell, *sets), prefix, keep=cell)
+        return prefixed(index.where(condition).select(*meet_on, *sets), prefix, keep=meet_on)
 
-    candidates = balanced_join(side("whole_", "is_whole"), side("part_", "NOT is_whole"), cell)
-    return candidates.where(all_of(map(_holds, sets))).drop(*cell[len(keys) :])
+    candidates = balanced_join(side("whole_", "is_whole"), side("part_", "NOT is_whole"), meet_on)
+    return candidates.where(all_of(map(_holds, sets))).drop("entry_hash", *entry)
 
 
-def _with_anchors(members: DataFrame, keys: Sequence[str], sets: Sequence[str]) -> DataFrame:
-    each_set = members.select("*", F.posexplode(F.array(*sets)).alias("set_no", "elements"))
-    elements = each_set.withColumn("element", F.explode_outer("elements")).drop("elements")
-    element_key = [*keys, "set_no", "element"]
-    counted = lookup(elements, elements.groupBy(*element_key).count(), element_key)
-    rarity = F.struct("count", F.coalesce("element", F.lit(_ANY)).alias("element"))
-    return counted.groupBy(*members.columns).agg(
+def _anchors(
+    members: DataFrame, keys: Sequence[str], sets: Sequence[str], is_needed: Column
+) -> DataFrame:
+    """For each ``member`` that needs anchors, the place of the rarest element in each set."""
+    elements = (
+        members.select("*", F.posexplode(F.array(*sets)).alias("set_no", "elements"))
+        .select("*", F.posexplode("elements").alias("place", "element"))
+        .withColumn("element", F.xxhash64(*keys, "set_no", "element"))
+    )
+    needed = elements.where(is_needed).select("member", "set_no", "place", "element")
+    counted = lookup(needed, elements.groupBy("element").count(), ["element"], "inner")
+    return counted.groupBy("member").agg(
         *(
-            F.min(F.when(F.col("set_no") == number, rarity))["element"].alias(f"{name}_anchor")
+            F.min_by("place", F.expr(f"if(set_no = {number}, count, NULL)")).alias(f"{name}_anchor")
             for number, name in enumerate(sets)
         )
     )
 
 
 def _holds(name: str) -> Column:
-    """Containment in the direction of the cell. Equal sets count in the forward one only."""
+    """Containment in the direction of the entry. Equal sets count in the forward one only."""
     whole, part = F.col(f"whole_{name}"), F.col(f"part_{name}")
     return F.when(F.col(f"{name}_reversed"), (whole != part) & is_subset(whole, part)).otherwise(
         is_subset(part, whole)

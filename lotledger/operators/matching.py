@@ -2,8 +2,9 @@
 
 Nearly all keys have a handful of rows. Those go through one equi-join that tests the words of
 each candidate pair. A hot key, such as a prolific artist's lots without number and date, would
-make that quadratic work in a single task. Its rows are reduced to their distinct word sets,
-matched through a containment index and joined back under salt. Both ways give the same rows.
+make that quadratic work in a single task. While the excess is mild, the same join spreads it over
+a few cells. Beyond that, the rows of hot keys are reduced to their distinct word sets, matched
+through a containment index and joined back under salt. All ways give the same rows.
 """
 
 import operator
@@ -23,12 +24,23 @@ from lotledger.functions.text import (
 )
 from lotledger.operators.containment import containment_join
 from lotledger.operators.frames import prefixed, union_all
-from lotledger.operators.skew import balanced_join, find_hot_keys, lookup
+from lotledger.operators.skew import (
+    HotKeys,
+    balanced_join,
+    find_hot_keys,
+    lookup,
+    plain_join,
+    spread_join,
+)
 from lotledger.schema import ARTIST, MATCH_KEYS, MATCH_TEXTS
 from lotledger.session import materialize
 
 JoinType = Literal["inner", "left", "full", "left_anti", "right_anti"]
 
+# Rows meet on one hash of their keys, which sorts faster than three texts. The rule then compares
+# the keys themselves, so a collision costs a test and never makes a match.
+_KEY = "match_key"
+
 
 @dataclass(frozen=True)
 class MatchRule:
@@ -43,24 +55,27 @@ class MatchRule:
     numeric_keys: tuple[str, ...] = ()
     either_way: bool = False
 
-    def key_values(self, side: str) -> list[Column]:
-        """The keys as they are compared, from columns that are prefixed with ``side``."""
-        values = {name: F.col(f"{side}_{name}") for name in self.keys}
-        return [without_leading_zeros(v) if n in self.numeric_keys else v for n, v in values.items()]
+    def key_values(self, prefix: str = "") -> list[Column]:
+        """The keys as they are compared, from the columns whose names have that prefix."""
+        return [
+            (without_leading_zeros if name in self.numeric_keys else F.col)(prefix + name)
+            for name in self.keys
+        ]
+
+    def key_hash(self, prefix: str = "") -> Column:
+        """A number that rows share if their keys are equal."""
+        return F.xxhash64(*self.key_values(prefix))
 
-    def word_tests(self) -> list[Column]:
-        """The test of each text, on a row that holds both sides of a pair."""
+    def accepts(self) -> Column:
+        """Whether a row that holds both sides of a pair is a match. Never NULL."""
 
-        def test(stored: str, staged: str) -> Column:
+        def words_agree(name: str) -> Column:
+            stored, staged = f"target_{name}", f"staged_{name}"
             forward = contains_all(stored, staged)
             return forward | contains_all(staged, stored) if self.either_way else forward
 
-        return [test(f"target_{name}", f"staged_{name}") for name in self.texts]
-
-    def accepts(self) -> Column:
-        """Whether a row that holds both sides of a pair is a match. Never NULL."""
-        equal_keys = map(operator.eq, self.key_values("target"), self.key_values("staged"))
-        return F.coalesce(all_of([*equal_keys, *self.word_tests()]), F.lit(False))
+        equal_keys = map(operator.eq, self.key_values("target_"), self.key_values("staged_"))
+        return F.coalesce(all_of([*equal_keys, *map(words_agree, self.texts)]), F.lit(False))
 
 
 STRICT_RULE = MatchRule()
@@ -121,9 +136,9 @@ def _join(
     shrink: Callable[[DataFrame], DataFrame],
 ) -> DataFrame:
     target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
-    hot = find_hot_keys(_key_names(rule), target, staged)
-    if hot is None:
-        return _join_directly(target, staged, how, rule)
+    hot = find_hot_keys([_KEY], target, staged)
+    if hot is None or hot.mild:
+        return _join_directly(target, staged, how, rule, hot)
     (target, hot_target), (staged, hot_staged) = hot.split(target), hot.split(staged)
     return _join_directly(target, staged, how, rule).unionByName(
         _join_through_index(shrink(hot_target), shrink(hot_staged), how, rule)
@@ -140,20 +155,19 @@ def _key_names(rule: MatchRule) -> list[str]:
 
 
 def _keyed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
-    keys = dict(zip(_key_names(rule), rule.key_values(side)))
-    return prefixed(rows, f"{side}_").withColumns({f"in_{side}": F.lit(True), **keys})
+    marks = {f"in_{side}": F.lit(True), _KEY: rule.key_hash(f"{side}_")}
+    return prefixed(rows, f"{side}_").withColumns(marks)
 
 
 def _join_directly(
-    target: DataFrame, staged: DataFrame, how: JoinType, rule: MatchRule
+    target: DataFrame, staged: DataFrame, how: JoinType, rule: MatchRule, hot: HotKeys | None = None
 ) -> DataFrame:
-    keys = _key_names(rule)
-    target, staged = target.alias("target"), staged.alias("staged")
-    equal_keys = [F.expr(f"target.{key} = staged.{key}") for key in keys]
-    condition = all_of(equal_keys + rule.word_tests())
+    left, right = target, staged
     if how == "right_anti":
-        return staged.join(target, condition, "left_anti").drop(*keys)
-    return target.join(staged, condition, how).drop(*keys)
+        left, right, how = staged, target, "left_anti"
+    if hot is None:
+        return plain_join(left, right, [_KEY], rule.accepts(), how).drop(_KEY)
+    return spread_join(left, right, hot, rule.accepts(), how).drop(_KEY)
 
 
 def _join_through_index(
@@ -197,11 +211,11 @@ def _signed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
     The signature is NULL for a row that can match nothing. A row number tells exact copies
     apart, so that salting deals them evenly.
     """
-    words = {f"words_{name}": word_set(f"{side}_{name}") for name in rule.texts}
-    compared = [*_key_names(rule), *words]
+    compared = dict(zip(_key_names(rule), rule.key_values(f"{side}_")))
+    compared |= {f"words_{name}": word_set(f"{side}_{name}") for name in rule.texts}
     can_match = all_of(F.col(name).isNotNull() for name in compared)
     marks = {
         f"{side}_signature": F.when(can_match, fingerprint(*compared)),
         f"{side}_row_no": F.monotonically_increasing_id(),
     }
-    return materialize(rows.withColumns(words).withColumns(marks))
+    return materialize(rows.drop(_KEY).withColumns(compared).withColumns(marks))

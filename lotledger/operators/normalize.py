@@ -34,8 +34,8 @@ def screen_messages(messages: DataFrame) -> DataFrame:
     bad_date. The record columns mean something only where the outcome is accepted. Works on
     streams too.
     """
-    dated = evaluate_once(_scraped_values(messages, _stated_source()), "sale_date", _sale_date())
-    judged = evaluate_once(dated, "reason", _rejection_reason())
+    cleaned = _cleaned(_scraped_values(messages, _stated_source()), _sale_date())
+    judged = evaluate_once(cleaned, "reason", _rejection_reason())
     return judged.select(*messages.columns, _outcome(), "reason", *_record_columns())
 
 
@@ -52,11 +52,11 @@ def screen_leniently(quarantined: DataFrame) -> DataFrame:
     unreadable sale date gives the yyyy-MM-dd date that it starts with, or else 'null'.
     """
     scraped = _scraped_values(quarantined, F.lower(F.trim(_stated_source())))
-    leading_date = real_date(F.substring("sale_date", 1, len("yyyy-MM-dd"))).cast("string")
-    dated = scraped.withColumn("sale_date", F.coalesce(_sale_date(), leading_date, F.lit(MISSING)))
+    leading_date = real_date(F.substring(clean_text("sale_date"), 1, len("yyyy-MM-dd")))
+    sale_date = F.coalesce(_sale_date(), leading_date.cast("string"), F.lit(MISSING))
     is_recoverable = F.col("reason").isin(*RECOVERABLE_REASONS)
     recovered = (is_recoverable & F.col("record_source").isin(*PROVIDER_NAMES)).alias("recovered")
-    return dated.select(*quarantined.columns, recovered, *_record_columns())
+    return _cleaned(scraped, sale_date).select(*quarantined.columns, recovered, *_record_columns())
 
 
 def align_dumps(dumps: Mapping[str, DataFrame]) -> DataFrame:
@@ -74,25 +74,29 @@ def align_dumps(dumps: Mapping[str, DataFrame]) -> DataFrame:
 
 def normalize_listings(listings: DataFrame) -> DataFrame:
     """The record of each aligned listing that has a readable sale date, with its ``scrape_id``."""
-    dated = evaluate_once(listings.withColumns(_cleaned_columns()), "sale_date", _sale_date())
-    return dated.where("sale_date IS NOT NULL").select("scrape_id", *_record_columns())
+    dated = _cleaned(listings, _sale_date()).where("sale_date IS NOT NULL")
+    return dated.select("scrape_id", *_record_columns())
 
 
 def undated_listings(listings: DataFrame) -> DataFrame:
     """The aligned listings that give no record because their sale date is unreadable."""
-    return listings.where(normalize_sale_date(clean_text("sale_date")).isNull())
+    return listings.where(_sale_date().isNull())
 
 
 def _scraped_values(messages: DataFrame, source: Column) -> DataFrame:
-    """Messages with their parsed ``payload``, and its cleaned values under record column names."""
+    """Messages with their parsed ``payload``, and its raw values under record column names."""
     return (
         evaluate_once(messages, "payload", _payload())
         .withColumn("record_source", source)
         .withColumns(_payload_columns())
-        .withColumns(_cleaned_columns())
     )
 
 
+def _cleaned(scraped: DataFrame, sale_date: Column) -> DataFrame:
+    """Raw values made clean, with the value of ``sale_date`` in place of the scraped date."""
+    return evaluate_once(scraped, "sale_date", sale_date).withColumns(_cleaned_columns())
+
+
 def _by_source(values: Mapping[str, Column]) -> Column:
     """The value for the row's ``record_source``. NULL if there is none for it."""
     first, *others = ((F.col("record_source") == name, value) for name, value in values.items())
@@ -124,12 +128,12 @@ def _payload_columns() -> dict[str, Column]:
 
 @cache
 def _cleaned_columns() -> dict[str, Column]:
-    return {name: clean_text(name) for name in _SCRAPED_COLUMNS}
+    return {name: clean_text(name) for name in _SCRAPED_COLUMNS if name != "sale_date"}
 
 
 @cache
 def _sale_date() -> Column:
-    return normalize_sale_date("sale_date")
+    return normalize_sale_date(clean_text("sale_date"))
 
 
 def _lacks_one_of(fields: tuple[str, ...]) -> Column:

@@ -3,7 +3,7 @@
 Adaptive execution splits a skewed partition by its input size, and only for some join types. It
 does not help a full outer join, nor a key whose modest inputs multiply into a huge output. The
 joins here first count rows per key, in a narrow pass with map-side aggregation. If no key is hot
-they are plain joins. Otherwise the hot keys, and only those, are salted.
+they are plain joins. Otherwise the hot keys, and only those, are salted into numbered cells.
 """
 
 from collections.abc import Sequence
@@ -13,13 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.session import materialize
-
-# Session settings. A key is hot beyond either of the first two. The third bounds the list of hot
-# keys, which is broadcast at 32 bytes a key.
-MAX_ROWS_PER_KEY = "spark.lotledger.skew.maxRowsPerKey"
-MAX_PAIRS_PER_KEY = "spark.lotledger.skew.maxPairsPerKey"
-MAX_LISTED_KEYS = "spark.lotledger.skew.maxListedKeys"
-_DEFAULTS = {MAX_ROWS_PER_KEY: 100_000, MAX_PAIRS_PER_KEY: 250_000, MAX_LISTED_KEYS: 1_000_000}
+from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, MAX_ROWS_PER_KEY, setting
 
 # More cells than tasks, so that cells which hash to the same task even out.
 _CELLS_PER_TASK = 4
@@ -29,12 +23,14 @@ _CELLS_PER_TASK = 4
 class HotKeys:
     """The values of ``keys`` that would overload a task, as a list small enough to broadcast.
 
-    If there were too many to list, only the hottest are, and ``complete`` is false.
+    If there were too many to list, only the hottest are, and ``complete`` is false. They are
+    ``mild`` if none has too many rows and all their pairs fill only a few cells per core.
     """
 
     keys: Sequence[str]
     listed: DataFrame
     complete: bool
+    mild: bool = False
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that surely have an ordinary key, and all others."""
@@ -44,17 +40,35 @@ class HotKeys:
         is_listed = F.xxhash64(*self.keys) == F.col("key_hash")
         return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
+    def salt(self, rows: DataFrame, cells: Column) -> DataFrame:
+        """A hot key's rows once per ``cell`` in the array ``cells``, and all others in cell 0.
+
+        ``cells`` may use the counts that are listed for the row's key.
+        """
+        is_listed = F.xxhash64(*self.keys) == F.col("key_hash")
+        cell = F.explode(F.when(F.col("key_hash").isNull(), F.array(F.lit(0))).otherwise(cells))
+        return (
+            rows.join(F.broadcast(self.listed), is_listed, "left")
+            .select(*rows.columns, cell.alias("cell"))
+            # A fixed count, or small inputs with a large output would be coalesced into one task.
+            .repartition(shuffle_tasks(rows.sparkSession), *self.keys, "cell")
+            .hint("merge")
+        )
+
 
 def find_hot_keys(
     keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
 ) -> HotKeys | None:
-    """The keys with too many rows, or too many pairs of a left and a right row. None if none."""
+    """The keys with too many rows, or too many pairs of a left and a right row. None if none.
+
+    A key's ``load`` tells how many times it exceeds a limit.
+    """
     spark = left.sparkSession
     key_hash = F.xxhash64(*keys).alias("key_hash")
     sightings = left.select(key_hash, F.lit(True).alias("is_left"))
     if right is not None:
         sightings = sightings.union(right.select(key_hash, F.lit(False)))
-    max_rows, max_pairs = _limit(spark, MAX_ROWS_PER_KEY), _limit(spark, MAX_PAIRS_PER_KEY)
+    max_rows, max_pairs = setting(spark, MAX_ROWS_PER_KEY), setting(spark, MAX_PAIRS_PER_KEY)
     hot = materialize(
         sightings.groupBy("key_hash")
         .agg(
@@ -70,24 +84,35 @@ def find_hot_keys(
     )
     if hot.isEmpty():
         return None
-    count, total_load = hot.agg(F.count("*"), F.sum("load")).first()
-    max_listed = _limit(spark, MAX_LISTED_KEYS)
-    if count <= max_listed:
-        return HotKeys(keys, hot, complete=True)
-    # Fewer than n keys can each carry more than an n-th of the load.
-    return HotKeys(keys, hot.where(F.col("load") > total_load / max_listed), complete=False)
+    count, total_load, most_rows = hot.selectExpr(
+        "count(*)", "sum(load)", "max(left_rows + right_rows)"
+    ).first()
+    max_listed = setting(spark, MAX_LISTED_KEYS)
+    if count > max_listed:
+        # Fewer than n keys can each carry more than an n-th of the load.
+        return HotKeys(keys, hot.where(F.col("load") > total_load / max_listed), complete=False)
+    few_cells = total_load <= _CELLS_PER_TASK * spark.sparkContext.defaultParallelism
+    return HotKeys(keys, hot, complete=True, mild=few_cells and most_rows <= max_rows)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A many-to-many inner join that spreads each hot key's pairs over a grid of tasks."""
+    """A many-to-many inner join that spreads each hot key's pairs over a grid of cells.
+
+    A left row is copied along one line of the grid and a right row down one column, so each pair
+    meets exactly once.
+    """
     hot = find_hot_keys(keys, left, right)
     if hot is None:
         # Inputs are often exploded, which Spark's size estimates miss: never broadcast them.
         return left.join(right.hint("merge"), list(keys))
-    cells = _cells(left.sparkSession)
+    cells = _cell_count(left.sparkSession)
     square = F.sqrt(cells * F.col("left_rows") / F.greatest("right_rows", F.lit(1)))
-    left_ways = F.least(cells, F.greatest(F.ceil(square), F.lit(1)))
-    return _salted_join(left, right, hot, left_ways, F.ceil(cells / left_ways), "inner")
+    height = F.least(cells, F.greatest(F.ceil(square), F.lit(1)))
+    width = F.ceil(cells / height)
+    line_start = _deal(left, height) * width
+    line = F.sequence(line_start, line_start + width - 1)
+    column = F.sequence(_deal(right, width), height * width - 1, width)
+    return hot.salt(left, line).join(hot.salt(right, column), [*keys, "cell"]).drop("cell")
 
 
 def lookup(
@@ -102,12 +127,43 @@ def lookup(
     ``how`` is inner, left, left_semi or left_anti. A caller who knows that there are ``at_most``
     so many rows may save the counting pass.
     """
-    spark = rows.sparkSession
-    too_few_to_skew = at_most is not None and at_most <= _limit(spark, MAX_ROWS_PER_KEY)
+    max_rows = setting(rows.sparkSession, MAX_ROWS_PER_KEY)
+    too_few_to_skew = at_most is not None and at_most <= max_rows
     hot = None if too_few_to_skew else find_hot_keys(keys, rows)
     if hot is None:
         return rows.join(table, list(keys), how)
-    return _salted_join(rows, table, hot, _cells(spark), F.lit(1), how)
+    return spread_join(rows, table, hot, F.lit(True), how)
+
+
+def plain_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], condition: Column, how: str
+) -> DataFrame:
+    """Join on equal ``keys`` and a further condition. The keys returned are the left side's."""
+    twins = {key: f"right_{key}" for key in keys}
+    equal_keys = [F.col(key) == F.col(twin) for key, twin in twins.items()]
+    joined = left.join(right.withColumnsRenamed(twins), [*equal_keys, condition], how)
+    return joined.drop(*twins.values())
+
+
+def spread_join(
+    left: DataFrame, right: DataFrame, hot: HotKeys, condition: Column, how: str
+) -> DataFrame:
+    """A :func:`plain_join` that deals a hot key's left rows into cells with all its right rows.
+
+    Such a cell cannot tell whether a right row has a partner elsewhere. So a full outer join also
+    gets mirrored cells, with negative numbers, from which it takes the lone right rows only.
+    """
+    count = _cell_count(left.sparkSession)
+    left_cells, right_cells = F.array(_deal(left, count) + 1), F.sequence(F.lit(1), count)
+    if how == "full":
+        left_cells = F.concat(left_cells, F.sequence(-count, F.lit(-1)))
+        right_cells = F.concat(right_cells, F.array(-_deal(right, count) - 1))
+    left = hot.salt(left, left_cells)
+    right = hot.salt(right, right_cells).withColumn("is_copy", F.col("cell") > 0)
+    joined = plain_join(left, right, [*hot.keys, "cell"], condition, how)
+    if how == "full":
+        joined = joined.where("if(cell IS NULL, NOT is_copy, cell >= 0)")
+    return joined.drop("cell", "is_copy")
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
@@ -116,38 +172,14 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(configured, spark.sparkContext.defaultParallelism)
 
 
-def _limit(spark: SparkSession, setting: str) -> int:
-    return int(spark.conf.get(setting, str(_DEFAULTS[setting])))
-
-
-def _cells(spark: SparkSession) -> Column:
+def _cell_count(spark: SparkSession) -> Column:
     return F.ceil(F.least(F.col("load"), F.lit(_CELLS_PER_TASK * shuffle_tasks(spark))))
 
 
-def _salted_join(
-    left: DataFrame, right: DataFrame, hot: HotKeys, left_ways: Column, right_ways: Column, how: str
-) -> DataFrame:
-    """Deal each side's rows into its own number of ways and copy them across the other side's."""
-    grids = F.broadcast(
-        hot.listed.select("key_hash", left_ways.alias("left_ways"), right_ways.alias("right_ways"))
-    )
-    cell = [*hot.keys, "left_salt", "right_salt"]
+def _deal(rows: DataFrame, ways: Column) -> Column:
+    """A number below ``ways`` for each row.
 
-    def salted(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The salt ignores row order, so a retried task deals its rows as the lost one did. The
-        # partition number separates exact copies.
-        deal = F.xxhash64(F.spark_partition_id(), *rows.columns)
-        return (
-            rows.join(grids, F.xxhash64(*hot.keys) == F.col("key_hash"), "left")
-            .fillna(1, ["left_ways", "right_ways"])
-            .select(
-                *rows.columns,
-                F.pmod(deal, F.col(f"{own}_ways")).alias(f"{own}_salt"),
-                F.expr(f"explode(sequence(0L, {other}_ways - 1)) AS {other}_salt"),
-            )
-            # A fixed count, or small inputs with a large output would be coalesced into one task.
-            .repartition(shuffle_tasks(rows.sparkSession), *cell)
-        )
-
-    left, right = salted(left, "left", "right"), salted(right, "right", "left")
-    return left.join(right.hint("merge"), cell, how).drop("left_salt", "right_salt")
+    It ignores row order, so a retried task deals its rows as the lost one did. The partition
+    number separates exact copies.
+    """
+    return F.pmod(F.xxhash64(F.spark_partition_id(), *rows.columns), ways)

@@ -50,16 +50,16 @@ class Intake:
 
     def records(self) -> DataFrame:
         """The records of the accepted messages."""
-        return self.table.read_folders(self.record_folders, RECORD_SCHEMA)
+        return self.table.read_paths(self.record_folders, RECORD_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """The rejected messages, untouched, with their reason."""
-        return self.table.read_folders(self.folders.of(REJECTED), QUARANTINE_SCHEMA)
+        return self.table.read_paths(self.folders.of(REJECTED), QUARANTINE_SCHEMA)
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of each topic partition that had a message, whatever its outcome."""
         return (
-            self.table.read_folders(self.folders.values(), MESSAGE_SCHEMA)
+            self.table.read_paths(self.folders.values(), MESSAGE_SCHEMA)
             .groupBy("msg_partition")
             .agg((F.max("msg_offset") + 1).alias("next_offset"))
         )
@@ -90,7 +90,7 @@ def recover_quarantined(quarantine: VersionedTable, staging: VersionedTable) ->
     running again repeats none.
     """
     held = quarantine.version()
-    screened = screen_leniently(quarantine.read_folders(held.folders))
+    screened = screen_leniently(quarantine.read_paths(held.paths))
     staging.replace(screened.where("recovered").select(*RECOVERED_SCHEMA.names))
     quarantine.replace(screened.where("NOT recovered").select(*QUARANTINE_SCHEMA.names), held)
 

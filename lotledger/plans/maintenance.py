@@ -78,16 +78,16 @@ def repaired(records: DataFrame) -> DataFrame:
 def repair(target: VersionedTable) -> DataFrame:
     """Rewrite the table with every record repaired, and return the rows that changed."""
     base = target.version()
-    folders = target.write_split(repaired(target.read_folders(base.folders)), "changed")
+    folders = target.write_split(repaired(target.read_paths(base.paths)), "changed")
     target.commit(folders.values(), base)
-    return target.read_folders(folders.of("true"))
+    return target.read_paths(folders.of("true"))
 
 
 def compact(target: VersionedTable) -> DataFrame:
     """Rewrite the table with each distinct record once, and return them with their ``copies``."""
     base = target.version()
-    counted = count_copies(target.read_folders(base.folders))
-    return target.read_folders(target.replace(counted, base).folders, counted.schema)
+    counted = count_copies(target.read_paths(base.paths))
+    return target.read_paths(target.replace(counted, base).paths, counted.schema)
 
 
 def consolidated(records: DataFrame) -> DataFrame:
@@ -120,8 +120,8 @@ def consolidated(records: DataFrame) -> DataFrame:
 def consolidate(target: VersionedTable) -> DataFrame:
     """Rewrite the table with one record per chain of matches, and return them with counts."""
     base = target.version()
-    best = consolidated(target.read_folders(base.folders))
-    return target.read_folders(target.replace(best, base).folders, best.schema)
+    best = consolidated(target.read_paths(base.paths))
+    return target.read_paths(target.replace(best, base).paths, best.schema)
 
 
 def validate_target_records(spark: SparkSession, data_dir: str) -> DataFrame:

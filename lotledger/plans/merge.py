@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.functions.text import all_of
 from lotledger.operators.matching import (
@@ -12,9 +13,10 @@ from lotledger.operators.matching import (
     unmatched_staged,
     unmatched_target,
 )
-from lotledger.operators.survivorship import surviving_records
+from lotledger.operators.pruning import split_files
+from lotledger.operators.survivorship import MERGED, surviving_records
 from lotledger.operators.upsert import upsert, upsert_best_match, with_real_nulls
-from lotledger.schema import HOUSE, MATCH_COLUMNS, MATCH_KEYS, SALE_TITLE
+from lotledger.schema import HOUSE, MATCH_COLUMNS, MATCH_KEYS, SALE_TITLE, text_fields
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import Version, VersionedTable, scratch_table
 
@@ -26,13 +28,35 @@ SHOWN_OF_PAIR = {
     "sale_title": SALE_TITLE,
 }
 
+# Rewriting up to this many files is quicker than finding out which of them could stay.
+_FEW_FILES = 32
 
-def merge_into(target: VersionedTable, staged: DataFrame, rule: MatchRule = STRICT_RULE) -> Version:
-    """Upsert staged records into the table, in one commit."""
-    base = target.version()
-    if not base.folders:
-        return target.replace(staged, base)
-    return target.rewrite(lambda stored: upsert(stored, staged, rule))
+
+def merge_into(
+    target: VersionedTable,
+    staged: DataFrame,
+    rule: MatchRule = STRICT_RULE,
+    base: Version | None = None,
+    **notes,
+) -> Version:
+    """Upsert staged records into the table as of ``base``, in one commit with ``notes``.
+
+    Files that share no key with a staged record pass into the new version as they are, so a small
+    batch neither shuffles nor rewrites a large table.
+    """
+    base = base or target.version()
+    untouched, stored = [], target.read_paths(base.paths)
+    if len(stored.inputFiles()) > _FEW_FILES:
+        untouched, touched = split_files(stored, staged, rule.key_hash())
+        stored = target.read_paths(touched)
+    return target.commit([*untouched, target.write(upsert(stored, staged, rule))], base, **notes)
+
+
+def merged_rows(target: VersionedTable, version: Version) -> DataFrame:
+    """The records that :func:`merge_into` made from matching pairs when it wrote ``version``."""
+    schema = StructType([*target.schema, *text_fields(["merge_action"])])
+    written = target.read_paths(version.paths[-1:], schema)
+    return written.where(F.col("merge_action") == MERGED).drop("merge_action")
 
 
 def merge_with_real_nulls(

@@ -12,9 +12,9 @@ from lotledger.functions.text import utf8_text
 from lotledger.operators.frames import union_all
 from lotledger.operators.matching import match_join, unmatched_staged
 from lotledger.operators.offsets import advance_positions, current_positions, messages_past
-from lotledger.operators.survivorship import MERGED, surviving_records
-from lotledger.operators.upsert import upsert
+from lotledger.operators.survivorship import surviving_records
 from lotledger.plans.ingest import Intake, take_in
+from lotledger.plans.merge import merge_into, merged_rows
 from lotledger.schema import ARTIST, OFFSET_SCHEMA, QUARANTINE_SCHEMA
 from lotledger.sources.dataset import OFFSETS, STAGING, TOPIC, Dataset
 from lotledger.sources.tables import TableChangedError, Version, VersionedTable, scratch_table
@@ -84,7 +84,7 @@ class Sync:
     def positions(self, version: Version | None = None) -> DataFrame:
         """The ``next_offset`` of each topic partition, as saved with a version of the target."""
         folders = (version or self.target.version()).notes.get("offsets", [])
-        return current_positions(self.target.read_folders(folders, OFFSET_SCHEMA))
+        return current_positions(self.target.read_paths(folders, OFFSET_SCHEMA))
 
     def run_resumable(self, run_id: str) -> None:
         """Stage and merge the whole topic as the named run, going on from where it stopped."""
@@ -111,7 +111,7 @@ class Sync:
             return self.target.write(updated.drop("merge_action"))
 
         base = self.target.version(once("started", lambda: self.target.version().number))
-        stored = self.target.read_folders(base.folders)
+        stored = self.target.read_paths(base.paths)
         staged = self.staging.read(
             once("staged", lambda: self._load(take_in(self._messages(), self.staging)).number)
         )
@@ -123,7 +123,7 @@ class Sync:
         try:
             self.target.commit([old_lots, new_lots], base, last_run=run_id)
         except TableChangedError:
-            if self.target.version(base.number + 1).folders != (old_lots, new_lots):
+            if self.target.version(base.number + 1).paths != (old_lots, new_lots):
                 raise
         yield "published"
 
@@ -141,18 +141,16 @@ class Sync:
         stale = attempt["folder"] if attempt.get("read_from") == read_from else None
         folder = self.quarantine.write(rejects)
         self.quarantine.commit(
-            [*(kept for kept in held.folders if kept != stale), folder],
+            [*(kept for kept in held.paths if kept != stale), folder],
             held,
             attempt={"read_from": read_from, "folder": folder},
         )
 
     def _merge(self, staged: DataFrame, base: Version, preview: bool, **notes) -> Version:
-        merged = upsert(self.target.read_folders(base.folders), staged)
-        folders = self.target.write_split(merged, "merge_action")
-        version = self.target.commit(folders.values(), base, **notes)
+        version = merge_into(self.target, staged, base=base, **notes)
         if preview:
             staged.show(STAGED_PREVIEW_ROWS)
-            self.target.read_folders(folders.of(MERGED)).show(MERGED_PREVIEW_ROWS)
+            merged_rows(self.target, version).show(MERGED_PREVIEW_ROWS)
         return version
 
 

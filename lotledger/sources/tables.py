@@ -2,7 +2,7 @@
 
 Parquet has no DELETE or MERGE, and overwriting a path loses it if the job then fails. So rows are
 always written to a new folder under ``data/``, and a small numbered file under ``versions/`` says
-which folders make up the table. Until that file appears, readers see the version before.
+which folders and files make up the table. Until that file appears, readers see the version before.
 """
 
 import uuid
@@ -26,7 +26,7 @@ class Version:
     """One state of a table, with ``notes`` that changed in the same step. Version 0 is empty."""
 
     number: int = 0
-    folders: tuple[str, ...] = ()
+    paths: tuple[str, ...] = ()
     notes: Mapping = field(default_factory=dict)
 
 
@@ -48,15 +48,15 @@ class VersionedTable:
         if not self._versions.has(_version_file(number)):
             raise ValueError(f"The table {self.folder.path} has no version {number}.")
         stored = self._versions.read_json(_version_file(number))
-        return Version(number, tuple(stored["folders"]), stored["notes"])
+        return Version(number, tuple(stored["paths"]), stored["notes"])
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of the version with that number, or of the current one."""
-        return self.read_folders(self.version(number).folders)
+        return self.read_paths(self.version(number).paths)
 
-    def read_folders(self, folders: Iterable[str], schema: StructType | None = None) -> DataFrame:
-        """The rows in folders of this table, whether or not they are committed."""
-        return self.spark.read.schema(schema or self.schema).parquet(*folders)
+    def read_paths(self, paths: Iterable[str], schema: StructType | None = None) -> DataFrame:
+        """The rows in folders or files of this table, whether or not they are committed."""
+        return self.spark.read.schema(schema or self.schema).parquet(*paths)
 
     def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder that is not part of the table yet, and return its path."""
@@ -71,39 +71,38 @@ class VersionedTable:
             {name.removeprefix(f"{by}="): f"{parent.path}/{name}" for name in parent.names()}
         )
 
-    def commit(self, folders: Iterable[str], base: Version | None = None, **notes) -> Version:
-        """Make ``folders`` the whole table. They may be any Parquet paths, and are not copied.
+    def commit(self, paths: Iterable[str], base: Version | None = None, **notes) -> Version:
+        """Make the Parquet folders and files at ``paths`` the whole table. Nothing is copied.
 
         If their rows were derived from the table, pass that version as ``base``: the commit fails
         should the table have moved on. Earlier notes stay unless ``notes`` replaces them.
         """
         base = base or self.version()
-        return self._publish(Version(base.number + 1, tuple(folders), {**base.notes, **notes}))
+        return self._publish(Version(base.number + 1, tuple(paths), {**base.notes, **notes}))
 
     def adopt(self, path: str) -> Version:
         """Make existing Parquet files the whole table, if they have the declared columns."""
         require_columns(self.spark.read.parquet(path).columns, self.schema)
         return self.commit([Folder(self.spark, path).path])
 
-    def append(self, folders: Iterable[str], **notes) -> Version:
-        """Add ``folders`` to the table's rows."""
+    def append(self, paths: Iterable[str], **notes) -> Version:
+        """Add the rows at ``paths`` to the table."""
         base = self.version()
-        return self.commit([*base.folders, *folders], base, **notes)
+        return self.commit([*base.paths, *paths], base, **notes)
 
     def replace(self, rows: DataFrame, base: Version | None = None) -> Version:
         """Write ``rows`` and make them the whole table."""
         return self.commit([self.write(rows)], base)
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame], **notes) -> Version:
+    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> Version:
         """Replace the table's rows by the declared columns of ``change(rows)``."""
         base = self.version()
-        changed = change(self.read_folders(base.folders)).select(self.schema.names)
-        return self.commit([self.write(changed)], base, **notes)
+        return self.replace(change(self.read_paths(base.paths)).select(self.schema.names), base)
 
     def roll_back(self, number: int) -> Version:
         """Restore the rows and notes of an earlier version, as a new version."""
         earlier = self.version(number)
-        return self._publish(Version(self._latest_number() + 1, earlier.folders, earlier.notes))
+        return self._publish(Version(self._latest_number() + 1, earlier.paths, earlier.notes))
 
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing a long history."""
@@ -116,7 +115,7 @@ class VersionedTable:
         return latest
 
     def _publish(self, version: Version) -> Version:
-        content = {"folders": version.folders, "notes": version.notes}
+        content = {"paths": version.paths, "notes": version.notes}
         try:
             self._versions.create_json(_version_file(version.number), content)
         except FileExistsError as taken:
@@ -144,7 +143,7 @@ def scratch_table(
 def save_report(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared scratch space, and return them as stored."""
     table = scratch_table(rows.sparkSession, name, rows.schema)
-    return table.read_folders(table.replace(rows).folders)
+    return table.read_paths(table.replace(rows).paths)
 
 
 def _version_file(number: int) -> str:

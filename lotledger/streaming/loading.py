@@ -9,8 +9,8 @@ from pyspark.sql.types import StructType
 
 from lotledger.functions.text import utf8_text
 from lotledger.operators.normalize import has_lot_key
-from lotledger.operators.upsert import upsert
 from lotledger.plans.ingest import take_in
+from lotledger.plans.merge import merge_into
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
     MESSAGE_SCHEMA,
@@ -56,7 +56,7 @@ def merge_batches(
             append_once(quarantine, batch_id, [quarantine.write(intake.rejects())])
             staging.commit(intake.record_folders, **note)
         if not has_batch(target, batch_id):
-            target.rewrite(lambda stored: upsert(stored, staging.read()), **note)
+            merge_into(target, staging.read(), **note)
 
     return messages.writeStream.foreachBatch(merge)
 

@@ -92,7 +92,7 @@ def pair_providers(
         records = normalize_messages(use_all_cores(batch)).where(all_known(*MATCH_KEYS))
         in_weeks = records.withColumn("week", period_number("msg_time", WEEK_MICROS))
         arrived = [mentions.write(in_weeks.select(MENTION_SCHEMA.names))]
-        found = _new_pairs(mentions.read(), mentions.read_folders(arrived))
+        found = _new_pairs(mentions.read(), mentions.read_paths(arrived))
         append_once(pairs, batch_id, [pairs.write(found)])
         append_once(mentions, batch_id, arrived)
 

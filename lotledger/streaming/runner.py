@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.functions.dates import utc_day
+from lotledger.operators.frames import use_all_cores
 from lotledger.session import scratch_folder
 from lotledger.sources.files import Folder
 from lotledger.sources.topic import stream_topic
@@ -59,7 +60,8 @@ def replay(archive: DataFrame, job: StreamJob, delivery: Column | None = None) -
     spark = archive.sparkSession
     folder = Folder(spark, scratch_folder(spark, "replay"))
     waiting, inbox = folder / "waiting", folder / "inbox"
-    numbered = archive.withColumn("delivery", _in_halves(archive) if delivery is None else delivery)
+    delivery = _in_halves(archive) if delivery is None else delivery
+    numbered = use_all_cores(archive).withColumn("delivery", delivery)
     numbered.write.partitionBy("delivery").parquet(waiting.path)
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
         waiting.move(name, inbox)

@@ -5,8 +5,8 @@ from pathlib import Path
 
 import pytest
 
-from lotledger.operators.skew import MAX_ROWS_PER_KEY
 from lotledger.session import session_builder
+from lotledger.settings import MAX_ROWS_PER_KEY
 from tests.odd_tables import write_odd_tables
 from tests.support import settings, write_tables
 

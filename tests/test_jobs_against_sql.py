@@ -2,7 +2,6 @@
 
 import pytest
 
-from lotledger.operators.skew import MAX_ROWS_PER_KEY
 from lotledger.plans import (
     dumps,
     dumps_sql,
@@ -25,6 +24,7 @@ from lotledger.plans import (
     sync,
     sync_sql,
 )
+from lotledger.settings import MAX_ROWS_PER_KEY
 from lotledger.streaming import loading, loading_sql, lots, lots_sql, monitoring, monitoring_sql
 from tests.support import bag, run_sql, settings
 

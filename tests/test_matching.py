@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from lotledger.operators.matching import RELAXED_RULE, STRICT_RULE, match_join, weighted_match_join
 from lotledger.operators.upsert import upsert, upsert_best_match
 from lotledger.schema import HOUSE, RECORD_COLUMNS, SALE_TITLE
+from lotledger.session import materialize
 from tests import plain
 from tests.odd_tables import odd_records
-from tests.support import bag, frame, record
+from tests.support import bag, frame, physical_plan, record
 
 _chance = random.Random(0)
 TARGET, STAGED = odd_records(_chance, 200), odd_records(_chance, 100)
@@ -74,6 +75,16 @@ def one_hot_key(spark, count: int, **columns):
     return spark.range(count).withColumns(values | columns).drop("id")
 
 
+def test_a_mildly_hot_key_is_merged_in_a_single_join(spark):
+    target = one_hot_key(spark, 900, **{SALE_TITLE: F.expr("concat('Sale s', id)")})
+    staged = one_hot_key(spark, 600, **{SALE_TITLE: F.expr("concat('s', id + 700)")})
+    merged = upsert(materialize(target), materialize(staged))
+    assert physical_plan(merged).count("SortMergeJoin FullOuter") == 1
+    assert "Union" not in physical_plan(merged)
+    actions = merged.groupBy("merge_action").count()
+    assert bag(actions) == bag([("kept", 700), ("merged", 200), ("inserted", 400)])
+
+
 def test_a_hot_key_with_many_sales_is_not_compared_pair_by_pair(spark):
     # Comparing every pair would be 3.6 billion word tests.
     sale = {

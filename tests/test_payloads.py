@@ -47,6 +47,7 @@ def test_only_one_strict_object_is_accepted(spark):
     refused = ["", "null", "1", '"x"', '[{"a":1}]', "{'a':1}", '{"a":1', '{"a":1,}', '{"a":01}']
     refused += ['{"a":NaN}', '{"a":1} x', '{"a":1}{"b":2}', '{"a":1},{"b":2}', '{"a":1}]', None]
     refused += ['{"a":"\t"}', '{"a":"\\x"}', "{a:1}", '{"a":1 /* note */}', '﻿{"a":1}']
+    refused += ['{"a":1}],"b":[2', '{"a":1},{"b":2}]}']
     cases = dict.fromkeys(refused) | {" {}\n": {}, '{"end of payload":1}': {"end of payload": "1"}}
     assert dict(zip(cases, evaluate(spark, parse_object, cases))) == cases
 

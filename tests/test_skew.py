@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import skew
 from lotledger.session import materialize
+from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, MAX_ROWS_PER_KEY
 from tests.support import bag, frame, settings
 
-LOW_LIMITS = {skew.MAX_ROWS_PER_KEY: "20", skew.MAX_PAIRS_PER_KEY: "50"}
+LOW_LIMITS = {MAX_ROWS_PER_KEY: "20", MAX_PAIRS_PER_KEY: "50"}
 
 
 def skewed_rows(spark, name: str, count: int):
@@ -31,12 +32,32 @@ def largest_task_share(rows) -> float:
 def test_salted_joins_give_the_rows_of_plain_joins(spark, max_listed):
     left, right = skewed_rows(spark, "left", 300), skewed_rows(spark, "right", 100)
     table = right.where("key IS DISTINCT FROM 'warm'").groupBy("key").count()
-    with settings(spark, LOW_LIMITS | {skew.MAX_LISTED_KEYS: max_listed}):
+    with settings(spark, LOW_LIMITS | {MAX_LISTED_KEYS: max_listed}):
         assert bag(skew.balanced_join(left, right, ["key"])) == bag(left.join(right, "key"))
         for how in ("inner", "left", "left_semi", "left_anti"):
             assert bag(skew.lookup(left, table, ["key"], how)) == bag(left.join(table, "key", how))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti", "full"])
+def test_a_spread_join_gives_the_rows_of_a_plain_join(spark, how):
+    left, right = skewed_rows(spark, "left", 300), skewed_rows(spark, "right", 100)
+    condition = F.col("left") == F.col("right") + 5
+    with settings(spark, {MAX_PAIRS_PER_KEY: "200"}):
+        hot = skew.find_hot_keys(["key"], left, right)
+    expected = left.join(right, (left.key == right.key) & condition, how).drop(right.key)
+    assert bag(skew.spread_join(left, right, hot, condition, how)) == bag(expected)
+
+
+def test_hot_keys_are_mild_only_with_few_rows_and_few_cells(spark):
+    rows = one_key(spark, 1000)
+
+    def is_mild(max_rows: int, max_pairs: int) -> bool:
+        with settings(spark, {MAX_ROWS_PER_KEY: str(max_rows), MAX_PAIRS_PER_KEY: str(max_pairs)}):
+            return skew.find_hot_keys(["key"], rows, rows).mild
+
+    assert [is_mild(2000, 500_000), is_mild(1999, 500_000), is_mild(2000, 1)] == [True, False, False]
+
+
 def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
     def rows(**counts):
         return frame(spark, [(key,) for key, n in counts.items() for _ in range(n)], "key string")
@@ -51,7 +72,7 @@ def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):
 
 def test_the_broadcast_list_of_hot_keys_is_bounded(spark):
     rows = spark.range(3000).select(F.greatest(F.floor(F.col("id") / 30), F.lit(40)).alias("key"))
-    with settings(spark, LOW_LIMITS | {skew.MAX_LISTED_KEYS: "5"}):
+    with settings(spark, LOW_LIMITS | {MAX_LISTED_KEYS: "5"}):
         hot = skew.find_hot_keys(["key"], rows)
     assert not hot.complete
     assert hot.listed.count() == 1

@@ -2,13 +2,16 @@
 
 import pytest
 
+from lotledger.operators.matching import RELAXED_RULE
 from lotledger.plans import maintenance
 from lotledger.plans.market import publish
-from lotledger.plans.merge import merge_with_real_nulls
+from lotledger.plans.merge import merge_into, merge_with_real_nulls, merged_rows
 from lotledger.schema import HOUSE
+from lotledger.settings import SMALL_FILE_BYTES
 from lotledger.sources.dataset import Dataset
-from lotledger.sources.tables import scratch_table
-from tests.support import bag, frame, record
+from lotledger.sources.tables import VersionedTable, scratch_table
+from tests import plain
+from tests.support import bag, frame, record, settings
 
 
 @pytest.fixture
@@ -16,6 +19,45 @@ def target(spark, odd_dir):
     return Dataset(spark, odd_dir).working_table()
 
 
+@pytest.fixture
+def table_of_many_files(spark, tmp_path):
+    """Lots 0 to 39, each in a file of its own, under a folder name that URLs would escape."""
+    table = VersionedTable(spark, str(tmp_path / "100% of the lots"))
+    stored = frame(spark, [record(lot=str(lot)) for lot in range(40)])
+    stored.write.option("maxRecordsPerFile", 1).parquet(f"{table.folder.path}/export")
+    table.adopt(f"{table.folder.path}/export")
+    return table
+
+
+def test_a_merge_rewrites_only_the_files_that_hold_a_staged_key(spark, table_of_many_files):
+    table = table_of_many_files
+    expected = [record(lot=str(lot)) for lot in range(40)]
+    batches = [
+        [record(lot="3", title="new"), record(lot="5", **{HOUSE: "Other"}), record(lot="99")],
+        [record(lot="99", title="newer"), record(lot="8"), record(lot=None)],
+    ]
+    for staged, files_left in zip(batches, (38, 37)):
+        with settings(spark, {SMALL_FILE_BYTES: "0"}):
+            version = merge_into(table, frame(spark, staged))
+        expected = plain.upsert(expected, staged)
+        assert bag(table.read()) == bag(expected)
+        assert sum("/export/" in path for path in version.paths) == files_left
+    assert bag(merged_rows(table, version)) == bag(staged[:2])
+
+
+def test_a_merge_finds_the_files_by_the_keys_of_its_own_rule(spark, table_of_many_files):
+    staged = frame(spark, [record(lot="003", title="new")])
+    with settings(spark, {SMALL_FILE_BYTES: "0"}):
+        version = merge_into(table_of_many_files, staged, RELAXED_RULE)
+    assert bag(merged_rows(table_of_many_files, version)) == bag([record(lot="3", title="new")])
+
+
+def test_a_merge_folds_small_files_into_its_output(spark, table_of_many_files):
+    table = table_of_many_files
+    assert len(merge_into(table, frame(spark, [])).paths) == 1
+    assert bag(table.read()) == bag(table.read(1))
+
+
 def test_repair_keeps_every_row_and_a_second_repair_changes_nothing(target):
     assert not maintenance.repair(target).isEmpty()
     assert target.read().dropna().count() == target.read(1).count()
