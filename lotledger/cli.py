@@ -62,6 +62,8 @@ def _sync(args: argparse.Namespace) -> None:
         sync.run_resumable(args.run_id)
     elif args.incremental:
         sync.run_incremental(preview=True)
+    elif args.latest:
+        sync.run_latest(preview=True)
     else:
         sync.run(strict=args.strict, preview=True)
     print(f"The target is at version {sync.target.version().number}.")
@@ -129,6 +131,7 @@ def _parser() -> argparse.ArgumentParser:
     mode = command("sync", _sync, locations).add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="abort if any message is bad")
     mode.add_argument("--incremental", action="store_true", help="read from the saved positions")
+    mode.add_argument("--latest", action="store_true", help="stage each listing's last scrape only")
     mode.add_argument("--run-id", help="store progress under this name, and resume from it")
 
     stream = command("stream", _stream, locations)

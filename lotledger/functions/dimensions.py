@@ -1,4 +1,4 @@
-"""Metric sizes: from free text to compact text such as '30 x 40cm', and on to numbers."""
+"""Sizes: from free text to compact text such as '30 x 40cm', and from either to numbers."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +35,11 @@ _STORED_SIZE = (
     rf"\A[A-Za-z' ]*{_STORED_NUMBER} x {_STORED_NUMBER}(?: x {_STORED_NUMBER})?({_UNIT})\z"
 )
 
+# What the strict reader takes for a side, as in '1,200', '30,5' and '30 1/2', and for a separator.
+_SIDE = r"\d{1,6}(?:[.,]\d{1,6})?(?: \d{1,2}/[1-9]\d?)?"
+_TIMES = r" ?(?:x|×|by) ?"
+_CENTIMETRES_PER = {"mm": 0.1, "cm": 1.0, "m": 100.0, "in": 2.54, "inches": 2.54}
+
 
 def metric_size(text: ColumnOrName) -> Column:
     """The metric size in a cleaned text, or 'null': '12 x 16 in. (30,5 x 40 cm)' is '30.5 x 40cm'.
@@ -68,5 +73,38 @@ def centimetres(size: ColumnOrName) -> tuple[Column, Column, Column]:
     return side(1), side(2), side(3)
 
 
+def stated_size(text: ColumnOrName) -> Column:
+    """The first well-formed size in a scraped text, lower-cased, or NULL: '30 1/2 x 40 cm'.
+
+    A size has two or three sides and ends in a unit. One in inches counts only if none is metric.
+    """
+    spaced = F.lower(F.regexp_replace(text, r"[\s\xa0]+", " "))
+
+    def first_in(units: str) -> Column:
+        size = rf"(?:{_SIDE}(?: ?(?:{units})\.?)?{_TIMES}){{1,2}}{_SIDE} ?(?:{units})"
+        return F.regexp_substr(spaced, F.lit(rf"(?<![\d.,/]){size}(?!\p{{L}})"))
+
+    return F.coalesce(first_in(_UNIT), first_in("inches|in"))
+
+
+def stated_centimetres(size: ColumnOrName) -> Column:
+    """The sides of a :func:`stated_size` in cm. A side without a unit has that of the last one."""
+    factors = F.create_map(*(F.lit(value) for entry in _CENTIMETRES_PER.items() for value in entry))
+
+    def length(side: Column) -> Column:
+        ungrouped = F.regexp_replace(side, r"\A([1-9]\d{0,2}),(\d{3})(?!\d)", "$1$2")
+        whole, numerator, denominator = (
+            F.regexp_extract(F.translate(ungrouped, ",", "."), part, 1).try_cast("double")
+            for part in (r"\A([\d.]+)", r"(\d+)/", r"/(\d+)")
+        )
+        fraction = F.when(side.contains("/"), numerator / denominator).otherwise(0)
+        unit = F.coalesce(
+            F.regexp_substr(side, F.lit("[a-z]+")), F.regexp_substr(size, F.lit(r"[a-z]+\z"))
+        )
+        return (whole + fraction) * factors[unit]
+
+    return F.transform(F.split(size, _TIMES), length)
+
+
 def _starts_with_digit(number: Column) -> Column:
     return F.ascii(number).between(ord("0"), ord("9"))

@@ -76,6 +76,12 @@ def without_leading_zeros(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A(?=[0-9]++\z)0+(?=[0-9])", "")
 
 
+def plain_number(text: ColumnOrName) -> Column:
+    """The digits of a whole number however an export spelled it: ' 00518.0' is '518'. Else NULL."""
+    digits = F.regexp_extract(text, r"\A\s*+(?:0(?=\d))*+(\d++)(?:\.0++)?\s*+\z", 1)
+    return F.nullif(digits, F.lit(""))
+
+
 def word_list(text: ColumnOrName) -> Column:
     """The lower-cased runs of letters and numbers, in order and with repeats."""
     return F.regexp_extract_all(F.lower(text), F.lit(_WORD), 0)

@@ -11,12 +11,15 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_sale_date, real_date
 from lotledger.functions.text import (
+    all_of,
+    fingerprint,
     known_or_null,
     lot_digits,
+    plain_number,
     without_leading_zeros,
     word_list,
 )
-from lotledger.operators.frames import evaluate_once
+from lotledger.operators.frames import evaluate_once, use_all_cores
 from lotledger.operators.matching import MatchRule, match_join
 from lotledger.operators.skew import lookup
 from lotledger.operators.survivorship import record_rank
@@ -24,6 +27,7 @@ from lotledger.operators.upsert import merge_winners
 from lotledger.schema import PAIR_FIELDS
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
+from lotledger.sources.tables import store
 
 TRAIN_BEFORE = datetime.datetime(2024, 12, 1, tzinfo=datetime.timezone.utc)
 MATCH_THRESHOLD = 0.5
@@ -80,19 +84,17 @@ class PairMatcher:
 
 def candidate_pairs(target: DataFrame, staged: DataFrame) -> DataFrame:
     """The distinct pairs of ``description`` values that meet one of the candidate rules."""
-    blocks = ", ".join(
-        f"if({' AND '.join(f'description.{name} IS NOT NULL' for name in equal)},"
-        f" struct(xxhash64({number}, {', '.join(f'description.{name}' for name in equal)}) AS block,"
-        f" coalesce(description.{first}, '') AS first_text,"
-        f" coalesce(description.{second}, '') AS second_text), NULL)"
-        for number, (equal, (first, second)) in enumerate(CANDIDATE_RULES)
-    )
 
     def in_blocks(rows: DataFrame) -> DataFrame:
-        return rows.selectExpr("description", f"inline(array({blocks}))").dropna(subset="block")
+        return rows.select("description", _blocks()).dropna(subset="block")
 
-    met = match_join(in_blocks(target), in_blocks(staged), rule=_SAME_BLOCK)
-    return met.select("target_description", "staged_description").toDF("target", "staged").distinct()
+    met = match_join(
+        in_blocks(target),
+        in_blocks(staged),
+        rule=_SAME_BLOCK,
+        shrink=lambda rows, side: rows.distinct(),
+    )
+    return met.selectExpr("target_description AS target", "staged_description AS staged").distinct()
 
 
 def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher) -> DataFrame:
@@ -100,28 +102,23 @@ def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher
 
     The stored row keeps its own id, lot and date, and the rest follows source priority.
     """
-    record_description = describe({field: F.col(name) for field, name in PAIR_FIELDS.items()})
-    target = evaluate_once(target, "description", record_description)
-    staged = materialize(staged.distinct().withColumn("description", record_description))
-    candidates = candidate_pairs(
-        materialize(target.select("description").distinct()),
-        staged.select("description").distinct(),
-    )
-    matches = materialize(matcher.score(candidates)).where(
-        F.col("match_probability") >= MATCH_THRESHOLD
-    )
-    contenders = staged.groupBy(F.col("description").alias("staged")).agg(
-        F.min(record_rank()).alias("best")
+    target, staged = _with_descriptions(target), _with_descriptions(staged.distinct())
+    scores = matcher.score(candidate_pairs(target, staged)).select(
+        fingerprint("target").alias("target_id"),
+        fingerprint("staged").alias("description_id"),
+        "match_probability",
     )
+    matches = materialize(scores).where(F.col("match_probability") >= MATCH_THRESHOLD)
+    contenders = staged.groupBy("description_id").agg(F.min(record_rank()).alias("best"))
     likeliest = F.min(F.struct(-F.col("match_probability"), "best"))["best"]
     winners = (
-        lookup(matches, contenders, ["staged"], "inner")
-        .groupBy(F.col("target").alias("description"))
+        lookup(matches, contenders, ["description_id"], "inner")
+        .groupBy(F.col("target_id").alias("description_id"))
         .agg(likeliest.alias("best"))
     )
-    matched = matches.select(F.col("staged").alias("description")).distinct()
-    new_rows = lookup(staged, matched, ["description"], "left_anti").drop("description")
-    return merge_winners(target, winners, new_rows)
+    matched = matches.select("description_id").distinct()
+    new_rows = lookup(staged.drop("description"), matched, ["description_id"], "left_anti")
+    return merge_winners(target.drop("description"), winners, new_rows.drop("description_id"))
 
 
 def describe(fields: dict[str, Column]) -> Column:
@@ -129,10 +126,9 @@ def describe(fields: dict[str, Column]) -> Column:
 
     What is missing or unreadable is NULL.
     """
-    artist = F.regexp_extract(fields["artist_id"], r"\A\s*0*(\d+)(?:\.0)?\s*\z", 1)
-    day = F.coalesce(parse_sale_date(fields["sale_date"]), real_date(fields["sale_date"]))
+    day = F.coalesce(real_date(fields["sale_date"]), parse_sale_date(fields["sale_date"]))
     parts = {
-        "artist_id": artist,
+        "artist_id": plain_number(fields["artist_id"]),
         "lot": without_leading_zeros(lot_digits(fields["lot"])),
         **{name: F.array_join(word_list(known_or_null(fields[name])), " ") for name in _TEXTS},
     }
@@ -141,7 +137,31 @@ def describe(fields: dict[str, Column]) -> Column:
     )
 
 
+def _with_descriptions(records: DataFrame) -> DataFrame:
+    """Records with their ``description`` and its id, stored so that it is worked out only once."""
+    description = describe({field: F.col(name) for field, name in PAIR_FIELDS.items()})
+    described = evaluate_once(use_all_cores(records), "description", description)
+    return store(described.withColumn("description_id", fingerprint("description")), "described")
+
+
+@cache
+def _blocks() -> Column:
+    """A generator of one row per candidate rule, which is all NULL if the rule cannot apply."""
+
+    def block(number: int, equal: tuple[str, ...], texts: tuple[str, ...]) -> Column:
+        parts = [F.col(f"description.{name}") for name in equal]
+        compared = (
+            F.coalesce(f"description.{name}", F.lit("")).alias(compared_as)
+            for name, compared_as in zip(texts, _SAME_BLOCK.texts)
+        )
+        row = F.struct(F.xxhash64(F.lit(number), *parts).alias("block"), *compared)
+        return F.when(all_of(part.isNotNull() for part in parts), row)
+
+    return F.inline(F.array(*(block(number, *rule) for number, rule in enumerate(CANDIDATE_RULES))))
+
+
 def _described_pairs(reviews: DataFrame) -> DataFrame:
+    reviews = use_all_cores(reviews)
     for side in ("target", "staged"):
         reviews = evaluate_once(reviews, side, _side_description(side))
     return reviews

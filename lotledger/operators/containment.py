@@ -31,6 +31,8 @@ def containment_join(
     ``sets`` names columns of word sets that are never NULL. With ``either_way`` each of them may
     instead contain the whole's. Returns ``keys`` and the sets prefixed ``whole_`` and ``part_``.
     """
+    if not sets:
+        return wholes.select(*keys).intersect(parts.select(*keys))
     members = (
         wholes.select(*keys, *sets, F.lit(True).alias("is_whole"))
         .union(parts.select(*keys, *sets, F.lit(False)))

@@ -83,15 +83,29 @@ RELAXED_RULE = MatchRule(numeric_keys=(ARTIST, "lot"), either_way=True)
 
 
 def match_join(
-    target: DataFrame, staged: DataFrame, how: JoinType = "inner", rule: MatchRule = STRICT_RULE
+    target: DataFrame,
+    staged: DataFrame,
+    how: JoinType = "inner",
+    rule: MatchRule = STRICT_RULE,
+    shrink: Callable[[DataFrame, str], DataFrame] = lambda rows, side: rows,
 ) -> DataFrame:
     """Join target rows (left) to the staged rows (right) that match them.
 
     Columns are prefixed ``target_`` and ``staged_``. ``in_target`` and ``in_staged`` are true
     where that side is present and NULL where it is not. Both inputs are read more than once, so
     they should be stored tables or cheap views of them.
+
+    A caller who aggregates the pairs can pass ``shrink(rows, side)`` to pre-aggregate each side's
+    prefixed rows. It is applied only where it pays: to the rows of hot keys.
     """
-    return _join(target, staged, how, rule, shrink=lambda rows: rows)
+    target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
+    hot = find_hot_keys([_KEY], target, staged)
+    if hot is None or hot.mild:
+        return _join_directly(target, staged, how, rule, hot)
+    (target, hot_target), (staged, hot_staged) = hot.split(target), hot.split(staged)
+    return _join_directly(target, staged, how, rule).unionByName(
+        _join_through_index(shrink(hot_target, "target"), shrink(hot_staged, "staged"), how, rule)
+    )
 
 
 def weighted_match_join(
@@ -101,7 +115,7 @@ def weighted_match_join(
 
     Exact copies under a hot key are counted and never paired, which is all that a report needs.
     """
-    joined = _join(
+    joined = match_join(
         target.withColumn("copies", F.lit(1)),
         staged.withColumn("copies", F.lit(1)),
         how,
@@ -128,25 +142,8 @@ def unmatched_staged(
     return match_join(compared, staged, "right_anti", rule).drop("in_staged").toDF(*staged.columns)
 
 
-def _join(
-    target: DataFrame,
-    staged: DataFrame,
-    how: JoinType,
-    rule: MatchRule,
-    shrink: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
-    hot = find_hot_keys([_KEY], target, staged)
-    if hot is None or hot.mild:
-        return _join_directly(target, staged, how, rule, hot)
-    (target, hot_target), (staged, hot_staged) = hot.split(target), hot.split(staged)
-    return _join_directly(target, staged, how, rule).unionByName(
-        _join_through_index(shrink(hot_target), shrink(hot_staged), how, rule)
-    )
-
-
-def _add_up_copies(rows: DataFrame) -> DataFrame:
-    copies = "target_copies" if "in_target" in rows.columns else "staged_copies"
+def _add_up_copies(rows: DataFrame, side: str) -> DataFrame:
+    copies = f"{side}_copies"
     return rows.groupBy(rows.drop(copies).columns).agg(F.sum(copies).alias(copies))
 
 

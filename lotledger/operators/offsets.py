@@ -15,6 +15,11 @@ def current_positions(saved: DataFrame) -> DataFrame:
     return saved.groupBy("msg_partition").agg(latest["next_offset"].alias("next_offset"))
 
 
+def end_positions(messages: DataFrame) -> DataFrame:
+    """Each partition's ``next_offset`` once all of these messages are read."""
+    return messages.groupBy("msg_partition").agg((F.max("msg_offset") + 1).alias("next_offset"))
+
+
 def messages_past(
     messages: DataFrame, positions: DataFrame, max_in_filter: int = MAX_POSITIONS_IN_FILTER
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Lag, lead and running totals for groups that may be too large for one task."""
+"""Lag, lead, running maxima and running totals for groups that may be too large for one task."""
 
 from collections.abc import Sequence
 
@@ -12,9 +12,10 @@ from lotledger.session import materialize
 def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Walk each group in order, over rows that have a ``value`` and a numeric ``weight``.
 
-    Adds the values of a row's neighbours as ``previous`` and ``following``, the weight up to and
-    including the row as ``running``, and the group's weight as ``total``. The group columns must
-    not be NULL, ``order`` must leave no ties within a group, and ``rows`` is read more than once.
+    Adds the values of a row's neighbours as ``previous`` and ``following``, the largest value
+    before it as ``peak``, the weight up to and including it as ``running``, and the group's weight
+    as ``total``. The group columns must not be NULL, ``order`` must leave no ties within a group,
+    and ``rows`` is read more than once.
     """
     hot = find_hot_keys(group, rows)
     if hot is None:
@@ -25,12 +26,14 @@ def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
 
 def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy(*order)
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return rows.withColumns(
         {
             "previous": F.lag("value").over(in_order),
             "following": F.lead("value").over(in_order),
+            "peak": F.max("value").over(before),
             "running": F.sum("weight").over(so_far),
             "total": F.sum("weight").over(whole),
         }
@@ -46,7 +49,9 @@ def _walk_in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str])
     place = F.struct(*order)
     summaries = chunked.groupBy(*chunk).agg(
         F.struct(
-            F.min_by("value", place).alias("first"), F.max_by("value", place).alias("last")
+            F.max("value").alias("largest"),
+            F.min_by("value", place).alias("first"),
+            F.max_by("value", place).alias("last"),
         ).alias("value"),
         F.sum("weight").alias("weight"),
         F.min(place).alias("start"),
@@ -61,6 +66,7 @@ def _walk_in_chunks(rows: DataFrame, group: Sequence[str], order: Sequence[str])
         "following": F.when(place == F.col("seam.end"), F.col("seam.following.first")).otherwise(
             F.col("following")
         ),
+        "peak": F.greatest("peak", "seam.peak.largest"),
         "running": F.col("running") + F.col("seam.running") - F.col("seam.weight"),
         "total": F.col("seam.total"),
     }

@@ -21,12 +21,19 @@ def upsert(target: DataFrame, staged: DataFrame, rule: MatchRule = STRICT_RULE)
 def upsert_best_match(target: DataFrame, staged: DataFrame) -> DataFrame:
     """An upsert in which each stored row merges with its best match only, and so stays one row.
 
-    Both sides shrink to their distinct match columns before they meet, so pairs of rows are never
-    formed. Staged rows that match nothing are added once each.
+    Under a hot key both sides shrink to their distinct match columns before they meet, so pairs
+    of its rows are never formed. Staged rows that match nothing are added once each.
     """
-    contenders = staged.groupBy(*MATCH_COLUMNS).agg(F.min(record_rank()).alias("best"))
+
+    def one_per_spelling(rows: DataFrame, side: str) -> DataFrame:
+        if side == "target":
+            return rows.distinct()
+        spelling = rows.drop("staged_best").columns
+        return rows.groupBy(spelling).agg(F.min("staged_best").alias("staged_best"))
+
+    contenders = staged.select(*MATCH_COLUMNS, record_rank().alias("best"))
     winners = (
-        match_join(target.select(*MATCH_COLUMNS).distinct(), contenders)
+        match_join(target.select(*MATCH_COLUMNS), contenders, shrink=one_per_spelling)
         .groupBy(*(F.col(f"target_{name}").alias(name) for name in MATCH_COLUMNS))
         .agg(F.min("staged_best").alias("best"))
     )

@@ -6,23 +6,27 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import normalize_sale_date
-from lotledger.functions.dimensions import metric_size
+from lotledger.functions.dimensions import centimetres, metric_size, stated_centimetres, stated_size
 from lotledger.functions.prices import (
     grouped_amounts,
     price_amounts,
     price_currency,
     relabel_as_usd,
 )
-from lotledger.functions.text import all_known, clean_text, lot_digits, word_set
+from lotledger.functions.text import all_known, all_of, clean_text, lot_digits, word_list, word_set
 from lotledger.operators.frames import conform, evaluate_once
 from lotledger.operators.normalize import align_dumps, normalize_listings, undated_listings
 from lotledger.plans.merge import merge_into
 from lotledger.providers import ARTSY, MUTUALART
-from lotledger.schema import ARTIST, MATCH_KEYS, PRICE_COLUMNS
+from lotledger.schema import ARTIST, MATCH_KEYS, MISSING, PRICE_COLUMNS
 from lotledger.sources.dataset import STAGING, TARGET, Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 
 _LISTING_ID = ("record_source", "scrape_id")
+_SIDES = ("height_cm", "width_cm", "depth_cm")
+
+# Two lengths that differ by less are the same, but for rounding.
+_TOLERANCE_CM = 1e-6
 
 
 def rebuild(
@@ -65,6 +69,58 @@ def relabel_damage(listings: DataFrame) -> DataFrame:
     )
 
 
+def read_sizes(listings: DataFrame) -> DataFrame:
+    """Listings with the height, width and depth that their dimension text states, in cm."""
+    stated = evaluate_once(listings, "stated", stated_size("dimension"))
+    measured = stated.withColumn("sides", stated_centimetres("stated"))
+    sides = {name: F.get("sides", place) for place, name in enumerate(_SIDES)}
+    return measured.withColumns(sides).drop("stated", "sides")
+
+
+def size_damage(listings: DataFrame) -> DataFrame:
+    """Per provider, how the compact size of its listings compares with the size that they state.
+
+    A stated size is ``kept``, ``misread`` or ``missed``. Without one, a compact size is
+    ``guessed``, or there is ``no_size`` at all.
+    """
+    sizes = evaluate_once(read_sizes(listings), "compact", metric_size(clean_text("dimension")))
+    is_stated, is_converted = F.col("height_cm").isNotNull(), F.col("compact") != MISSING
+    agrees = all_of(
+        F.abs(F.coalesce(name, F.lit(-1)) - F.coalesce(side, F.lit(-1))) < _TOLERANCE_CM
+        for name, side in zip(_SIDES, centimetres("compact"))
+    )
+    finding = (
+        F.when(~is_stated, F.when(is_converted, "guessed").otherwise("no_size"))
+        .when(~is_converted, "missed")
+        .when(agrees, "kept")
+        .otherwise("misread")
+    )
+    return sizes.groupBy("record_source", finding.alias("finding")).agg(
+        F.count("*").alias("listings"), F.min("scrape_id").alias("example_scrape_id")
+    )
+
+
+def colliding_labels(listings: DataFrame) -> DataFrame:
+    """The match keys that several lot labels are reduced to, such as '12' and '12a'.
+
+    A label counts from its first digit on, by its words, so 'Lot 12A' and '#12a' are one label.
+    """
+    label = F.array_join(word_list(F.regexp_extract(clean_text("lot"), r"(?s)\d.*", 0)), " ")
+    dated = evaluate_once(listings, "sale_date", normalize_sale_date(clean_text("sale_date")))
+    return (
+        dated.withColumns({ARTIST: clean_text(ARTIST), "label": label, "lot": lot_digits("lot")})
+        .where(all_known(*MATCH_KEYS))
+        .groupBy(*MATCH_KEYS)
+        .agg(
+            F.count("*").alias("listings"),
+            F.count_distinct("label").alias("labels"),
+            F.min("label").alias("first_label"),
+            F.max("label").alias("last_label"),
+        )
+        .where("labels > 1")
+    )
+
+
 def compare_providers(records: DataFrame) -> DataFrame:
     """Per artist, the lots that one or both providers list, and the conflicts among shared ones.
 
@@ -146,6 +202,21 @@ def price_relabel_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return relabel_damage(_listings(spark, data_dir, MUTUALART.name))
 
 
+def parse_size_measurements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each scraped size read strictly, in centimetres, with inches and fractions understood."""
+    return read_sizes(_listings(spark, data_dir)).select(*_LISTING_ID, *_SIDES)
+
+
+def size_misread_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many scraped sizes the compact size text keeps, misreads or misses."""
+    return size_damage(_listings(spark, data_dir))
+
+
+def lot_number_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The different lots that a merge would mix, because their labels have the same digits."""
+    return colliding_labels(_listings(spark, data_dir))
+
+
 def provider_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per artist, which lots only one dump has, and how often shared lots disagree."""
     return compare_providers(conform_provider_union(spark, data_dir))

@@ -1,6 +1,17 @@
 """What the jobs over the providers' dumps return, in DuckDB SQL."""
 
-from lotledger.plans.record_sql import GROUPED_DIGITS, KEYS, LISTINGS, cleaned, known, upsert, words
+from lotledger.plans.record_sql import (
+    GROUPED_DIGITS,
+    KEYS,
+    LISTINGS,
+    cleaned,
+    digits,
+    known,
+    metric_size,
+    sale_date,
+    upsert,
+    words,
+)
 from lotledger.schema import MATCH_KEYS
 
 CONFORMED_LISTINGS = f"SELECT * FROM {LISTINGS} WHERE sale_date IS NOT NULL"
@@ -74,3 +85,65 @@ SELECT artfacts_artist_id,
 FROM (FROM latest WHERE record_source = 'mutualart') m
 FULL JOIN (FROM latest WHERE record_source = 'artsy') a USING ({KEYS})
 GROUP BY artfacts_artist_id"""
+
+_SCRAPED = """(
+    SELECT 'mutualart' AS record_source, scrape_id, artfacts_artist_id AS raw_artist,
+        lot AS raw_lot, sale_date AS raw_date, artwork_size AS raw_size
+    FROM mutualart_lots
+    UNION ALL SELECT 'artsy', scrape_id, artfacts_artist_id, lot_number, sale_date, dimension
+    FROM artsy_lots)"""
+
+
+def _first_size(units: str) -> str:
+    side = r"\d{1,6}([.,]\d{1,6})?( \d\d?/[1-9]\d?)?"
+    size = rf"({side}( ?({units})\.?)? ?(x|×|by) ?){{1,2}}{side} ?({units})"
+    return rf"nullif(regexp_extract(spaced, '(?:^|[^\d.,/])({size})($|\PL)', 1), '')"
+
+
+_CM_PER = "MAP {'mm': 1e-1, 'cm': 1e0, 'm': 1e2, 'in': 2.54e0, 'inches': 2.54e0}"
+
+_SIZES = rf"""
+stated AS MATERIALIZED (
+    SELECT *, lower(regexp_replace(raw_size, '[\s\v\xa0]+', ' ', 'g')) AS spaced,
+        coalesce({_first_size("cm|mm|m")}, {_first_size("inches|in")}) AS size
+    FROM {_SCRAPED}),
+split AS MATERIALIZED (
+    SELECT *, [regexp_extract(side, '([\d.,]+)(?: (\d+)/(\d+))? ?([a-z]*)', ['n', 'a', 'b', 'unit'])
+        FOR side IN regexp_split_to_array(size, 'x|×|by')] AS sides
+    FROM stated),
+sizes AS (
+    SELECT *, [
+        (replace(s.n, ',', if(regexp_full_match(s.n, '[1-9]\d?\d?,\d\d\d'), '', '.'))::DOUBLE
+            + coalesce(try_cast(s.a AS DOUBLE) / try_cast(s.b AS DOUBLE), 0))
+        * {_CM_PER}[if(s.unit = '', sides[-1].unit, s.unit)] FOR s IN sides] AS cm
+    FROM split)"""
+
+STATED_SIZES = f"""
+WITH {_SIZES}
+SELECT record_source, scrape_id, cm[1] AS height_cm, cm[2] AS width_cm, cm[3] AS depth_cm
+FROM sizes"""
+
+_STORED_SIDE = r"\d{1,9}(\.\d+)?"
+
+SIZE_DAMAGE = f"""
+WITH {_SIZES},
+compacted AS MATERIALIZED (SELECT *, {metric_size(cleaned("raw_size"))} AS compact FROM sizes)
+SELECT record_source,
+    CASE WHEN size IS NULL THEN if(compact = 'null', 'no_size', 'guessed')
+        WHEN compact = 'null' THEN 'missed'
+        WHEN regexp_full_match(compact, '[A-Za-z'' ]*{_STORED_SIDE}( x {_STORED_SIDE})+[cm]?m')
+            AND [round(side, 6) FOR side IN cm]
+                = [round(side::DOUBLE * {_CM_PER}[regexp_extract(compact, '[cm]?m$')], 6)
+                   FOR side IN regexp_extract_all(compact, '{_STORED_SIDE}')] THEN 'kept'
+        ELSE 'misread' END AS finding,
+    count(*) AS listings, min(scrape_id) AS example_scrape_id
+FROM compacted GROUP BY ALL"""
+
+COLLIDING_LABELS = rf"""
+SELECT {KEYS}, count(*) AS listings, count(DISTINCT label) AS labels, min(label) AS first_label,
+    max(label) AS last_label
+FROM (SELECT {cleaned("raw_artist")} AS artfacts_artist_id, {digits("raw_lot")} AS lot,
+          {sale_date(cleaned("raw_date"))} AS sale_date,
+          trim(regexp_replace(lower({cleaned("raw_lot")}), '^\D+|[^\pL\pN]+', ' ', 'g')) AS label
+      FROM {_SCRAPED})
+WHERE {known(*MATCH_KEYS)} GROUP BY {KEYS} HAVING labels > 1"""

@@ -9,11 +9,10 @@ from lotledger.operators.containment import containment_join
 from lotledger.operators.frames import count_copies
 from lotledger.operators.similarity import similar_sets
 from lotledger.operators.skew import balanced_join, lookup
-from lotledger.schema import ARTIST, HOUSE, MATCH_KEYS
+from lotledger.schema import ARTIST, HOUSE, MATCH_KEYS, PROVIDER_ID
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
 
-_PROVIDER_ID = ("record_source", "source_artist_id")
 _LISTED_WORK = (*MATCH_KEYS, "title", "converted_dimension")
 
 
@@ -21,8 +20,8 @@ def crosswalk(records: DataFrame) -> DataFrame:
     """For each provider's artist id, the common id on most of its rows, and how clear that is."""
     leader = F.min(F.struct((-F.col("copies")).alias("fewer_rows"), ARTIST))
     return (
-        count_copies(records.where(all_known(*_PROVIDER_ID, ARTIST)), *_PROVIDER_ID, ARTIST)
-        .groupBy(*_PROVIDER_ID)
+        count_copies(records.where(all_known(*PROVIDER_ID, ARTIST)), *PROVIDER_ID, ARTIST)
+        .groupBy(*PROVIDER_ID)
         .agg(
             leader[ARTIST].alias(ARTIST),
             F.max("copies").alias("supporting_rows"),
@@ -34,8 +33,8 @@ def crosswalk(records: DataFrame) -> DataFrame:
 
 def artist_groups(records: DataFrame) -> DataFrame:
     """Each numeric artist id with the group that shared provider ids tie it into."""
-    filings = materialize(records.where(is_digits(ARTIST)).select(ARTIST, *_PROVIDER_ID).distinct())
-    ties = filings.where(all_known(*_PROVIDER_ID)).select(ARTIST, F.struct(*_PROVIDER_ID))
+    filings = materialize(records.where(is_digits(ARTIST)).select(ARTIST, *PROVIDER_ID).distinct())
+    ties = filings.where(all_known(*PROVIDER_ID)).select(ARTIST, F.struct(*PROVIDER_ID))
     grouped = _describe_groups(
         filings.select(ARTIST).distinct(), ties, F.min(ARTIST).alias("group_id")
     )

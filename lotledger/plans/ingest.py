@@ -16,9 +16,11 @@ from lotledger.operators.normalize import (
     screen_leniently,
     screen_messages,
 )
+from lotledger.operators.offsets import end_positions
 from lotledger.providers import PROVIDERS
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
+    MATCH_COLUMNS,
     MESSAGE_SCHEMA,
     QUARANTINE_SCHEMA,
     RECORD_COLUMNS,
@@ -52,17 +54,23 @@ class Intake:
         """The records of the accepted messages."""
         return self.table.read_paths(self.record_folders, RECORD_SCHEMA)
 
+    def latest_records(self) -> DataFrame:
+        """Only the last record sent about each listing: one provider's title in one sale's lot."""
+        last = F.max(F.struct("msg_time", "msg_id", F.struct(*RECORD_COLUMNS).alias("record")))
+        return (
+            self.table.read_paths(self.record_folders, DELIVERED_RECORD_SCHEMA)
+            .groupBy("title", "record_source", *MATCH_COLUMNS)
+            .agg(last.alias("last"))
+            .select("last.record.*")
+        )
+
     def rejects(self) -> DataFrame:
         """The rejected messages, untouched, with their reason."""
         return self.table.read_paths(self.folders.of(REJECTED), QUARANTINE_SCHEMA)
 
     def positions(self) -> DataFrame:
         """The ``next_offset`` of each topic partition that had a message, whatever its outcome."""
-        return (
-            self.table.read_paths(self.folders.values(), MESSAGE_SCHEMA)
-            .groupBy("msg_partition")
-            .agg((F.max("msg_offset") + 1).alias("next_offset"))
-        )
+        return end_positions(self.table.read_paths(self.folders.values(), MESSAGE_SCHEMA))
 
 
 def take_in(messages: DataFrame, staging: VersionedTable) -> Intake:

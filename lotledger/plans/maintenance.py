@@ -1,6 +1,7 @@
 """Jobs that check and repair the record table in place."""
 
 import operator
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,15 +13,19 @@ from lotledger.functions.text import (
     all_known,
     all_of,
     clean_text,
+    fingerprint,
     is_known,
     lot_digits,
+    plain_number,
     whole_number,
     word_set,
 )
 from lotledger.operators.components import connected_components
 from lotledger.operators.frames import conform, count_copies, evaluate_once
 from lotledger.operators.matching import match_join
+from lotledger.operators.skew import lookup
 from lotledger.operators.survivorship import ranked_record, record_rank
+from lotledger.plans.identity import crosswalk
 from lotledger.providers import PROVIDER_NAMES
 from lotledger.schema import (
     ARTIST,
@@ -28,11 +33,12 @@ from lotledger.schema import (
     MATCH_KEYS,
     MATCH_TEXTS,
     MISSING,
+    PROVIDER_ID,
     RECORD_COLUMNS,
 )
 from lotledger.session import materialize
 from lotledger.sources.dataset import TARGET, Dataset
-from lotledger.sources.tables import VersionedTable, save_report
+from lotledger.sources.tables import VersionedTable, store
 
 
 def violations(records: DataFrame) -> DataFrame:
@@ -75,10 +81,32 @@ def repaired(records: DataFrame) -> DataFrame:
     )
 
 
-def repair(target: VersionedTable) -> DataFrame:
-    """Rewrite the table with every record repaired, and return the rows that changed."""
+def with_plain_artist_ids(records: DataFrame) -> DataFrame:
+    """Each record with its artist id as a plain number, and whether that ``changed``.
+
+    '00518' and '518.0' become '518'. An id that is no number, such as 'pending', becomes the one
+    on more than half of the numbered rows with the same provider id, if there is such an id.
+    """
+    parsed = evaluate_once(records, "number", plain_number(ARTIST))
+    numbered = parsed.where("number IS NOT NULL")
+    majorities = (
+        crosswalk(numbered.withColumn(ARTIST, F.col("number")))
+        .where("2 * supporting_rows > total_rows")
+        .select(*PROVIDER_ID, F.col(ARTIST).alias("number"))
+    )
+    looked_up = lookup(parsed.where("number IS NULL").drop("number"), majorities, PROVIDER_ID)
+    artist = F.coalesce("number", ARTIST)
+    return (
+        numbered.unionByName(looked_up)
+        .withColumns({"changed": ~artist.eqNullSafe(F.col(ARTIST)), ARTIST: artist})
+        .drop("number")
+    )
+
+
+def repair(target: VersionedTable, fix: Callable[[DataFrame], DataFrame] = repaired) -> DataFrame:
+    """Rewrite the table as ``fix`` makes it, and return the rows that it marks as changed."""
     base = target.version()
-    folders = target.write_split(repaired(target.read_paths(base.paths)), "changed")
+    folders = target.write_split(fix(target.read_paths(base.paths)), "changed")
     target.commit(folders.values(), base)
     return target.read_paths(folders.of("true"))
 
@@ -101,13 +129,13 @@ def consolidated(records: DataFrame) -> DataFrame:
     spelling = [*MATCH_KEYS, *(F.array_join(word_set(name), " ") for name in MATCH_TEXTS)]
 
     nodes = materialize(linkable.select(*spelling).toDF(*MATCH_COLUMNS).distinct())
-    ends = ([f"{side}_{name}" for name in MATCH_COLUMNS] for side in ("target", "staged"))
-    links = match_join(nodes, nodes).select(*(F.array(*end) for end in ends))
-    labels = connected_components(links)
+    one, other = ([f"{side}_{name}" for name in MATCH_COLUMNS] for side in ("target", "staged"))
+    links = match_join(nodes, nodes).where(F.array(*one) != F.array(*other))
+    labels = connected_components(links.select(fingerprint(*one), fingerprint(*other)))
 
     known_values = reduce(operator.add, (is_known(name).cast("int") for name in RECORD_COLUMNS))
     return (
-        linkable.groupBy(F.array(*spelling).alias("node"))
+        linkable.groupBy(fingerprint(*spelling).alias("node"))
         .agg(F.min(record_rank(-known_values)).alias("best"), F.count("*").alias("records"))
         .join(labels, "node", "left")
         .groupBy(F.coalesce("component", "node"))
@@ -127,7 +155,7 @@ def consolidate(target: VersionedTable) -> DataFrame:
 def validate_target_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the stored values that break matching to a report table, and return them."""
     as_stored = spark.read.parquet(Dataset(spark, data_dir).path(TARGET))
-    return save_report(violations(as_stored), "violations")
+    return store(violations(as_stored), "violations")
 
 
 def repair_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,6 +163,11 @@ def repair_legacy_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair(Dataset(spark, data_dir).working_table())
 
 
+def repair_artist_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Respell or look up the artist ids that can match nothing, and return the changed rows."""
+    return repair(Dataset(spark, data_dir).working_table(), with_plain_artist_ids)
+
+
 def compact_target_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Remove the exact copies that reruns have piled up, and tell how many each record had."""
     return compact(Dataset(spark, data_dir).working_table())

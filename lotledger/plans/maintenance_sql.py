@@ -47,6 +47,19 @@ FROM (SELECT {", ".join(f"{value} AS {name}" for name, value in _REPAIRS.items()
                 {cleaned("dimension")} AS raw_size FROM {TARGET}) t)
 WHERE [{RECORD}] IS DISTINCT FROM stored"""
 
+RECORDS_WITH_NEW_ARTIST_ID = rf"""
+WITH parsed AS (
+    SELECT *, nullif(regexp_extract(artfacts_artist_id, '^\s*0*(\d+)(\.0+)?\s*$', 1), '') AS own
+    FROM {TARGET}),
+majorities AS (
+    SELECT record_source, source_artist_id, own AS usual FROM parsed
+    WHERE {known("record_source", "source_artist_id", "own")}
+    GROUP BY record_source, source_artist_id, own
+    QUALIFY 2 * count(*) > sum(count(*)) OVER (PARTITION BY record_source, source_artist_id))
+SELECT * EXCLUDE (own, usual) REPLACE (coalesce(own, usual) AS artfacts_artist_id)
+FROM parsed LEFT JOIN majorities USING (record_source, source_artist_id)
+WHERE coalesce(own, usual) <> coalesce(parsed.artfacts_artist_id, '')"""
+
 DISTINCT_RECORDS = f"SELECT *, count(*) AS copies FROM {TARGET} GROUP BY ALL"
 
 CONSOLIDATED_RECORDS = f"""

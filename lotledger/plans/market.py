@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import real_date
 from lotledger.functions.dimensions import centimetres
 from lotledger.functions.prices import dollar_amount, dollar_range
-from lotledger.functions.text import all_known, is_known, known_or_null, whole_number
+from lotledger.functions.text import all_known, is_known, known_or_null, whole_number, word_set
 from lotledger.operators.frames import use_all_cores
 from lotledger.operators.normalize import normalize_messages
 from lotledger.operators.ordered import walk_groups
-from lotledger.schema import ARTIST, MATCH_KEYS, MATCH_TEXTS
+from lotledger.schema import ARTIST, HOUSE, MATCH_KEYS, MATCH_TEXTS
 from lotledger.session import materialize, scratch_folder
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import VersionedTable
@@ -27,6 +27,9 @@ _PUBLISHED_TEXTS = (
 _LISTING = ("record_source", *MATCH_KEYS, "title")
 _WORK = (ARTIST, "title", "artwork_created_date", "converted_dimension")
 
+# What providers write in place of the result of a lot that found no buyer, in lower case.
+_UNSOLD = ("not sold", "bought in")
+
 # A quantile's rank is off by at most this fraction of the artist's prices.
 _QUANTILE_ERROR = 0.001
 
@@ -142,6 +145,36 @@ def yearly_results(records: DataFrame) -> DataFrame:
     )
 
 
+def house_results(records: DataFrame) -> DataFrame:
+    """Per house and year, the lots that sold and went unsold, and how prices met the estimates.
+
+    A house is named by its sorted words. A lot counts once, at the highest dollar result among
+    its rows and with the estimate beside that result.
+    """
+    low, high = dollar_range("estimate_price")
+    result = F.struct(
+        dollar_amount("realized_price").alias("price"),
+        F.lower(F.trim("realized_price")).isin(*_UNSOLD).alias("unsold"),
+        low.alias("low"),
+        high.alias("high"),
+    )
+    return (
+        records.where(all_known(ARTIST, "lot", HOUSE) & real_date("sale_date").isNotNull())
+        .groupBy(F.array_join(word_set(HOUSE), " ").alias("house"), *MATCH_KEYS)
+        .agg(F.max(result).alias("result"))
+        .select("house", F.year(real_date("sale_date")).alias("sale_year"), "result.*")
+        .groupBy("house", "sale_year")
+        .agg(
+            F.count("*").alias("lots"),
+            F.count("price").alias("sold"),
+            F.count_if("unsold").alias("unsold"),
+            F.count_if(F.col("price") < F.least("low", "high")).alias("below_estimate"),
+            F.count_if(F.col("price") > F.greatest("low", "high")).alias("above_estimate"),
+        )
+        .withColumn("sell_through", F.try_divide("sold", F.col("sold") + F.col("unsold")))
+    )
+
+
 def resales(records: DataFrame) -> DataFrame:
     """Each sale of a work that was sold before, with the earlier sale and the ratio of prices."""
     sales = (
@@ -199,6 +232,11 @@ def artist_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
     return yearly_results(Dataset(spark, data_dir).target())
 
 
+def house_year_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each auction house's yearly sell-through, and how well its estimates held."""
+    return house_results(Dataset(spark, data_dir).target())
+
+
 def repeat_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales of the same work across auctions, with the change in price."""
     return resales(Dataset(spark, data_dir).target())

@@ -8,14 +8,20 @@ from lotledger.plans.record_sql import (
     dollars,
     known,
     real_date,
+    words,
 )
-from lotledger.schema import MATCH_KEYS
+from lotledger.schema import HOUSE, MATCH_KEYS
 
 
 def _texts(*names: str) -> str:
     return ", ".join(f"nullif(nullif({name}, 'null'), '') AS {name}" for name in names)
 
 
+_WITH_ESTIMATES = f"""(
+    SELECT *, CASE WHEN regexp_full_match(estimate_price, '{DOLLARS}(( - |–){DOLLARS})?')
+        THEN regexp_extract_all(estimate_price, '{DOLLARS}') END AS estimates
+    FROM {TARGET})"""
+
 TYPED_RECORDS = f"""
 SELECT {_texts("record_source")},
     CASE WHEN regexp_full_match(artfacts_artist_id, '[0-9]+')
@@ -25,9 +31,7 @@ SELECT {_texts("record_source")},
     {real_date("sale_date")} AS sale_day, year(sale_day)::INT AS sale_year,
     {dollars("estimates[1]")} AS estimate_low_usd, {dollars("estimates[-1]")} AS estimate_high_usd,
     {dollars("realized_price")} AS realized_usd
-FROM (SELECT *, CASE WHEN regexp_full_match(estimate_price, '{DOLLARS}(( - |–){DOLLARS})?')
-          THEN regexp_extract_all(estimate_price, '{DOLLARS}') END AS estimates
-      FROM {TARGET})"""
+FROM {_WITH_ESTIMATES}"""
 
 _SIDE = r"\d{1,9}(\.\d+)?"
 
@@ -72,6 +76,23 @@ FROM (SELECT {KEYS}, max({dollars("realized_price")}) AS price FROM {TARGET}
       GROUP BY {KEYS})
 GROUP BY artfacts_artist_id, sale_year"""
 
+HOUSE_RESULTS = f"""
+WITH lots AS (
+    SELECT array_to_string({words(HOUSE)}, ' ') AS house,
+        year({real_date("sale_date")})::INT AS sale_year, {dollars("realized_price")} AS price,
+        lower(trim(realized_price, ' ')) IN ('not sold', 'bought in') AS is_unsold,
+        {dollars("estimates[1]")} AS low, {dollars("estimates[-1]")} AS high
+    FROM {_WITH_ESTIMATES}
+    WHERE {known("artfacts_artist_id", "lot", HOUSE)} AND sale_year IS NOT NULL
+    QUALIFY row_number() OVER (
+        PARTITION BY house, {KEYS} ORDER BY price DESC, is_unsold DESC, low DESC, high DESC) = 1)
+SELECT house, sale_year, count(*) AS lots, count(price) AS sold,
+    count(*) FILTER (is_unsold) AS unsold,
+    count(*) FILTER (price < low AND price < high) AS below_estimate,
+    count(*) FILTER (price > low AND price > high) AS above_estimate,
+    sold / nullif(sold + unsold, 0) AS sell_through
+FROM lots GROUP BY house, sale_year"""
+
 _WORK = ("artfacts_artist_id", "title", "artwork_created_date", "converted_dimension")
 
 RESALES = f"""

@@ -4,10 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import real_date
-from lotledger.functions.text import all_known, all_of, fingerprint, is_subset, word_set
-from lotledger.operators.frames import count_copies, prefixed
+from lotledger.functions.text import all_known, fingerprint, is_subset, word_set
+from lotledger.operators.frames import count_copies
 from lotledger.operators.matching import STRICT_RULE, MatchRule, match_join, weighted_match_join
-from lotledger.operators.skew import balanced_join
 from lotledger.plans.merge import SHOWN_OF_PAIR, describe_pairs
 from lotledger.schema import ARTIST, MATCH_COLUMNS, MATCH_KEYS, MATCH_TEXTS, PAIR_FIELDS
 from lotledger.sources.dataset import Dataset
@@ -39,8 +38,9 @@ def fan_out(target: DataFrame, staged: DataFrame) -> DataFrame:
     def on(side: str, value: str) -> Column:
         return F.when(F.col("side") == side, F.expr(value))
 
+    both_views = F.array(seen_from("target", "staged"), seen_from("staged", "target"))
     return (
-        links.select(F.inline(F.array(seen_from("target", "staged"), seen_from("staged", "target"))))
+        links.select(F.inline(both_views))
         .groupBy("side", *MATCH_COLUMNS, "copies")
         .agg(F.sum("matches").alias("matches"))
         .groupBy(*MATCH_KEYS)
@@ -57,20 +57,20 @@ def fan_out(target: DataFrame, staged: DataFrame) -> DataFrame:
 
 def failing_spellings(target: DataFrame, staged: DataFrame) -> DataFrame:
     """The pairs of house or sale names that fail the word test under one known key, and why."""
-    meet_on = [*MATCH_KEYS, "column_name"]
 
-    def spellings(records: DataFrame, prefix: str) -> DataFrame:
+    def spellings(records: DataFrame) -> DataFrame:
         texts = records.where(all_known(*MATCH_KEYS)).unpivot(
             list(MATCH_KEYS), list(MATCH_TEXTS), "column_name", "text"
         )
-        return prefixed(count_copies(texts.dropna(subset="text")), prefix, keep=meet_on)
+        return texts.dropna(subset="text")
 
+    same_column = MatchRule(keys=(*MATCH_KEYS, "column_name"), texts=())
     target_words, staged_words = word_set("target_text"), word_set("staged_text")
     return (
-        balanced_join(spellings(target, "target_"), spellings(staged, "staged_"), meet_on)
+        weighted_match_join(spellings(target), spellings(staged), rule=same_column)
         .where("target_text != staged_text")
-        .groupBy("column_name", "target_text", "staged_text")
-        .agg(F.expr("sum(target_copies * staged_copies) AS pairs"))
+        .groupBy(F.col("target_column_name").alias("column_name"), "target_text", "staged_text")
+        .agg(F.sum("weight").alias("pairs"))
         .withColumn("missing_words", F.array_join(F.array_except(staged_words, target_words), " "))
         .withColumn("reverse_holds", is_subset(target_words, staged_words))
         .where(F.col("missing_words") != "")

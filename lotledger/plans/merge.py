@@ -45,11 +45,12 @@ def merge_into(
     batch neither shuffles nor rewrites a large table.
     """
     base = base or target.version()
-    untouched, stored = [], target.read_paths(base.paths)
+    stored = target.read_paths(base.paths)
+    untouched, touched = [], base.paths
     if len(stored.inputFiles()) > _FEW_FILES:
         untouched, touched = split_files(stored, staged, rule.key_hash())
-        stored = target.read_paths(touched)
-    return target.commit([*untouched, target.write(upsert(stored, staged, rule))], base, **notes)
+    rewritten = upsert(target.read_paths(touched), staged, rule) if touched else staged
+    return target.commit([*untouched, target.write(rewritten)], base, **notes)
 
 
 def merged_rows(target: VersionedTable, version: Version) -> DataFrame:

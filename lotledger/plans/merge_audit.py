@@ -19,7 +19,7 @@ from lotledger.operators.survivorship import merge_action, merged_value
 from lotledger.schema import MATCH_COLUMNS, MATCH_KEYS, RECORD_COLUMNS
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
-from lotledger.sources.tables import save_report
+from lotledger.sources.tables import store
 
 _SAME_LOT_AND_RESULT = MatchRule(keys=(*MATCH_KEYS, "realized_price"))
 
@@ -130,7 +130,7 @@ def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored value that merging staging changes to a change log, and return it."""
     dataset = Dataset(spark, data_dir)
-    return save_report(changed_values(dataset.target(), dataset.staging()), "change_log")
+    return store(changed_values(dataset.target(), dataset.staging()), "change_log")
 
 
 def merge_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:

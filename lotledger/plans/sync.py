@@ -67,6 +67,16 @@ class Sync:
         self._load(intake)
         return self._merge(intake.records(), self.target.version(), preview)
 
+    def run_latest(self, preview: bool = False) -> Version:
+        """Like :meth:`run`, but stage only the last message about each listing.
+
+        Resent copies then do not multiply a stored row, and old scrapes leave no stale results.
+        """
+        intake = take_in(self._messages(), self.staging)
+        self.quarantine.replace(intake.rejects())
+        staged = self.staging.read(self.staging.replace(intake.latest_records()).number)
+        return self._merge(staged, self.target.version(), preview)
+
     def run_incremental(self, preview: bool = False) -> Version:
         """Stage and merge only the messages past the saved positions, and save the new positions.
 
@@ -234,6 +244,13 @@ def sync_from_saved_offsets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sync.target.read()
 
 
+def sync_latest_scrapes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job on the last message about each listing only, and return the table."""
+    sync = _working_sync(Dataset(spark, data_dir))
+    sync.run_latest()
+    return sync.target.read()
+
+
 def _working_sync(dataset: Dataset, **target_notes) -> Sync:
     return Sync(
         dataset.path(TOPIC),

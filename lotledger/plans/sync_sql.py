@@ -1,6 +1,6 @@
 """What the runs of the whole job return, in DuckDB SQL."""
 
-from lotledger.plans.record_sql import STAGING, TARGET, TOPIC_TABLES, upsert
+from lotledger.plans.record_sql import KEYS, STAGING, TARGET, TOPIC_TABLES, upsert
 
 SYNCED_TARGET = f"WITH {TOPIC_TABLES} {upsert(TARGET, 'delivered')}"
 
@@ -40,3 +40,11 @@ unread AS (
     WHERE next_offset IS NULL OR msg_offset >= next_offset),
 staged AS MATERIALIZED (FROM delivered SEMI JOIN unread USING (msg_id))
 {upsert(TARGET, "staged")}"""
+
+TARGET_WITH_LATEST_SCRAPES = f"""
+WITH {TOPIC_TABLES},
+staged AS MATERIALIZED (
+    FROM delivered QUALIFY row_number() OVER (
+        PARTITION BY record_source, {KEYS}, auction_sale_organization, auction_sale_title, title
+        ORDER BY msg_time DESC, msg_id DESC) = 1)
+{upsert(TARGET, "staged")}"""

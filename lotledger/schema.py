@@ -42,6 +42,9 @@ HOUSE = "auction_sale_organization"
 SALE_TITLE = "auction_sale_title"
 PRICE_COLUMNS = ("estimate_price", "realized_price")
 
+# These two name an artist in the terms of the provider that a record is from.
+PROVIDER_ID = ("record_source", "source_artist_id")
+
 # Two records of one lot are equal in the keys and agree word by word in the texts.
 MATCH_KEYS = (ARTIST, "lot", "sale_date")
 MATCH_TEXTS = (HOUSE, SALE_TITLE)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from lotledger.providers import PROVIDERS
-from lotledger.schema import RECORD_SCHEMA, REVIEW_SCHEMA
+from lotledger.schema import OFFSET_SCHEMA, RECORD_SCHEMA, REVIEW_SCHEMA
 from lotledger.sources.tables import VersionedTable, scratch_table
 from lotledger.sources.topic import read_topic
 
@@ -52,6 +52,10 @@ class Dataset:
         """The record pairs that people have judged."""
         return self._read(REVIEWS, REVIEW_SCHEMA)
 
+    def offsets(self) -> DataFrame:
+        """The topic positions that past runs have saved."""
+        return self._read(OFFSETS, OFFSET_SCHEMA)
+
     def working_table(self, table: str = TARGET, **notes) -> VersionedTable:
         """A record table that a job may change. Its first version points at the input files."""
         working = scratch_table(self.spark, table)

@@ -140,7 +140,7 @@ def scratch_table(
     return VersionedTable(spark, scratch_folder(spark, name), schema)
 
 
-def save_report(rows: DataFrame, name: str) -> DataFrame:
+def store(rows: DataFrame, name: str) -> DataFrame:
     """Write ``rows`` to a new table in the shared scratch space, and return them as stored."""
     table = scratch_table(rows.sparkSession, name, rows.schema)
     return table.read_paths(table.replace(rows).paths)

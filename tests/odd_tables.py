@@ -45,6 +45,7 @@ STORED_VALUES = {
 SCRAPED_VALUES = STORED_VALUES | {
     "artfacts_artist_id": ["7"] * 9 + ["007", "8"],
     "title": ["Red Boat"] * 6 + ["Red\nBoat", "boat, RED", "\n"],
+    "dimension": [*STORED_VALUES["dimension"], "30 1/2 x 40 cm", "1,200 X 800 mm", "Tray 5 cm"],
     "estimate_price": ["US$900 - 1,200"] * 3 + ["£ 1,500.50–2,000", "HK$25000", "1-2-3", "12 EUR"],
     "realized_price": ["US$1,000"] * 3 + ["$25000", "CHF\n1,000", "¥5", "Not sold", "1,00"],
     "lot": ["12"] * 5 + ["Lot 1-2A", "#013", "１２"],

@@ -4,9 +4,9 @@ import time
 import duckdb
 from pyspark.sql import functions as F
 
-from lotledger.functions.dimensions import centimetres, metric_size
+from lotledger.functions.dimensions import centimetres, metric_size, stated_centimetres, stated_size
 from lotledger.plans import record_sql
-from tests.support import evaluate
+from tests.support import bag, evaluate
 
 SIZES = {
     "30 x 40 cm": "30 x 40cm",
@@ -70,3 +70,18 @@ def test_centimetres(spark):
     }
     found = evaluate(spark, lambda size: F.array(*centimetres(size)), cases)
     assert dict(zip(cases, found)) == cases
+
+
+def test_the_strict_reader_understands_inches_fractions_and_mixed_units(spark):
+    cases = {
+        "12 x 16 in. (30,5 x 40 cm)": [30.5, 40],
+        "Sheet: 10 X 20 x 1 inches; framed": [25.4, 50.8, 2.54],
+        "30 1/2 by 40 cm.": [30.5, 40],
+        "1,200×800mm": [120, 80],
+        "0,125 x 1 m": [12.5, 100],
+        "1 m x 40 cm": [100, 40],
+        "30\N{NO-BREAK SPACE}x\n40 cm, 50 x 60 cm": [30, 40],
+        **dict.fromkeys(["Height 30 cm", "30 x 40", "3 x 4 metres", "3 1/0 x 4 cm", "", None]),
+    }
+    found = evaluate(spark, lambda text: stated_centimetres(stated_size(text)), cases)
+    assert bag(zip(cases, found)) == bag(cases.items())

@@ -3,6 +3,8 @@
 import pytest
 
 from lotledger.plans import (
+    backlog,
+    backlog_sql,
     dumps,
     dumps_sql,
     identity,
@@ -34,6 +36,9 @@ STATEMENTS = {
     sync.sync_rerun_growth: sync_sql.RERUN_GROWTH,
     sync.sync_resume_after_stop: sync_sql.SYNCED_TARGET,
     sync.sync_from_saved_offsets: sync_sql.INCREMENTALLY_SYNCED_TARGET,
+    sync.sync_latest_scrapes: sync_sql.TARGET_WITH_LATEST_SCRAPES,
+    backlog.consumer_lag: backlog_sql.UNREAD_BY_PARTITION,
+    backlog.message_lateness: backlog_sql.LATENESS_BY_PARTITION,
     ingest.normalize_auction_records: ingest_sql.NORMALIZED_RECORDS,
     ingest.quarantine_bad_messages: ingest_sql.BAD_MESSAGES,
     ingest.replay_quarantined_messages: ingest_sql.RECOVERED_RECORDS,
@@ -48,6 +53,9 @@ STATEMENTS = {
     dumps.normalize_dimensions: dumps_sql.METRIC_SIZES,
     dumps.parse_price_amounts: dumps_sql.PRICE_AMOUNTS,
     dumps.price_relabel_audit: dumps_sql.RELABEL_DAMAGE,
+    dumps.parse_size_measurements: dumps_sql.STATED_SIZES,
+    dumps.size_misread_audit: dumps_sql.SIZE_DAMAGE,
+    dumps.lot_number_collisions: dumps_sql.COLLIDING_LABELS,
     dumps.provider_overlap: dumps_sql.PROVIDER_OVERLAP,
     merge.upsert_merge: merge_sql.MERGED_TARGET,
     merge.match_records: merge_sql.MATCHING_PAIRS,
@@ -69,6 +77,7 @@ STATEMENTS = {
     match_audit.match_rule_quality: match_audit_sql.RULE_SCORES,
     maintenance.validate_target_records: maintenance_sql.VIOLATIONS,
     maintenance.repair_legacy_records: maintenance_sql.REPAIRED_RECORDS,
+    maintenance.repair_artist_ids: maintenance_sql.RECORDS_WITH_NEW_ARTIST_ID,
     maintenance.compact_target_duplicates: maintenance_sql.DISTINCT_RECORDS,
     maintenance.consolidate_duplicate_lots: maintenance_sql.CONSOLIDATED_RECORDS,
     profiling.priced_lot_share: profiling_sql.PRICED_SHARE,
@@ -83,6 +92,7 @@ STATEMENTS = {
     market.dimensions_in_centimetres: market_sql.NUMERIC_SIZES,
     market.lot_price_history: market_sql.PRICE_VERSIONS,
     market.artist_year_results: market_sql.YEARLY_RESULTS,
+    market.house_year_results: market_sql.HOUSE_RESULTS,
     market.repeat_sales: market_sql.RESALES,
     loading.stream_normalize_records: loading_sql.DELIVERED_RECORDS,
     loading.stream_upsert_merge: loading_sql.MONTHLY_MERGED_TARGET,
@@ -95,6 +105,7 @@ STATEMENTS = {
 
 # Jobs that combine the operators for hot keys in a way of their own.
 SKEW_SENSITIVE = [
+    backlog.message_lateness,
     merge.upsert_without_fanout,
     merge_audit.merge_dry_run,
     merge_audit.merge_value_loss,
@@ -102,6 +113,7 @@ SKEW_SENSITIVE = [
     match_audit.ambiguous_matches,
     match_audit.near_miss_pairs,
     match_audit.date_shifted_matches,
+    maintenance.repair_artist_ids,
     maintenance.consolidate_duplicate_lots,
     identity.organization_alias_groups,
     identity.organization_name_containment,

@@ -4,7 +4,13 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching import RELAXED_RULE, STRICT_RULE, match_join, weighted_match_join
+from lotledger.operators.matching import (
+    RELAXED_RULE,
+    STRICT_RULE,
+    MatchRule,
+    match_join,
+    weighted_match_join,
+)
 from lotledger.operators.upsert import upsert, upsert_best_match
 from lotledger.schema import HOUSE, RECORD_COLUMNS, SALE_TITLE
 from lotledger.session import materialize
@@ -22,6 +28,7 @@ ABSENT = dict.fromkeys(RECORD_COLUMNS)
     [
         ("inner", STRICT_RULE),
         ("left", STRICT_RULE),
+        ("full", MatchRule(texts=())),
         ("full", RELAXED_RULE),
         ("left_anti", RELAXED_RULE),
         ("right_anti", STRICT_RULE),

@@ -12,7 +12,8 @@ def test_walk_equals_a_loop_over_each_sorted_group(spark, any_route):
         values = [chance.choice([None, "a", "b"]) for _ in range(size)]
         weights = [chance.randrange(3) for _ in range(size)]
         members = list(zip([group] * size, [None, *range(1, size)], values, weights))
-        walked = zip([None, *values], [*values[1:], None], accumulate(weights))
+        peaks = (max(filter(None, values[:place]), default=None) for place in range(size))
+        walked = zip([None, *values], [*values[1:], None], peaks, accumulate(weights))
         rows += members
         expected += [(*member, *step, sum(weights)) for member, step in zip(members, walked)]
     chance.shuffle(rows)

@@ -58,6 +58,16 @@ def test_copies_of_a_message_multiply_with_each_full_run(spark, tmp_path):
     assert [sync.target.read(sync.run().number).count() for _ in range(3)] == [3, 9, 27]
 
 
+def test_staging_the_latest_scrapes_makes_full_runs_repeatable(spark, tmp_path):
+    sold, upcoming = payload(realized_price="US$900"), payload()
+    scrapes = [message(1, sold, days=9), message(2, upcoming), message(3, upcoming)]
+    write_messages(tmp_path / "topic", scrapes)
+    sync = open_sync(spark, tmp_path)
+    for _ in range(2):
+        sync.run_latest()
+        assert bag(sync.target.read()) == bag([record(realized_price="US$900")])
+
+
 @pytest.mark.parametrize("last_step", ["staged", "matched", "inserted"])
 def test_a_stopped_run_resumes_from_what_it_stored(spark, sync, tmp_path, last_step):
     for step in sync.steps("nightly"):

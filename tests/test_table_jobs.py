@@ -65,6 +65,32 @@ def test_repair_keeps_every_row_and_a_second_repair_changes_nothing(target):
     assert bag(target.read(3)) == bag(target.read(2))
 
 
+def test_artist_ids_are_respelled_or_taken_from_a_clear_majority(spark):
+    cases = [
+        ("a", "00518", "518"),
+        ("a", " 518.0", "518"),
+        ("a", "9", "9"),
+        ("a", "pending", "518"),
+        ("a", None, "518"),
+        ("tied", "1", "1"),
+        ("tied", "000", "0"),
+        ("tied", "null", "null"),
+        ("null", "2", "2"),
+        ("null", None, None),
+    ]
+    before, after = (
+        [record(source_artist_id=case[0], artfacts_artist_id=case[place]) for case in cases]
+        for place in (1, 2)
+    )
+    target = scratch_table(spark, "target")
+    target.replace(frame(spark, before))
+
+    changed = maintenance.repair(target, maintenance.with_plain_artist_ids)
+
+    assert bag(target.read()) == bag(after)
+    assert bag(changed) == bag(new for old, new in zip(before, after) if old != new)
+
+
 def test_compaction_leaves_each_distinct_record_once(target):
     maintenance.compact(target)
     assert bag(target.read()) == bag(set(bag(target.read(1))))
