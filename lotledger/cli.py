@@ -95,6 +95,17 @@ def _rollback(args: argparse.Namespace) -> None:
     print(f"The table is at version {version.number}.")
 
 
+def _unused(args: argparse.Namespace) -> None:
+    """List the folders of a table that its recent versions do not need. Nothing is deleted."""
+    for folder in VersionedTable(_spark(), args.table).unused_folders(args.keep):
+        print(folder)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """Copy a version of a record table to a new folder of plain Parquet files."""
+    VersionedTable(_spark(), args.table).read(args.version).write.parquet(args.parquet)
+
+
 def _run(args: argparse.Namespace) -> None:
     """Run a named job on a folder of Parquet tables."""
     job = named_jobs().get(args.job)
@@ -146,6 +157,15 @@ def _parser() -> argparse.ArgumentParser:
     rollback.add_argument("table")
     rollback.add_argument("version", type=int)
 
+    unused = command("unused", _unused)
+    unused.add_argument("table")
+    unused.add_argument("--keep", type=int, default=10, help="how many versions must stay readable")
+
+    export = command("export", _export)
+    export.add_argument("table")
+    export.add_argument("parquet")
+    export.add_argument("--version", type=int, help="by default the current one")
+
     run = command("run", _run)
     run.add_argument("job")
     run.add_argument("data_dir")

@@ -3,98 +3,74 @@
 import datetime
 from dataclasses import dataclass
 from functools import cache
+from itertools import batched
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import parse_sale_date, real_date
-from lotledger.functions.text import (
-    all_of,
-    fingerprint,
-    known_or_null,
-    lot_digits,
-    plain_number,
-    without_leading_zeros,
-    word_list,
+from lotledger.functions.text import fingerprint
+from lotledger.learning.descriptions import (
+    DESCRIBED_TEXTS,
+    candidate_pairs,
+    describe_records,
+    describe_reviews,
 )
-from lotledger.operators.frames import evaluate_once, use_all_cores
-from lotledger.operators.matching import MatchRule, match_join
 from lotledger.operators.skew import lookup
 from lotledger.operators.survivorship import record_rank
 from lotledger.operators.upsert import merge_winners
-from lotledger.schema import PAIR_FIELDS
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
-from lotledger.sources.tables import store
 
-TRAIN_BEFORE = datetime.datetime(2024, 12, 1, tzinfo=datetime.timezone.utc)
+TRAIN_BEFORE = datetime.datetime(2024, 12, 1, tzinfo=datetime.UTC)
 MATCH_THRESHOLD = 0.5
 
-_TEXTS = ("organization", "sale_title", "title", "medium")
-
-# Two records are worth scoring if, by one of these rules, the first fields are known and equal
-# and each further text is missing or holds the other's words. Every field may be off in some rule.
-CANDIDATE_RULES = (
-    (("artist_id", "lot", "day"), ("organization", "sale_title")),
-    (("artist_id", "lot", "day"), ("title", "medium")),
-    (("artist_id", "lot", "title"), ("sale_title", "medium")),
-    (("artist_id", "day", "title"), ("sale_title", "medium")),
-    (("lot", "day", "title"), ("sale_title", "medium")),
-    (("artist_id", "title", "medium"), ("organization", "sale_title")),
-)
-_SAME_BLOCK = MatchRule(keys=("block",), texts=("first_text", "second_text"), either_way=True)
-
 
 @dataclass(frozen=True)
 class PairMatcher:
-    """Logistic regression over how far the two records of a pair agree in each field."""
+    """Logistic regression over how far the two records of a pair agree in each field.
+
+    ``weights`` holds, for each measure of agreement, the log odds added if it holds and if it
+    fails. A measure that a missing value leaves unknown adds nothing.
+    """
 
-    logistic: LogisticRegressionModel | None
+    weights: tuple[tuple[float, float], ...] = ()
+    intercept: float = 0.0
 
     @classmethod
     def fit(cls, reviews: DataFrame) -> "PairMatcher":
         """Learn from the judged pairs that have a verdict."""
-        decided = _described_pairs(reviews.dropna(subset="same_lot"))
+        values = [F.coalesce(part, F.lit(0)) for held in _agreements() for part in (held, 1 - held)]
         examples = materialize(
-            decided.select(_features(), F.col("same_lot").cast("double").alias("label"))
+            describe_reviews(reviews.dropna(subset="same_lot")).select(
+                array_to_vector(F.array(*values)).alias("features"),
+                F.col("same_lot").cast("double").alias("label"),
+            )
         )
         if examples.isEmpty():
-            return cls(None)
+            return cls()
         logistic = LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4)
-        return cls(logistic.fit(examples))
+        model = logistic.fit(examples)
+        return cls(tuple(batched(model.coefficients.toArray().tolist(), 2)), model.intercept)
 
-    def judge(self, reviews: DataFrame) -> DataFrame:
-        """Pairs in the form of the judged ones, with their ``match_probability``."""
-        return self.score(_described_pairs(reviews)).drop("target", "staged")
-
-    def score(self, pairs: DataFrame) -> DataFrame:
-        """Pairs of descriptions ``target`` and ``staged``, with their ``match_probability``.
+    def probability(self) -> Column:
+        """The ``match_probability`` of a pair of descriptions ``target`` and ``staged``.
 
         If nothing was learned, pairs with equal artist, lot and day get 1 and all others 0.
         """
-        if self.logistic is None:
+        if not self.weights:
             same_key = " AND ".join(f"target.{n} = staged.{n}" for n in ("artist_id", "lot", "day"))
-            return pairs.withColumn("match_probability", F.expr(f"if({same_key}, 1d, 0d)"))
-        scored = self.logistic.transform(pairs.select("*", _features()))
-        probability = vector_to_array(F.col("probability"))[1]
-        return scored.select(*pairs.columns, probability.alias("match_probability"))
-
-
-def candidate_pairs(target: DataFrame, staged: DataFrame) -> DataFrame:
-    """The distinct pairs of ``description`` values that meet one of the candidate rules."""
-
-    def in_blocks(rows: DataFrame) -> DataFrame:
-        return rows.select("description", _blocks()).dropna(subset="block")
+            return F.expr(f"if({same_key}, 1d, 0d) AS match_probability")
+        log_odds = self.intercept + sum(
+            F.coalesce(if_failed + held * (if_held - if_failed), F.lit(0.0))
+            for held, (if_held, if_failed) in zip(_agreements(), self.weights)
+        )
+        return (1 / (1 + F.exp(-log_odds))).alias("match_probability")
 
-    met = match_join(
-        in_blocks(target),
-        in_blocks(staged),
-        rule=_SAME_BLOCK,
-        shrink=lambda rows, side: rows.distinct(),
-    )
-    return met.selectExpr("target_description AS target", "staged_description AS staged").distinct()
+    def judge(self, reviews: DataFrame) -> DataFrame:
+        """Pairs in the form of the judged ones, with their ``match_probability``."""
+        return describe_reviews(reviews).select(*reviews.columns, self.probability())
 
 
 def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher) -> DataFrame:
@@ -102,12 +78,13 @@ def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher
 
     The stored row keeps its own id, lot and date, and the rest follows source priority.
     """
-    target, staged = _with_descriptions(target), _with_descriptions(staged.distinct())
-    scores = matcher.score(candidate_pairs(target, staged)).select(
+    target, staged = describe_records(target), describe_records(staged)
+    scores = candidate_pairs(target, staged).select(
         fingerprint("target").alias("target_id"),
         fingerprint("staged").alias("description_id"),
-        "match_probability",
+        matcher.probability(),
     )
+    target, staged = target.drop("description"), staged.drop("description")
     matches = materialize(scores).where(F.col("match_probability") >= MATCH_THRESHOLD)
     contenders = staged.groupBy("description_id").agg(F.min(record_rank()).alias("best"))
     likeliest = F.min(F.struct(-F.col("match_probability"), "best"))["best"]
@@ -117,82 +94,27 @@ def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher
         .agg(likeliest.alias("best"))
     )
     matched = matches.select("description_id").distinct()
-    new_rows = lookup(staged.drop("description"), matched, ["description_id"], "left_anti")
-    return merge_winners(target.drop("description"), winners, new_rows.drop("description_id"))
-
-
-def describe(fields: dict[str, Column]) -> Column:
-    """One side of a pair in comparable form: plain numbers, a date, and lower-cased words.
-
-    What is missing or unreadable is NULL.
-    """
-    day = F.coalesce(real_date(fields["sale_date"]), parse_sale_date(fields["sale_date"]))
-    parts = {
-        "artist_id": plain_number(fields["artist_id"]),
-        "lot": without_leading_zeros(lot_digits(fields["lot"])),
-        **{name: F.array_join(word_list(known_or_null(fields[name])), " ") for name in _TEXTS},
-    }
-    return F.struct(
-        day.alias("day"), *(F.nullif(part, F.lit("")).alias(name) for name, part in parts.items())
-    )
-
-
-def _with_descriptions(records: DataFrame) -> DataFrame:
-    """Records with their ``description`` and its id, stored so that it is worked out only once."""
-    description = describe({field: F.col(name) for field, name in PAIR_FIELDS.items()})
-    described = evaluate_once(use_all_cores(records), "description", description)
-    return store(described.withColumn("description_id", fingerprint("description")), "described")
-
-
-@cache
-def _blocks() -> Column:
-    """A generator of one row per candidate rule, which is all NULL if the rule cannot apply."""
-
-    def block(number: int, equal: tuple[str, ...], texts: tuple[str, ...]) -> Column:
-        parts = [F.col(f"description.{name}") for name in equal]
-        compared = (
-            F.coalesce(f"description.{name}", F.lit("")).alias(compared_as)
-            for name, compared_as in zip(texts, _SAME_BLOCK.texts)
-        )
-        row = F.struct(F.xxhash64(F.lit(number), *parts).alias("block"), *compared)
-        return F.when(all_of(part.isNotNull() for part in parts), row)
-
-    return F.inline(F.array(*(block(number, *rule) for number, rule in enumerate(CANDIDATE_RULES))))
-
-
-def _described_pairs(reviews: DataFrame) -> DataFrame:
-    reviews = use_all_cores(reviews)
-    for side in ("target", "staged"):
-        reviews = evaluate_once(reviews, side, _side_description(side))
-    return reviews
+    new_rows = lookup(staged, matched, ["description_id"], "left_anti").drop("description_id")
+    return merge_winners(target, winners, new_rows.distinct())
 
 
 @cache
-def _side_description(side: str) -> Column:
-    return describe({field: F.col(f"{side}_{field}") for field in PAIR_FIELDS})
-
-
-@cache
-def _features() -> Column:
-    """For each measure of agreement, how far it holds and how far it fails; 0 and 0 if unknown."""
-    agreements = [
+def _agreements() -> list[Column]:
+    """How far a pair agrees by each measure, from 0 to 1. NULL where a value is missing."""
+    measures = [
         "target.artist_id = staged.artist_id",
         "target.lot = staged.lot",
         "target.day = staged.day",
         "abs(datediff(target.day, staged.day)) <= 7",
-        "levenshtein(target.title, staged.title, 2) >= 0",
+        "levenshtein(target.work, staged.work, 2) >= 0",
         "substring_index(target.medium, ' ', 1) = substring_index(staged.medium, ' ', 1)",
     ]
-    for name in _TEXTS:
+    for name in DESCRIBED_TEXTS:
         one, other = (f"array_distinct(split({side}.{name}, ' '))" for side in ("target", "staged"))
-        agreements.append(
+        measures.append(
             f"array_size(array_intersect({one}, {other})) / least(size({one}), size({other}))"
         )
-    values = ", ".join(
-        f"coalesce(double({agreement}), 0), coalesce(1 - double({agreement}), 0)"
-        for agreement in agreements
-    )
-    return array_to_vector(F.expr(f"array({values})")).alias("features")
+    return [F.expr(f"double({measure})") for measure in measures]
 
 
 def learn_pair_matcher(spark: SparkSession, data_dir: str) -> DataFrame:

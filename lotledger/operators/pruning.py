@@ -1,4 +1,4 @@
-"""Which files of a table a merge has to rewrite."""
+"""The part of a large table that a batch of staged records can affect."""
 
 from urllib.parse import unquote
 
@@ -6,20 +6,34 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.skew import lookup
-from lotledger.settings import SMALL_FILE_BYTES, setting
+from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, setting
+
+
+def narrow_to_batch(rows: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
+    """``rows``, less those that share no ``key`` with the batch, if that needs no shuffle.
+
+    The keys of a small batch are broadcast. A larger batch leaves ``rows`` as they are, so this
+    only ever prepares a join on the key and never replaces it.
+    """
+    if batch.count() > setting(rows.sparkSession, MAX_LISTED_KEYS):
+        return rows
+    keys = F.broadcast(batch.select(key.alias("batch_key")).distinct())
+    return rows.join(keys, key == F.col("batch_key"), "left_semi")
 
 
 def split_files(stored: DataFrame, staged: DataFrame, key: Column) -> tuple[list[str], list[str]]:
     """The files behind ``stored`` that can stay as they are, and those to rewrite.
 
     A file is rewritten if it is small or shares a ``key`` with a staged row. Only the key's
-    columns are read, two numbers per row are shuffled, and one name per file is returned.
+    columns are read, at most two numbers per row are shuffled, and one name per file is returned.
     """
     path = F.col("_metadata.file_path")
     file_id = F.xxhash64(path).alias("file_id")
     is_small = F.col("_metadata.file_size") < setting(stored.sparkSession, SMALL_FILE_BYTES)
-    staged_keys = staged.select(key.alias("key")).distinct()
-    hits = lookup(stored.select(key.alias("key"), file_id), staged_keys, ["key"], "left_semi")
+    stored_keys = stored.select(key.alias("key"), file_id)
+    staged_keys = staged.select(key.alias("key"))
+    suspects = narrow_to_batch(stored_keys, staged_keys, F.col("key"))
+    hits = lookup(suspects, staged_keys.distinct(), ["key"], "left_semi")
     files = (
         stored.select(path, file_id, is_small.alias("is_small"))
         .distinct()

@@ -166,6 +166,17 @@ def spread_join(
     return joined.drop("cell", "is_copy")
 
 
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Each row as often as its column ``times`` says. Many copies are made by many tasks."""
+    count, most = F.col(times), F.lit(setting(rows.sparkSession, MAX_ROWS_PER_KEY))
+    shares = rows.withColumn("done", F.explode(F.sequence(F.lit(0), count - 1, most)))
+    return (
+        shares.repartition(shuffle_tasks(rows.sparkSession), *shares.columns)
+        .withColumn("copy", F.explode(F.sequence(F.lit(1), F.least(most, count - F.col("done")))))
+        .drop(times, "done", "copy")
+    )
+
+
 def shuffle_tasks(spark: SparkSession) -> int:
     """How many tasks to spread hot work over: the shuffle setting, but at least one per core."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))

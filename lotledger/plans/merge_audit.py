@@ -4,22 +4,21 @@ from functools import cache
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lotledger.functions.dates import utc_day
 from lotledger.functions.text import is_known
 from lotledger.operators.frames import count_copies, union_all, use_all_cores
-from lotledger.operators.matching import (
-    MatchRule,
-    match_join,
-    unmatched_staged,
-    weighted_match_join,
-)
+from lotledger.operators.matching import MatchRule, unmatched_staged, weighted_match_join
 from lotledger.operators.normalize import normalize_messages
+from lotledger.operators.skew import repeat_rows
 from lotledger.operators.survivorship import merge_action, merged_value
-from lotledger.schema import MATCH_COLUMNS, MATCH_KEYS, RECORD_COLUMNS
+from lotledger.schema import MATCH_COLUMNS, MATCH_KEYS, RECORD_COLUMNS, text_fields
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
-from lotledger.sources.tables import store
+from lotledger.sources.tables import VersionedTable, scratch_table
+
+CHANGE_SCHEMA = StructType(text_fields([*MATCH_KEYS, "column_name", "old_value", "new_value"]))
 
 _SAME_LOT_AND_RESULT = MatchRule(keys=(*MATCH_KEYS, "realized_price"))
 
@@ -39,16 +38,30 @@ def planned_actions(target: DataFrame, staged: DataFrame) -> DataFrame:
 
 
 def changed_values(target: DataFrame, staged: DataFrame) -> DataFrame:
-    """One row per matching pair and column whose stored value the merge changes."""
+    """The stored values that a merge changes. Each row stands for ``weight`` matching pairs."""
     keys = [F.col(f"target_{name}").alias(name) for name in MATCH_KEYS]
     return (
-        match_join(target, staged)
-        .select(*keys, _each_column())
+        weighted_match_join(target, staged)
+        .select(*keys, _each_column(), "weight")
         .where("old_value IS DISTINCT FROM new_value")
         .drop("staged_value")
     )
 
 
+def log_changes(target: DataFrame, staged: DataFrame, log: VersionedTable) -> None:
+    """Append one row per matching pair and column whose stored value the merge changes.
+
+    Large groups of copies are compared once, and multiplied out only if that finds a change.
+    """
+    changes = changed_values(target, staged)
+    folders = log.write_split(changes.withColumn("single", F.col("weight") == 1), "single")
+    multiplied = [
+        log.write(repeat_rows(log.read_paths([folder], changes.schema), "weight"))
+        for folder in folders.of("false")
+    ]
+    log.append([*folders.of("true"), *multiplied])
+
+
 def value_flow(target: DataFrame, staged: DataFrame) -> DataFrame:
     """Per column, in how many pairs the merge fills, loses, replaces or ignores a known value."""
     had, has, offered = map(is_known, ("old_value", "new_value", "staged_value"))
@@ -130,7 +143,9 @@ def merge_dry_run(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every stored value that merging staging changes to a change log, and return it."""
     dataset = Dataset(spark, data_dir)
-    return store(changed_values(dataset.target(), dataset.staging()), "change_log")
+    log = scratch_table(spark, "change_log", CHANGE_SCHEMA)
+    log_changes(dataset.target(), dataset.staging(), log)
+    return log.read()
 
 
 def merge_value_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import SparkSession
 # A join or window key is hot beyond this many rows, or this many pairs of rows.
 MAX_ROWS_PER_KEY = "spark.lotledger.skew.maxRowsPerKey"
 MAX_PAIRS_PER_KEY = "spark.lotledger.skew.maxPairsPerKey"
-# The bound on the list of hot keys, which is broadcast at 32 bytes a key.
+# The bound on any list of keys that is broadcast, at no more than 32 bytes a key.
 MAX_LISTED_KEYS = "spark.lotledger.skew.maxListedKeys"
 # A merge rewrites every file below this size, so that small batches leave no pile of small files.
 SMALL_FILE_BYTES = "spark.lotledger.merge.smallFileBytes"

@@ -104,6 +104,23 @@ class VersionedTable:
         earlier = self.version(number)
         return self._publish(Version(self._latest_number() + 1, earlier.paths, earlier.notes))
 
+    def unused_folders(self, keep: int) -> list[str]:
+        """The table's own folders that only versions older than the last ``keep`` refer to.
+
+        The library never deletes them; their owner may. Adopted files are never listed, nor is
+        what a running or stopped job has written and not yet committed.
+        """
+        if keep < 1:
+            raise ValueError("At least the current version must be kept.")
+        data, latest = self.folder / "data", self._latest_number()
+        last_use = {
+            path.removeprefix(f"{data.path}/").partition("/")[0]: number
+            for number in range(1, latest + 1)
+            for path in self.version(number).paths
+        }
+        unused = (name for name in data.names() if last_use.get(name, latest) <= latest - keep)
+        return [f"{data.path}/{name}" for name in unused]
+
     def _latest_number(self) -> int:
         """Numbers have no gaps, so a few probes find the last without listing a long history."""
         latest, step = 0, 1

@@ -10,8 +10,9 @@ from pyspark.sql.types import BinaryType, LongType, StructField, StructType, Tim
 from lotledger.functions.dates import HOUR_MICROS, period_number
 from lotledger.functions.text import all_known, fingerprint, word_set
 from lotledger.operators.frames import use_all_cores
-from lotledger.operators.matching import MatchRule, match_join, unmatched_staged
+from lotledger.operators.matching import STRICT_RULE, MatchRule, match_join, unmatched_staged
 from lotledger.operators.normalize import normalize_messages
+from lotledger.operators.pruning import narrow_to_batch
 from lotledger.providers import MUTUALART, PREFERRED_SOURCE, PROVIDER_NAMES
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
@@ -55,6 +56,7 @@ SURVIVOR_SCHEMA = StructType(
         StructField("messages", LongType()),
     ]
 )
+_SURVIVOR_KEY = ("lot_id",)
 
 WEEK_MICROS = 168 * HOUR_MICROS
 
@@ -69,9 +71,9 @@ def alert_new_lots(
     """Append an alert for each message whose record matches no row of ``target``."""
 
     def alert(batch: DataFrame, batch_id: int) -> None:
-        records = normalize_messages(use_all_cores(batch)).select(ALERT_SCHEMA.names)
-        new_lots = unmatched_staged(target, materialize(records))
-        append_once(alerts, batch_id, [alerts.write(new_lots)])
+        records = materialize(normalize_messages(use_all_cores(batch)).select(ALERT_SCHEMA.names))
+        stored = narrow_to_batch(target, records, STRICT_RULE.key_hash())
+        append_once(alerts, batch_id, [alerts.write(unmatched_staged(stored, records))])
 
     return messages.writeStream.foreachBatch(alert)
 
@@ -103,10 +105,10 @@ def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The pairs with at least one message that has just arrived, each of them once."""
     first_week, last_week = arrived.agg(F.min("week") - 1, F.max("week") + 1).first()
     is_mutualart = F.col("record_source") == MUTUALART.name
+    recent = earlier.where(F.col("week").between(first_week, last_week))
+    of_the_same_lots = narrow_to_batch(recent, arrived, STRICT_RULE.key_hash())
     # A pair of two new messages is found from its artsy side only.
-    findable = earlier.where(F.col("week").between(first_week, last_week)).union(
-        arrived.where(is_mutualart)
-    )
+    findable = of_the_same_lots.union(arrived.where(is_mutualart))
     seeking = arrived.withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
     met = match_join(
         findable.withColumn("is_mutualart", is_mutualart),
@@ -148,12 +150,12 @@ def track_survivors(messages: DataFrame, survivors: VersionedTable) -> DataStrea
         .select("*", "survivor.*")
         .withColumn("edition", F.col("first_edition"))
     )
-    return write_updates(lots.select(SURVIVOR_SCHEMA.names), survivors)
+    return write_updates(lots.select(SURVIVOR_SCHEMA.names), survivors, _SURVIVOR_KEY)
 
 
 def current_survivors(survivors: VersionedTable) -> DataFrame:
     """Each lot's current record in the table that :func:`track_survivors` keeps."""
-    return current_rows(survivors.read(), ["lot_id"]).drop("lot_id")
+    return current_rows(survivors.read(), _SURVIVOR_KEY).drop("lot_id")
 
 
 def stream_new_lot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ HOURLY_SCHEMA = (
     .add("messages", LongType())
     .add("value_bytes", LongType())
 )
+_HOURLY_KEY = ("hour_start", "outcome")
 
 ACTIVITY_SCHEMA = (
     StructType()
@@ -31,6 +32,7 @@ ACTIVITY_SCHEMA = (
     .add("last_time", TimestampType())
     .add("messages", LongType())
 )
+_ACTIVITY_KEY = ("msg_key", "slot")
 
 # A longer silence between two messages of a key ends the scraper's visit.
 SESSION_GAP_MICROS = 30 * MINUTE_MICROS
@@ -49,12 +51,12 @@ def count_outcomes(messages: DataFrame, hourly: VersionedTable) -> DataStreamWri
             F.sum(F.coalesce(F.octet_length("msg_value"), F.lit(0))).alias("value_bytes"),
         )
     )
-    return write_updates(counts, hourly)
+    return write_updates(counts, hourly, _HOURLY_KEY)
 
 
 def hourly_health(hourly: VersionedTable) -> DataFrame:
     """The current counts in the table that :func:`count_outcomes` keeps."""
-    return current_rows(hourly.read(), ["hour_start", "outcome"])
+    return current_rows(hourly.read(), _HOURLY_KEY)
 
 
 def track_activity(messages: DataFrame, activity: VersionedTable) -> DataStreamWriter:
@@ -75,7 +77,7 @@ def track_activity(messages: DataFrame, activity: VersionedTable) -> DataStreamW
             F.count("*").alias("messages"),
         )
     )
-    return write_updates(slots, activity)
+    return write_updates(slots, activity, _ACTIVITY_KEY)
 
 
 def sessions(activity: VersionedTable) -> DataFrame:
@@ -84,7 +86,7 @@ def sessions(activity: VersionedTable) -> DataFrame:
     in_time = Window.partitionBy("msg_key").orderBy("slot")
     silence = F.unix_micros("first_time") - F.unix_micros(F.lag("last_time").over(in_time))
     return (
-        current_rows(activity.read(), ["msg_key", "slot"])
+        current_rows(activity.read(), _ACTIVITY_KEY)
         .withColumn("after_gap", silence > SESSION_GAP_MICROS)
         .withColumn("session", F.count_if("after_gap").over(in_time))
         .groupBy("msg_key", "session")

@@ -12,6 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotledger.sources.tables import VersionedTable
 
+UPDATES_PER_REWRITE = 100
+
 
 def batch_note(table: VersionedTable, batch_id: int) -> dict[str, int]:
     """The note to commit with a batch. Batch ids start anew with each checkpoint's stream id."""
@@ -39,19 +41,25 @@ def write_batches(rows: DataFrame, table: VersionedTable) -> DataStreamWriter:
     )
 
 
-def write_updates(aggregated: DataFrame, table: VersionedTable) -> DataStreamWriter:
+def write_updates(
+    aggregated: DataFrame, table: VersionedTable, key: Sequence[str]
+) -> DataStreamWriter:
     """A writer that appends the groups that each batch changed. See :func:`current_rows`.
 
-    A batch costs what it changes, however large the table has grown.
+    A batch costs what it changes, however large the table has grown. Only now and then is the
+    table rewritten without its outdated rows, so that reading it stays cheap too.
     """
-    return write_batches(aggregated, table).outputMode("update")
 
+    def update(batch: DataFrame, batch_id: int) -> None:
+        append_once(table, batch_id, [table.write(batch)])
+        if len(table.version().paths) > UPDATES_PER_REWRITE:
+            table.rewrite(lambda updates: current_rows(updates, key))
 
-def current_rows(updates: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The newest row per key in a table of updates: the one that counts the most ``messages``.
+    return aggregated.writeStream.outputMode("update").foreachBatch(update)
 
-    Rewriting the table with this function compacts it.
-    """
+
+def current_rows(updates: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The newest row per key in a table of updates: the one that counts the most ``messages``."""
     values = [name for name in updates.columns if name not in key]
     newest = F.max_by(F.struct(*values), "messages").alias("newest")
     return updates.groupBy(*key).agg(newest).select(*key, "newest.*")

@@ -7,7 +7,7 @@ def locations(folder) -> list[str]:
     return [f"--{name}={folder / name}" for name in ("topic", "staging", "target", "quarantine")]
 
 
-def test_adopt_sync_and_roll_back(spark, tmp_path, capsys):
+def test_a_table_from_adoption_to_export(spark, tmp_path, capsys):
     write_messages(tmp_path / "topic", [message(1, payload(title="New")), message(2, None)])
     frame(spark, [record()]).write.parquet(str(tmp_path / "export"))
     target = VersionedTable(spark, str(tmp_path / "target"))
@@ -20,6 +20,12 @@ def test_adopt_sync_and_roll_back(spark, tmp_path, capsys):
     assert main(["rollback", str(tmp_path / "target"), "1"]) == 0
     assert bag(target.read()) == bag([record()])
 
+    assert main(["export", str(tmp_path / "target"), str(tmp_path / "copy"), "--version=2"]) == 0
+    assert bag(spark.read.parquet(str(tmp_path / "copy"))) == bag([record(title="New")])
+    capsys.readouterr()
+    assert main(["unused", str(tmp_path / "target"), "--keep=1"]) == 0
+    assert tuple(capsys.readouterr().out.splitlines()) == target.version(2).paths
+
 
 def test_a_scheduled_stream_merges_only_what_is_new(spark, tmp_path):
     write_messages(tmp_path / "topic", [message(1, payload()), message(2, payload())])

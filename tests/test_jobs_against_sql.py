@@ -108,6 +108,7 @@ SKEW_SENSITIVE = [
     backlog.message_lateness,
     merge.upsert_without_fanout,
     merge_audit.merge_dry_run,
+    merge_audit.merge_change_feed,
     merge_audit.merge_value_loss,
     merge_audit.reconcile_topic_with_target,
     match_audit.ambiguous_matches,

@@ -9,9 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from lotledger.learning import category, matcher, prices, techniques
+from lotledger.learning import category, descriptions, matcher, prices, techniques
 from lotledger.plans import market_sql
 from lotledger.plans.record_sql import KEYS, TARGET, known, real_date
+from lotledger.schema import HOUSE, SALE_TITLE
+from lotledger.session import materialize
 from lotledger.sources.dataset import REVIEWS, Dataset
 from tests.support import bag, frame, record, run_sql, write_tables
 
@@ -66,6 +68,22 @@ def test_the_matcher_is_accurate_and_blind_to_the_verdicts_it_is_tested_on(
     assert bag(flipped.drop("same_lot")) == bag((row[0], *row[2:]) for row in found)
 
 
+def test_the_candidate_rules_reach_nearly_all_pairs_judged_the_same(spark, sample_dir):
+    same = Dataset(spark, sample_dir).reviews().where("same_lot")
+    pairs = materialize(descriptions.describe_reviews(same).select("target", "staged").distinct())
+    candidates = descriptions.candidate_pairs(
+        pairs.selectExpr("target AS description"), pairs.selectExpr("staged AS description")
+    )
+    assert len(bag(pairs) & bag(candidates)) >= 0.95 * pairs.count()
+
+
+def test_a_sparse_record_is_no_candidate_for_every_record_of_its_key(spark):
+    full = [record(title=f"Work {n}", medium="oil", **{HOUSE: f"House {n}"}) for n in range(50)]
+    sparse = record(**{HOUSE: None, SALE_TITLE: "null"})
+    records = descriptions.describe_records(frame(spark, [*full, sparse]))
+    assert descriptions.candidate_pairs(records, records).where("target != staged").isEmpty()
+
+
 @pytest.mark.parametrize("verdicts", ["false", "same_lot", "NOT same_lot"])
 def test_matcher_with_no_verdicts_or_only_one_kind(spark, odd_dir, verdicts):
     reviews = Dataset(spark, odd_dir).reviews()

@@ -89,3 +89,11 @@ def test_the_rows_of_one_key_are_spread_over_the_tasks(spark):
     rows = one_key(spark, 2_000_000)
     table = frame(spark, [("hot", 1)], "key string, value int")
     assert largest_task_share(skew.lookup(rows, table, ["key"])) < 0.4
+
+
+def test_the_copies_of_one_row_are_made_by_many_tasks(spark):
+    counts = {"one": 1, "exact": 20, "many": 4001}
+    with settings(spark, LOW_LIMITS):
+        copies = skew.repeat_rows(frame(spark, counts.items(), "name string, n bigint"), "n")
+    assert bag(copies) == {(name,): count for name, count in counts.items()}
+    assert largest_task_share(copies) < 0.4

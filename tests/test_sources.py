@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lotledger.schema import MESSAGE_SCHEMA
 from lotledger.session import CHECKPOINT_DIR, scratch_folder
+from lotledger.sources.files import Folder
 from lotledger.sources.tables import TableChangedError, VersionedTable
 from lotledger.sources.topic import from_kafka_rows, kafka_options
 from tests.support import START, bag, frame, record
@@ -59,6 +60,18 @@ def test_notes_carry_forward_and_roll_back_with_the_rows(spark, table):
     assert (table.version().notes, bag(table.read())) == ({"position": 1}, bag(OLD))
 
 
+def test_a_folder_is_unused_only_if_no_kept_version_needs_any_of_it(spark, table):
+    [first] = table.version().paths
+    [second] = table.replace(frame(spark, NEW)).paths
+    table.commit([f"{second}/{Folder(spark, second).names()[0]}"])
+    table.write(frame(spark, NEW))
+    assert [table.unused_folders(keep) for keep in (1, 2, 3)] == [[first], [first], []]
+    table.roll_back(1)
+    assert table.unused_folders(1) == [second]
+    with pytest.raises(ValueError, match="current version"):
+        table.unused_folders(0)
+
+
 def test_only_files_with_the_declared_columns_are_adopted(spark, table, tmp_path):
     whole, partial = str(tmp_path / "whole"), str(tmp_path / "partial")
     frame(spark, NEW).write.parquet(whole)

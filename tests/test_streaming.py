@@ -8,7 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from lotledger.schema import DELIVERED_RECORD_SCHEMA, HOUSE, QUARANTINE_SCHEMA
 from lotledger.sources.tables import VersionedTable, scratch_table
-from lotledger.streaming import loading, loading_sql, lots, monitoring
+from lotledger.streaming import loading, loading_sql, lots, monitoring, sinks
 from lotledger.streaming.runner import catch_up
 from tests.support import START, bag, frame, message, payload, record, run_sql, write_messages
 
@@ -87,6 +87,13 @@ def test_a_late_message_counts_in_its_own_hour(spark, feed):
     )
 
 
+def test_a_table_of_updates_sheds_its_outdated_rows(spark, feed, monkeypatch):
+    monkeypatch.setattr(sinks, "UPDATES_PER_REWRITE", 1)
+    hourly = scratch_table(spark, "hourly", monitoring.HOURLY_SCHEMA)
+    feed(partial(monitoring.count_outcomes, hourly=hourly), [message(1, None)], [message(2, None)])
+    assert bag(hourly.read()) == bag([(START, "no_value", 2, 0)])
+
+
 def test_a_late_message_joins_two_sessions(spark, feed):
     activity = scratch_table(spark, "activity", monitoring.ACTIVITY_SCHEMA)
     too_late = timedelta(minutes=90, microseconds=1)

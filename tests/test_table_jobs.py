@@ -7,7 +7,7 @@ from lotledger.plans import maintenance
 from lotledger.plans.market import publish
 from lotledger.plans.merge import merge_into, merge_with_real_nulls, merged_rows
 from lotledger.schema import HOUSE
-from lotledger.settings import SMALL_FILE_BYTES
+from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 from tests import plain
@@ -29,7 +29,8 @@ def table_of_many_files(spark, tmp_path):
     return table
 
 
-def test_a_merge_rewrites_only_the_files_that_hold_a_staged_key(spark, table_of_many_files):
+@pytest.mark.parametrize("max_listed", ["1000", "2"])
+def test_a_merge_rewrites_only_the_files_with_a_staged_key(spark, table_of_many_files, max_listed):
     table = table_of_many_files
     expected = [record(lot=str(lot)) for lot in range(40)]
     batches = [
@@ -37,7 +38,7 @@ def test_a_merge_rewrites_only_the_files_that_hold_a_staged_key(spark, table_of_
         [record(lot="99", title="newer"), record(lot="8"), record(lot=None)],
     ]
     for staged, files_left in zip(batches, (38, 37)):
-        with settings(spark, {SMALL_FILE_BYTES: "0"}):
+        with settings(spark, {SMALL_FILE_BYTES: "0", MAX_LISTED_KEYS: max_listed}):
             version = merge_into(table, frame(spark, staged))
         expected = plain.upsert(expected, staged)
         assert bag(table.read()) == bag(expected)
