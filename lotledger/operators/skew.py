@@ -41,17 +41,17 @@ class HotKeys:
         return rows.join(hot, is_listed, "left_anti"), rows.join(hot, is_listed, "left_semi")
 
     def salt(self, rows: DataFrame, cells: Column) -> DataFrame:
-        """A hot key's rows once per ``cell`` in the array ``cells``, and all others in cell 0.
+        """A hot key's rows once per cell in the array ``cells``, and all others in cell 0.
 
-        ``cells`` may use the counts that are listed for the row's key.
+        ``cells`` may use the counts that are listed for the row's key. The cell becomes ``salt``.
         """
         is_listed = F.xxhash64(*self.keys) == F.col("key_hash")
         cell = F.explode(F.when(F.col("key_hash").isNull(), F.array(F.lit(0))).otherwise(cells))
         return (
             rows.join(F.broadcast(self.listed), is_listed, "left")
-            .select(*rows.columns, cell.alias("cell"))
+            .select(*rows.columns, cell.alias("salt"))
             # A fixed count, or small inputs with a large output would be coalesced into one task.
-            .repartition(shuffle_tasks(rows.sparkSession), *self.keys, "cell")
+            .repartition(shuffle_tasks(rows.sparkSession), *self.keys, "salt")
             .hint("merge")
         )
 
@@ -112,7 +112,7 @@ def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Dat
     line_start = _deal(left, height) * width
     line = F.sequence(line_start, line_start + width - 1)
     column = F.sequence(_deal(right, width), height * width - 1, width)
-    return hot.salt(left, line).join(hot.salt(right, column), [*keys, "cell"]).drop("cell")
+    return hot.salt(left, line).join(hot.salt(right, column), [*keys, "salt"]).drop("salt")
 
 
 def lookup(
@@ -159,11 +159,11 @@ def spread_join(
         left_cells = F.concat(left_cells, F.sequence(-count, F.lit(-1)))
         right_cells = F.concat(right_cells, F.array(-_deal(right, count) - 1))
     left = hot.salt(left, left_cells)
-    right = hot.salt(right, right_cells).withColumn("is_copy", F.col("cell") > 0)
-    joined = plain_join(left, right, [*hot.keys, "cell"], condition, how)
+    right = hot.salt(right, right_cells).withColumn("is_copy", F.col("salt") > 0)
+    joined = plain_join(left, right, [*hot.keys, "salt"], condition, how)
     if how == "full":
-        joined = joined.where("if(cell IS NULL, NOT is_copy, cell >= 0)")
-    return joined.drop("cell", "is_copy")
+        joined = joined.where("if(salt IS NULL, NOT is_copy, salt >= 0)")
+    return joined.drop("salt", "is_copy")
 
 
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:

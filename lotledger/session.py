@@ -15,8 +15,13 @@ def session_builder() -> SparkSession.Builder:
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
-        # Ingest and merge write three folders at once; open writers spare them a sort.
+        # The ingest writes three folders at once; open writers spare it a sort.
         .config("spark.sql.maxConcurrentOutputFileWriters", "4")
+        # A stream repeats its plans. These two let it reuse their compiled code.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        # Recording the Python call site of each expression slows the building of wide plans.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
 
 

@@ -1,10 +1,26 @@
-"""Brute-force versions of the matching and grouping rules, over lists of dicts."""
+"""Brute-force versions of the size, matching and grouping rules, in plain Python."""
+
+import re
 
 import regex
 
+from lotledger.functions.dimensions import SIZE_PATTERN
 from lotledger.operators.matching import STRICT_RULE, MatchRule
 
 
+def metric_size(text: str) -> str:
+    """The compact size in a cleaned text, found by plain backtracking."""
+    found = re.search(SIZE_PATTERN.replace(r"\d", r"(?a:\d)").replace(r"\s", r"(?a:\s)"), text)
+    if found is None:
+        return "null"
+    label, *numbers, unit = found.groups()[1:]
+    size = (label or "") + numbers[0]
+    for before, number in zip(numbers, numbers[1:]):
+        if number is not None:
+            size += (" x " if before[:1].isdigit() else "") + number
+    return (size + unit).strip().replace("null", "").replace(",", ".")
+
+
 def words(text: str) -> frozenset[str]:
     """The lower-cased runs of letters and numbers."""
     return frozenset(regex.findall(r"[\p{L}\p{N}]+", text.lower()))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dimensions import centimetres, metric_size, stated_centimetres, stated_size
 from lotledger.plans import record_sql
+from tests import plain
 from tests.support import bag, evaluate
 
 SIZES = {
@@ -35,7 +36,7 @@ def test_examples(spark):
     assert dict(zip(SIZES, evaluate(spark, metric_size, SIZES))) == SIZES
 
 
-def test_random_texts_give_what_the_plain_pattern_gives(spark):
+def test_random_ascii_texts_give_what_the_sql_gives(spark):
     chance = random.Random(0)
     pieces = [*"xxby  ,.;(", "30", "4.5", ",5", " x ", " by ", "cm", " cm", "m ", " mm", "in", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 18))) for _ in range(20_000)]
@@ -45,6 +46,15 @@ def test_random_texts_give_what_the_plain_pattern_gives(spark):
     assert dict(zip(texts, evaluate(spark, metric_size, texts))) == dict(zip(texts, expected))
 
 
+def test_random_texts_give_what_the_defining_pattern_gives(spark):
+    chance = random.Random(1)
+    pieces = [*"x×by ,.;'é秋４_\t\N{NO-BREAK SPACE}", "30", "4.5", " x ", " × ", "cm", " cm", "m "]
+    texts = ["".join(chance.choices(pieces, k=chance.randint(1, 18))) for _ in range(20_000)]
+    expected = {text: plain.metric_size(text) for text in texts}
+    assert len(set(expected.values())) > 300
+    assert dict(zip(texts, evaluate(spark, metric_size, texts))) == expected
+
+
 def test_long_texts_are_read_whole_and_quickly(spark):
     # Made-up condition notes, with many letters that could start a separator.
     prose = "by descent to the buyer. relined in a box by the family " * 2000
