@@ -57,10 +57,9 @@ class MatchRule:
 
     def key_values(self, prefix: str = "") -> list[Column]:
         """The keys as they are compared, from the columns whose names have that prefix."""
-        return [
-            (without_leading_zeros if name in self.numeric_keys else F.col)(prefix + name)
-            for name in self.keys
-        ]
+        values = {name: F.col(prefix + name) for name in self.keys}
+        values |= {name: without_leading_zeros(values[name]) for name in self.numeric_keys}
+        return list(values.values())
 
     def key_hash(self, prefix: str = "") -> Column:
         """A number that rows share if their keys are equal."""
@@ -96,7 +95,7 @@ def match_join(
     they should be stored tables or cheap views of them.
 
     A caller who aggregates the pairs can pass ``shrink(rows, side)`` to pre-aggregate each side's
-    prefixed rows. It is applied only where it pays: to the rows of hot keys.
+    prefixed rows. It is applied only where it pays: to the rows that go through the index.
     """
     target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
     hot = find_hot_keys([_KEY], target, staged)
@@ -113,7 +112,7 @@ def weighted_match_join(
 ) -> DataFrame:
     """An inner or outer :func:`match_join` in which one row stands for ``weight`` equal rows.
 
-    Exact copies under a hot key are counted and never paired, which is all that a report needs.
+    Large groups of exact copies are counted and never paired, which is all that a report needs.
     """
     joined = match_join(
         target.withColumn("copies", F.lit(1)),
@@ -170,6 +169,7 @@ def _join_directly(
 def _join_through_index(
     target: DataFrame, staged: DataFrame, how: JoinType, rule: MatchRule
 ) -> DataFrame:
+    """Find which distinct word sets match, and then bring their rows together."""
     keys = _key_names(rule)
     sets = [f"words_{name}" for name in rule.texts]
     target, staged = _signed(target, "target", rule), _signed(staged, "staged", rule)
@@ -206,7 +206,8 @@ def _signed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
     """Stored rows with their word sets and a signature of all that decides their matches.
 
     The signature is NULL for a row that can match nothing. A row number tells exact copies
-    apart, so that salting deals them evenly.
+    apart, so that salting deals them evenly. The rows are rebalanced first, because those of hot
+    keys may be strewn thinly over a huge input or packed into a few of its files.
     """
     compared = dict(zip(_key_names(rule), rule.key_values(f"{side}_")))
     compared |= {f"words_{name}": word_set(f"{side}_{name}") for name in rule.texts}
@@ -215,4 +216,4 @@ def _signed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
         f"{side}_signature": F.when(can_match, fingerprint(*compared)),
         f"{side}_row_no": F.monotonically_increasing_id(),
     }
-    return materialize(rows.drop(_KEY).withColumns(compared).withColumns(marks))
+    return materialize(rows.drop(_KEY).hint("rebalance").withColumns(compared).withColumns(marks))

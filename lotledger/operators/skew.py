@@ -17,6 +17,8 @@ from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, MAX_ROWS_PER_
 
 # More cells than tasks, so that cells which hash to the same task even out.
 _CELLS_PER_TASK = 4
+# The rows of a mildly hot key are copied into at most this many cells.
+_MILD_LOAD = 32
 
 
 @dataclass(frozen=True)
@@ -24,7 +26,7 @@ class HotKeys:
     """The values of ``keys`` that would overload a task, as a list small enough to broadcast.
 
     If there were too many to list, only the hottest are, and ``complete`` is false. They are
-    ``mild`` if none has too many rows and all their pairs fill only a few cells per core.
+    ``mild`` if none has too many rows, each needs few cells, and all fill only a few per core.
     """
 
     keys: Sequence[str]
@@ -69,7 +71,7 @@ def find_hot_keys(
     if right is not None:
         sightings = sightings.union(right.select(key_hash, F.lit(False)))
     max_rows, max_pairs = setting(spark, MAX_ROWS_PER_KEY), setting(spark, MAX_PAIRS_PER_KEY)
-    hot = materialize(
+    hot = (
         sightings.groupBy("key_hash")
         .agg(
             F.expr("double(count_if(is_left)) AS left_rows"),
@@ -82,17 +84,22 @@ def find_hot_keys(
         )
         .where("load > 1")
     )
-    if hot.isEmpty():
-        return None
-    count, total_load, most_rows = hot.selectExpr(
-        "count(*)", "sum(load)", "max(left_rows + right_rows)"
-    ).first()
     max_listed = setting(spark, MAX_LISTED_KEYS)
-    if count > max_listed:
+    # Fetching the list, as its broadcast would anyway, also shows whether it is within the bound.
+    listed = hot.limit(max_listed + 1).toArrow()
+    if listed.num_rows == 0:
+        return None
+    if listed.num_rows > max_listed:
         # Fewer than n keys can each carry more than an n-th of the load.
-        return HotKeys(keys, hot.where(F.col("load") > total_load / max_listed), complete=False)
-    few_cells = total_load <= _CELLS_PER_TASK * spark.sparkContext.defaultParallelism
-    return HotKeys(keys, hot, complete=True, mild=few_cells and most_rows <= max_rows)
+        is_hottest = F.col("load") > hot.agg(F.sum("load")).scalar() / max_listed
+        return HotKeys(keys, materialize(hot.where(is_hottest)), complete=False)
+    _, left_rows, right_rows, load = (column.to_numpy() for column in listed.columns)
+    mild = bool(
+        (left_rows + right_rows).max() <= max_rows
+        and load.max() <= _MILD_LOAD
+        and load.sum() <= _CELLS_PER_TASK * spark.sparkContext.defaultParallelism
+    )
+    return HotKeys(keys, spark.createDataFrame(listed), complete=True, mild=mild)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:

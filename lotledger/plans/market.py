@@ -195,7 +195,7 @@ def resales(records: DataFrame) -> DataFrame:
 
 
 def price_ranges(records: DataFrame) -> DataFrame:
-    """Per artist the number of dollar results and estimates of their 10th, 50th, 90th percentile."""
+    """Per artist the number of dollar results, and about their 10th, 50th and 90th percentile."""
     percents = (10, 50, 90)
     quantiles = F.percentile_approx(
         "price", [percent / 100 for percent in percents], int(1 / _QUANTILE_ERROR)

@@ -55,7 +55,7 @@ _LISTING = f"record_source, {KEYS}, title"
 PRICE_VERSIONS = f"""
 WITH {TOPIC_TABLES},
 compared AS (
-    SELECT *, [estimate_price, realized_price] IS DISTINCT FROM lag([estimate_price, realized_price])
+    SELECT *, [estimate_price, realized_price] AS prices, prices IS DISTINCT FROM lag(prices)
         OVER (PARTITION BY {_LISTING} ORDER BY msg_time, msg_id) AS is_change
     FROM delivered WHERE {known(*MATCH_KEYS)}),
 numbered AS (

@@ -60,7 +60,8 @@ def _as_number(text: str) -> str:
 
 _IS_RELAXED_MATCH = " AND ".join(
     [
-        *(f"{_as_number(f't.{n}')} = {_as_number(f's.{n}')}" for n in ("artfacts_artist_id", "lot")),
+        f"{_as_number('t.artfacts_artist_id')} = {_as_number('s.artfacts_artist_id')}",
+        f"{_as_number('t.lot')} = {_as_number('s.lot')}",
         "t.sale_date = s.sale_date",
         *(nested(f"t.{name}", f"s.{name}") for name in MATCH_TEXTS),
     ]

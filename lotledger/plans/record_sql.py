@@ -75,9 +75,8 @@ def _let(name: str, value: str, body: str) -> str:
 
 
 def _day_of_piece(piece: str) -> str:
-    capitalized = (
-        f"array_to_string([upper(w[1]) || w[2:] FOR w IN string_split(rtrim({piece}, ' '), ' ')], ' ')"
-    )
+    split = f"string_split(rtrim({piece}, ' '), ' ')"
+    capitalized = f"array_to_string([upper(w[1]) || w[2:] FOR w IN {split}], ' ')"
     parts = rf"""CASE
         WHEN regexp_full_match(p, '\d{{4}}-\d\d-\d\dT([01]\d|2[0-3])(:[0-5]\d){{2}}\.\d{{3}}Z')
             THEN [p[1:4]::INT, p[6:7]::INT, p[9:10]::INT]
@@ -111,7 +110,7 @@ def metric_size(text: str) -> str:
 def _record_of(provider: Provider, template: str) -> str:
     """The 17 record columns after the source. ``template`` turns a field name into its value."""
     values = dict.fromkeys(RECORD_COLUMNS[1:], "'null'")
-    values.update({name: cleaned(template.format(field)) for name, field in provider.fields.items()})
+    values |= {name: cleaned(template.format(field)) for name, field in provider.fields.items()}
     values["lot"] = digits(values["lot"])
     values["sale_date"] = sale_date(values["sale_date"])
     values["converted_dimension"] = metric_size(values["dimension"])
@@ -132,7 +131,7 @@ def records_of_payloads(payloads: str) -> str:
 
 
 _LACKS_A_FIELD = " OR ".join(
-    f"(record_source = '{p.name}' AND NOT list_has_all(json_keys(payload), {[*p.mandatory_fields]}))"
+    f"record_source = '{p.name}' AND NOT list_has_all(json_keys(payload), {[*p.mandatory_fields]})"
     for p in PROVIDERS
 )
 

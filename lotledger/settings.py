@@ -1,5 +1,8 @@
 """The library's own session settings. They steer how work is divided, and never a result."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # A join or window key is hot beyond this many rows, or this many pairs of rows.
@@ -21,3 +24,19 @@ _DEFAULTS = {
 def setting(spark: SparkSession, name: str) -> int:
     """The session's value of one of the settings above, or its default."""
     return int(spark.conf.get(name, str(_DEFAULTS[name])))
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings that hold inside the block. A stream started there keeps its own copy."""
+    before = {name: spark.conf.get(name, None) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -8,7 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.functions.dates import utc_day
 from lotledger.operators.frames import use_all_cores
+from lotledger.operators.skew import shuffle_tasks
 from lotledger.session import scratch_folder
+from lotledger.settings import settings
 from lotledger.sources.files import Folder
 from lotledger.sources.topic import stream_topic
 
@@ -30,15 +32,9 @@ def start(
 ) -> StreamingQuery:
     """Start a job on the topic, or resume it from its checkpoint, with the given trigger."""
     writer = job(stream_topic(spark, topic)).option("checkpointLocation", checkpoint)
-    unset = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
-    try:
+    chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    with settings(spark, chosen):
         return (writer.trigger(**trigger) if trigger else writer).start()
-    finally:
-        # A started stream has its own copy of the settings.
-        for name in unset:
-            spark.conf.unset(name)
 
 
 def catch_up(spark: SparkSession, job: StreamJob, topic: str, checkpoint: str) -> None:
@@ -63,9 +59,12 @@ def replay(archive: DataFrame, job: StreamJob, delivery: Column | None = None) -
     delivery = _in_halves(archive) if delivery is None else delivery
     numbered = use_all_cores(archive).withColumn("delivery", delivery)
     numbered.write.partitionBy("delivery").parquet(waiting.path)
-    for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
-        waiting.move(name, inbox)
-        catch_up(spark, job, inbox.path, (folder / "checkpoint").path)
+    # Each shuffle partition is a state store that nothing coalesces, so a small archive gets few.
+    useful = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    with settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, shuffle_tasks(spark)))}):
+        for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
+            waiting.move(name, inbox)
+            catch_up(spark, job, inbox.path, (folder / "checkpoint").path)
 
 
 def by_utc_month() -> Column:

@@ -6,9 +6,9 @@ from pathlib import Path
 import pytest
 
 from lotledger.session import session_builder
-from lotledger.settings import MAX_ROWS_PER_KEY
+from lotledger.settings import MAX_ROWS_PER_KEY, settings
 from tests.odd_tables import write_odd_tables
-from tests.support import settings, write_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")

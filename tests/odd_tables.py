@@ -119,8 +119,9 @@ def _odd_value(chance: random.Random) -> str | None:
     if chance.random() < 0.75:
         return text
     absent = chance.choice(list(fields))
+    extras = {"flags": ["a", 1.5], "fetch": {"ok": True}, "new": False}
     changed = [
-        fields | {"artfacts_artist_id": 7, "flags": ["a", 1.5], "fetch": {"ok": True}, "new": False},
+        fields | {"artfacts_artist_id": 7, **extras},
         fields | {"record_source": chance.choice([None, 3, " ARTSY ", "art\nsy", "other"])},
         {name: value for name, value in fields.items() if name != absent},
     ]

@@ -2,7 +2,6 @@
 
 import json
 from collections import Counter
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -135,19 +134,3 @@ def physical_plan(rows: DataFrame) -> str:
     """The text that ``explain("formatted")`` prints."""
     explain = rows.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(rows._jdf.queryExecution(), "formatted")
-
-
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Session settings that hold inside the block."""
-    before = {name: spark.conf.get(name, None) for name in values}
-    for name, value in values.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -31,6 +31,10 @@ def test_finds_each_contained_pair_once(spark, any_route, either_way):
         if whole[0] == part[0] and all(map(holds, whole[1:], part[1:]))
     }
     found = containment_join(
-        frame(spark, wholes, SCHEMA), frame(spark, parts, SCHEMA), ["key"], ["one", "two"], either_way
+        frame(spark, wholes, SCHEMA),
+        frame(spark, parts, SCHEMA),
+        keys=["key"],
+        sets=["one", "two"],
+        either_way=either_way,
     )
     assert bag(found) == bag(expected)

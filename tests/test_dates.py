@@ -4,7 +4,8 @@ import random
 from datetime import UTC, date, datetime
 
 from lotledger.functions.dates import normalize_sale_date, real_date, utc_day, utc_hour
-from tests.support import bag, evaluate, frame, settings
+from lotledger.settings import settings
+from tests.support import bag, evaluate, frame
 
 READABLE = {
     "2021-03-05T23:59:00.000Z": "2021-03-05",
@@ -74,7 +75,10 @@ def test_real_date_takes_one_spelling_only(spark):
 
 
 def test_hours_and_days_are_utc_in_any_session(spark):
-    instants = [datetime(2024, 10, 31, 23, 50, tzinfo=UTC), datetime(1969, 12, 31, 0, 1, tzinfo=UTC)]
+    instants = [
+        datetime(2024, 10, 31, 23, 50, tzinfo=UTC),
+        datetime(1969, 12, 31, 0, 1, tzinfo=UTC),
+    ]
     with settings(spark, {"spark.sql.session.timeZone": "Asia/Kathmandu"}):
         rows = frame(spark, [(instant,) for instant in instants], "at timestamp")
         found = bag(rows.select(utc_hour("at"), utc_day("at")))

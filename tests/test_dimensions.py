@@ -38,7 +38,8 @@ def test_examples(spark):
 
 def test_random_ascii_texts_give_what_the_sql_gives(spark):
     chance = random.Random(0)
-    pieces = [*"xxby  ,.;(", "30", "4.5", ",5", " x ", " by ", "cm", " cm", "m ", " mm", "in", "null"]
+    pieces = [*"xxby  ,.;(", "30", "4.5", ",5", " x ", " by "]
+    pieces += ["cm", " cm", "m ", " mm", "in", "null"]
     texts = ["".join(chance.choices(pieces, k=chance.randint(1, 18))) for _ in range(20_000)]
     sql = f"SELECT {record_sql.metric_size('raw')} FROM unnest(?) AS texts(raw)"
     expected = [size for (size,) in duckdb.execute(sql, [texts]).fetchall()]

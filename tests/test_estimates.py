@@ -57,7 +57,9 @@ def test_the_sample_has_fifty_distinct_pairs_of_each_stratum_or_all(spark, data_
     pairs = set(bag(matches))
     assert bag(sample.select(matches.column_names)) <= bag(pairs)
     sizes = Counter(pair[3:5] for pair in pairs)
-    draws = [(*stratum, n + 1, size) for stratum, size in sizes.items() for n in range(min(size, 50))]
+    draws = [
+        (*stratum, n + 1, size) for stratum, size in sizes.items() for n in range(min(size, 50))
+    ]
     assert bag(sample.select(range(4))) == bag(draws)
 
 

@@ -26,9 +26,9 @@ from lotledger.plans import (
     sync,
     sync_sql,
 )
-from lotledger.settings import MAX_ROWS_PER_KEY
+from lotledger.settings import MAX_ROWS_PER_KEY, settings
 from lotledger.streaming import loading, loading_sql, lots, lots_sql, monitoring, monitoring_sql
-from tests.support import bag, run_sql, settings
+from tests.support import bag, run_sql
 
 STATEMENTS = {
     sync.sync_auction_records: sync_sql.SYNCED_TARGET,
@@ -126,7 +126,8 @@ SKEW_SENSITIVE = [
 
 def assert_same_as_sql(spark, job, data_dir):
     found, expected = job(spark, data_dir).toArrow(), run_sql(STATEMENTS[job], data_dir)
-    assert (found.schema.names, found.schema.types) == (expected.schema.names, expected.schema.types)
+    assert found.schema.names == expected.schema.names
+    assert found.schema.types == expected.schema.types
     assert bag(found) == bag(expected)
 
 

@@ -22,7 +22,8 @@ SELECT {KEYS}, title, medium, category FROM {TARGET}
 WHERE ({known("category")} AND ({real_date("sale_date")}) < DATE '2021-01-01') IS NOT TRUE"""
 
 NOT_MATCH_EXAMPLES = """
-SELECT review_id, same_lot FROM match_reviews WHERE same_lot IS NULL OR reviewed_at >= '2024-12-01'"""
+SELECT review_id, same_lot FROM match_reviews
+WHERE same_lot IS NULL OR reviewed_at >= '2024-12-01'"""
 
 LOTS_TO_VALUE = f"""
 SELECT artist_id, lot, sale_day, title, estimate_low_usd, estimate_high_usd, realized_usd

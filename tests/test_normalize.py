@@ -25,7 +25,10 @@ def test_each_provider_fills_the_record_its_own_way(spark):
         "lot": "Lot 7A",
         "location": "Brawont",
     }
-    messages = [message(1, payload("mutualart", **scraped)), message(2, payload("artsy", **scraped))]
+    messages = [
+        message(1, payload("mutualart", **scraped)),
+        message(2, payload("artsy", **scraped)),
+    ]
     shared = {"title": " RedBoat ", "dimension": "30 x 40 cm", "converted_dimension": "30 x 40cm"}
     assert bag(conform(normalize_messages(frame(spark, messages, MESSAGE_SCHEMA)))) == bag(
         [
@@ -77,7 +80,8 @@ def test_recovery_stages_what_it_can_and_keeps_the_rest_untouched(spark):
 
     recover_quarantined(quarantine, staging)
 
-    assert bag(staging.read().select("msg_id", "reason", "record_source", "lot", "sale_date")) == bag(
+    staged = staging.read().select("msg_id", "reason", "record_source", "lot", "sale_date")
+    assert bag(staged) == bag(
         [
             (1, "unknown_source", "artsy", "7", "2021-03-05"),
             (2, "missing_field", "mutualart", "", "2021-03-05"),

@@ -11,9 +11,9 @@ from lotledger.operators.pruning import narrow_to_batch
 from lotledger.operators.upsert import upsert
 from lotledger.plans import dumps, match_audit, profiling
 from lotledger.schema import MATCH_COLUMNS
-from lotledger.settings import MAX_LISTED_KEYS
+from lotledger.settings import MAX_LISTED_KEYS, settings
 from lotledger.sources.dataset import Dataset
-from tests.support import physical_plan, settings
+from tests.support import physical_plan
 
 
 @pytest.fixture

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotledger.operators import skew
 from lotledger.session import materialize
-from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, MAX_ROWS_PER_KEY
-from tests.support import bag, frame, settings
+from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, MAX_ROWS_PER_KEY, settings
+from tests.support import bag, frame
 
 LOW_LIMITS = {MAX_ROWS_PER_KEY: "20", MAX_PAIRS_PER_KEY: "50"}
 
@@ -55,7 +55,9 @@ def test_hot_keys_are_mild_only_with_few_rows_and_few_cells(spark):
         with settings(spark, {MAX_ROWS_PER_KEY: str(max_rows), MAX_PAIRS_PER_KEY: str(max_pairs)}):
             return skew.find_hot_keys(["key"], rows, rows).mild
 
-    assert [is_mild(2000, 500_000), is_mild(1999, 500_000), is_mild(2000, 1)] == [True, False, False]
+    assert is_mild(2000, 500_000)
+    assert not is_mild(1999, 500_000)
+    assert not is_mild(2000, 1)
 
 
 def test_a_key_is_hot_by_its_rows_or_by_its_pairs(spark):

@@ -58,7 +58,7 @@ def test_copies_of_a_message_multiply_with_each_full_run(spark, tmp_path):
     assert [sync.target.read(sync.run().number).count() for _ in range(3)] == [3, 9, 27]
 
 
-def test_staging_the_latest_scrapes_makes_full_runs_repeatable(spark, tmp_path):
+def test_earlier_scrapes_and_copies_do_not_reach_the_table_in_a_latest_run(spark, tmp_path):
     sold, upcoming = payload(realized_price="US$900"), payload()
     scrapes = [message(1, sold, days=9), message(2, upcoming), message(3, upcoming)]
     write_messages(tmp_path / "topic", scrapes)

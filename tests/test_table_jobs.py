@@ -7,11 +7,11 @@ from lotledger.plans import maintenance
 from lotledger.plans.market import publish
 from lotledger.plans.merge import merge_into, merge_with_real_nulls, merged_rows
 from lotledger.schema import HOUSE
-from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES
+from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, settings
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 from tests import plain
-from tests.support import bag, frame, record, settings
+from tests.support import bag, frame, record
 
 
 @pytest.fixture

@@ -10,7 +10,11 @@ CASES = {
     text.is_digits: {"12": True, "": False, "12\n": False, " 12": False, "٤٢": False, None: None},
     text.lot_digits: {"Lot 12A-3": "123", "#0012": "0012", "A": "", "１２": "", None: ""},
     text.without_leading_zeros: {"007": "7", "000": "0", "07a": "07a", "0" + "9" * 40: "9" * 40},
-    text.whole_number: {"007": 7, "2147483647": 2**31 - 1, "2147483648": None, "+7": None, "": None},
+    text.whole_number: {
+        "007": 7,
+        "2147483647": 2**31 - 1,
+        **dict.fromkeys(["2147483648", "+7", ""]),
+    },
     text.word_set: {
         "Sale, sale & SPRING 2": ["2", "sale", "spring"],
         "Enchères 현대": ["enchères", "현대"],
