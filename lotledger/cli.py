@@ -8,10 +8,11 @@ import sys
 from collections.abc import Callable, Sequence
 from functools import partial
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger import learning, plans, streaming
-from lotledger.plans.sync import BadMessagesError, Sync
+from lotledger.plans.sync import Sync
 from lotledger.session import session_builder
 from lotledger.sources.tables import TableChangedError, VersionedTable
 from lotledger.streaming.loading import merge_batches
@@ -25,7 +26,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.command(args)
-    except (BadMessagesError, TableChangedError, ValueError) as error:
+    except (AnalysisException, TableChangedError, ValueError) as error:
         print(f"lotledger: {error}", file=sys.stderr)
         return 1
     return 0
@@ -51,6 +52,13 @@ def _spark() -> SparkSession:
     return session_builder().getOrCreate()
 
 
+def _existing_table(location: str) -> VersionedTable:
+    table = VersionedTable(_spark(), location)
+    if table.version().number == 0:
+        raise ValueError(f"There is no table at {location}.")
+    return table
+
+
 def _sync_at(args: argparse.Namespace) -> Sync:
     return Sync.at(_spark(), args.topic, args.staging, args.target, args.quarantine)
 
@@ -91,19 +99,19 @@ def _adopt(args: argparse.Namespace) -> None:
 
 def _rollback(args: argparse.Namespace) -> None:
     """Restore an earlier version of a table."""
-    version = VersionedTable(_spark(), args.table).roll_back(args.version)
+    version = _existing_table(args.table).roll_back(args.version)
     print(f"The table is at version {version.number}.")
 
 
 def _unused(args: argparse.Namespace) -> None:
     """List the folders of a table that its recent versions do not need. Nothing is deleted."""
-    for folder in VersionedTable(_spark(), args.table).unused_folders(args.keep):
+    for folder in _existing_table(args.table).unused_folders(args.keep):
         print(folder)
 
 
 def _export(args: argparse.Namespace) -> None:
     """Copy a version of a record table to a new folder of plain Parquet files."""
-    VersionedTable(_spark(), args.table).read(args.version).write.parquet(args.parquet)
+    _existing_table(args.table).read(args.version).write.parquet(args.parquet)
 
 
 def _run(args: argparse.Namespace) -> None:

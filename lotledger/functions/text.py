@@ -100,9 +100,12 @@ def is_subset(part: ColumnOrName, whole: ColumnOrName) -> Column:
 def contains_all(text: ColumnOrName, other: ColumnOrName) -> Column:
     """Whether each word of ``other`` occurs in ``text``. NULL if either is.
 
-    Most compared texts are identical, and those are never split into words.
+    Most compared texts are identical, or differ in the very first word that is looked for. Those
+    are never split into words.
     """
-    return (column(text) == column(other)) | is_subset(word_list(other), word_list(text))
+    has_first_word = F.lower(text).contains(F.regexp_extract(F.lower(other), _WORD, 0))
+    has_all_words = has_first_word & is_subset(word_list(other), word_list(text))
+    return (column(text) == column(other)) | has_all_words
 
 
 def fingerprint(*values: ColumnOrName) -> Column:

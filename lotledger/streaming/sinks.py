@@ -12,6 +12,9 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from lotledger.sources.tables import VersionedTable
 
+# After this many batches, their folders are packed into one.
+BATCHES_PER_PACK = 500
+# After this many batches, a table of updates is rewritten without its outdated rows.
 UPDATES_PER_REWRITE = 100
 
 
@@ -31,6 +34,7 @@ def append_once(table: VersionedTable, batch_id: int, folders: Iterable[str]) ->
     """Add a batch's written folders to the table, unless it has that batch already."""
     if not has_batch(table, batch_id):
         table.append(folders, **batch_note(table, batch_id))
+    _pack_recent_batches(table)
 
 
 def write_batches(rows: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -63,3 +67,12 @@ def current_rows(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     values = [name for name in updates.columns if name not in key]
     newest = F.max_by(F.struct(*values), "messages").alias("newest")
     return updates.groupBy(*key).agg(newest).select(*key, "newest.*")
+
+
+def _pack_recent_batches(table: VersionedTable) -> None:
+    """Keep a long-running stream from piling up small folders. No row is packed twice."""
+    version = table.version()
+    packed = version.notes.get("packed", 0)
+    if len(version.paths) - packed > BATCHES_PER_PACK:
+        pack = table.write(table.read_paths(version.paths[packed:]))
+        table.commit([*version.paths[:packed], pack], version, packed=packed + 1)

@@ -27,6 +27,14 @@ def test_a_table_from_adoption_to_export(spark, tmp_path, capsys):
     assert tuple(capsys.readouterr().out.splitlines()) == target.version(2).paths
 
 
+def test_a_wrong_location_is_reported_and_nothing_is_written(spark, tmp_path, capsys):
+    assert main(["export", str(tmp_path / "target"), str(tmp_path / "copy")]) == 1
+    assert "no table" in capsys.readouterr().err
+    assert main(["sync", *locations(tmp_path)]) == 1
+    assert str(tmp_path / "topic") in capsys.readouterr().err
+    assert not list(tmp_path.iterdir())
+
+
 def test_a_scheduled_stream_merges_only_what_is_new(spark, tmp_path):
     write_messages(tmp_path / "topic", [message(1, payload()), message(2, payload())])
     for _ in range(2):

@@ -6,7 +6,7 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from lotledger.schema import DELIVERED_RECORD_SCHEMA, HOUSE, QUARANTINE_SCHEMA
+from lotledger.schema import DELIVERED_RECORD_SCHEMA, HOUSE, MESSAGE_SCHEMA, QUARANTINE_SCHEMA
 from lotledger.sources.tables import VersionedTable, scratch_table
 from lotledger.streaming import loading, loading_sql, lots, monitoring, sinks
 from lotledger.streaming.runner import catch_up
@@ -75,6 +75,15 @@ def test_a_copy_is_dropped_however_much_later_it_comes(spark, feed):
     assert bag(sightings.read()) == bag([("a", "bc", 1), ("ab", "c", 4)])
 
 
+def test_the_folders_of_many_batches_are_packed(spark, feed, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_PACK", 1)
+    archive = scratch_table(spark, "archive", MESSAGE_SCHEMA)
+    messages = [message(number, "{}") for number in range(5)]
+    feed(partial(sinks.write_batches, table=archive), *([row] for row in messages))
+    assert bag(archive.read()) == bag(messages)
+    assert len(archive.version().paths) == 3
+
+
 def test_a_late_message_counts_in_its_own_hour(spark, feed):
     hourly = scratch_table(spark, "hourly", monitoring.HOURLY_SCHEMA)
     feed(
