@@ -42,12 +42,12 @@ class PairMatcher:
     def fit(cls, reviews: DataFrame) -> "PairMatcher":
         """Learn from the judged pairs that have a verdict."""
         values = [F.coalesce(part, F.lit(0)) for held in _agreements() for part in (held, 1 - held)]
-        examples = materialize(
-            describe_reviews(reviews.dropna(subset="same_lot")).select(
-                array_to_vector(F.array(*values)).alias("features"),
-                F.col("same_lot").cast("double").alias("label"),
-            )
+        labelled = describe_reviews(reviews.dropna(subset="same_lot")).select(
+            array_to_vector(F.array(*values)).alias("features"),
+            F.col("same_lot").cast("double").alias("label"),
         )
+        # Each iteration runs a task per partition, and features need far fewer than their texts.
+        examples = materialize(labelled.hint("rebalance"))
         if examples.isEmpty():
             return cls()
         logistic = LogisticRegression(family="binomial", regParam=0.005, maxIter=30, tol=1e-4)
