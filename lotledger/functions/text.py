@@ -29,6 +29,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def none_null(*values: ColumnOrName) -> Column:
+    """Whether each of the values is something other than SQL NULL."""
+    return all_of(column(value).isNotNull() for value in values)
+
+
 def utf8_text(raw: ColumnOrName) -> Column:
     """Bytes read as UTF-8, with U+FFFD in place of each malformed sequence."""
     return F.make_valid_utf8(column(raw).cast("string"))

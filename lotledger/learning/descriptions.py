@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.dates import parse_sale_date, real_date
 from lotledger.functions.text import (
-    all_of,
     fingerprint,
     known_or_null,
     lot_digits,
+    none_null,
     plain_number,
     without_leading_zeros,
     word_list,
@@ -102,6 +102,6 @@ def _blocks() -> Column:
             for name, compared_as in zip(texts, _SAME_BLOCK.texts)
         )
         row = F.struct(F.xxhash64(F.lit(number), *parts).alias("block"), *compared)
-        return F.when(all_of(part.isNotNull() for part in parts), row)
+        return F.when(none_null(*parts), row)
 
     return F.inline(F.array(*(block(number, *rule) for number, rule in enumerate(CANDIDATE_RULES))))

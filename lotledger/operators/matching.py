@@ -19,6 +19,7 @@ from lotledger.functions.text import (
     all_of,
     contains_all,
     fingerprint,
+    none_null,
     without_leading_zeros,
     word_set,
 )
@@ -151,8 +152,11 @@ def _key_names(rule: MatchRule) -> list[str]:
 
 
 def _keyed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
-    marks = {f"in_{side}": F.lit(True), _KEY: rule.key_hash(f"{side}_")}
-    return prefixed(rows, f"{side}_").withColumns(marks)
+    """Prefixed rows with their join key. Those that a NULL keeps from matching are scattered."""
+    compared = [f"{side}_{name}" for name in rule.keys + rule.texts]
+    scattered = F.xxhash64(F.lit(side), *compared)
+    key = F.when(none_null(*compared), rule.key_hash(f"{side}_")).otherwise(scattered)
+    return prefixed(rows, f"{side}_").withColumns({f"in_{side}": F.lit(True), _KEY: key})
 
 
 def _join_directly(
@@ -211,9 +215,8 @@ def _signed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
     """
     compared = dict(zip(_key_names(rule), rule.key_values(f"{side}_")))
     compared |= {f"words_{name}": word_set(f"{side}_{name}") for name in rule.texts}
-    can_match = all_of(F.col(name).isNotNull() for name in compared)
     marks = {
-        f"{side}_signature": F.when(can_match, fingerprint(*compared)),
+        f"{side}_signature": F.when(none_null(*compared), fingerprint(*compared)),
         f"{side}_row_no": F.monotonically_increasing_id(),
     }
     return materialize(rows.drop(_KEY).hint("rebalance").withColumns(compared).withColumns(marks))

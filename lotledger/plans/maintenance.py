@@ -11,11 +11,11 @@ from lotledger.functions.dates import parse_sale_date, real_date
 from lotledger.functions.dimensions import metric_size
 from lotledger.functions.text import (
     all_known,
-    all_of,
     clean_text,
     fingerprint,
     is_known,
     lot_digits,
+    none_null,
     plain_number,
     whole_number,
     word_set,
@@ -124,7 +124,7 @@ def consolidated(records: DataFrame) -> DataFrame:
     Records with equal keys and word sets are one node of the graph, so copies and respellings
     add no links. Best is the preferred source, then the most known values.
     """
-    can_link = all_known(*MATCH_KEYS) & all_of(F.col(name).isNotNull() for name in MATCH_TEXTS)
+    can_link = all_known(*MATCH_KEYS) & none_null(*MATCH_TEXTS)
     linkable, loners = records.where(can_link), records.where(~can_link)
     spelling = [*MATCH_KEYS, *(F.array_join(word_set(name), " ") for name in MATCH_TEXTS)]
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.functions.text import all_of
+from lotledger.functions.text import none_null
 from lotledger.operators.matching import (
     RELAXED_RULE,
     STRICT_RULE,
@@ -69,7 +69,7 @@ def merge_with_real_nulls(
     matches nothing. Such records go to ``quarantine`` instead.
     """
     staged = with_real_nulls(staged)
-    can_match = all_of(F.col(name).isNotNull() for name in MATCH_COLUMNS)
+    can_match = none_null(*MATCH_COLUMNS)
     quarantine.replace(staged.where(~can_match))
     return target.rewrite(lambda stored: upsert(with_real_nulls(stored), staged.where(can_match)))
 

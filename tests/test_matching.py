@@ -92,6 +92,15 @@ def test_a_mildly_hot_key_is_merged_in_a_single_join(spark):
     assert bag(actions) == bag([("kept", 700), ("merged", 200), ("inserted", 400)])
 
 
+def test_many_rows_without_a_key_do_not_make_a_hot_key(spark):
+    no_lot = F.lit(None).cast("string")
+    rows = one_hot_key(spark, 60_000, lot=no_lot, **{SALE_TITLE: F.expr("concat('s', id)")})
+    merged = upsert(materialize(rows), materialize(rows))
+    assert "Union" not in physical_plan(merged)
+    actions = merged.groupBy("merge_action").count()
+    assert bag(actions) == bag([("kept", 60_000), ("inserted", 60_000)])
+
+
 def test_a_hot_key_with_many_sales_is_not_compared_pair_by_pair(spark):
     # Comparing every pair would be 3.6 billion word tests.
     sale = {
