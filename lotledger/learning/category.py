@@ -3,61 +3,91 @@
 import datetime
 from dataclasses import dataclass
 
-from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
-from pyspark.ml.feature import HashingTF
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import real_date
-from lotledger.functions.text import is_known, word_list
+from lotledger.functions.text import fingerprint, is_known, word_list
 from lotledger.learning.tokens import value_token, word_tokens
+from lotledger.operators.skew import balanced_join, lookup
 from lotledger.schema import MATCH_KEYS
+from lotledger.session import materialize
+from lotledger.settings import MAX_LISTED_KEYS, setting
 from lotledger.sources.dataset import Dataset
+from lotledger.sources.tables import store
 
 TRAIN_BEFORE = datetime.date(2021, 1, 1)
 
-# The model is a matrix of categories by features, so both are bounded. Curators use a handful of
-# categories; the bound only keeps stray free text from becoming classes.
-_MAX_CATEGORIES = 256
-_FEATURES = 1 << 13
+_SMOOTHING = 0.05
 
 
 @dataclass(frozen=True)
 class CategoryModel:
-    """Naive Bayes over the medium's words, the number of sides and whether there is an edition."""
+    """Naive Bayes over the medium's words, the number of sides and whether there is an edition.
 
-    categories: list[str]
-    bayes: NaiveBayesModel | None
+    The model is two tables, so it holds any number of categories and words. ``sightings`` counts
+    each token in each category, and ``categories`` counts each one's examples and tokens.
+    """
+
+    sightings: DataFrame
+    categories: DataFrame
 
     @classmethod
     def fit(cls, labelled: DataFrame) -> "CategoryModel":
-        """Learn from records with a known category, in one counting pass."""
-        common = labelled.groupBy("category").count().orderBy(F.desc("count"), "category")
-        categories = [row.category for row in common.take(_MAX_CATEGORIES)]
-        if not categories:
-            return cls([], None)
-        label = F.array_position(F.lit(categories), F.col("category")) - 1
-        examples = _with_features(labelled).withColumn("label", label).where("label >= 0")
-        return cls(categories, NaiveBayes(smoothing=0.05).fit(examples))
+        """Learn from all records with a known category, in one counting pass."""
+        counts = materialize(
+            labelled.select("category", F.posexplode(_tokens()).alias("place", "token"))
+            .groupBy("category", "token")
+            .agg(F.count("*").alias("seen"), F.count_if(F.col("place") == 0).alias("examples"))
+            .withColumn("category_id", F.xxhash64("category"))
+        )
+        categories = counts.groupBy("category_id", "category").agg(
+            F.sum("examples").alias("examples"), F.sum("seen").alias("all_seen")
+        )
+        return cls(counts.select("token", "category_id", "seen"), categories)
 
     def predict(self, records: DataFrame) -> DataFrame:
         """The records with a ``predicted_category``, which is NULL if nothing was learned."""
-        if self.bayes is None:
-            return records.withColumn("predicted_category", F.lit(None).cast("string"))
-        name = F.get(F.lit(self.categories), F.col("prediction").cast("int"))
-        scored = self.bayes.transform(_with_features(records))
-        return scored.select(*records.columns, name.alias("predicted_category"))
+        size, vocabulary = self.sightings.agg(F.count("*"), F.count_distinct("token")).first()
+        is_small = size <= setting(records.sparkSession, MAX_LISTED_KEYS)
+
+        def with_model(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+            if is_small:
+                return rows.join(F.broadcast(table), key)
+            return balanced_join(materialize(rows), table, [key])
+
+        described = records.withColumn("tokens", _tokens())
+        described = store(described.withColumn("description", fingerprint("tokens")), "described")
+        distinct = described.select("description", "tokens").distinct()
+        asked = distinct.selectExpr("description", "size(tokens) AS n", "explode(tokens) AS token")
+        # Logarithms are summed as decimals, so that the order of the rows cannot tip a tie.
+        evidence = F.sum(F.log1p(F.col("seen") / _SMOOTHING).cast("decimal(8, 6)"))
+        sums = (
+            with_model(asked, self.sightings, "token")
+            .groupBy("description", "n", "category_id")
+            .agg(evidence.alias("evidence"))
+        )
+        per_token = F.log(F.col("all_seen") + _SMOOTHING * vocabulary)
+        cost = F.col("n") * per_token - F.log("examples") - F.col("evidence")
+        best = (
+            with_model(sums, self.categories, "category_id")
+            .groupBy("description")
+            .agg(F.min(F.struct(cost, "category"))["category"].alias("predicted_category"))
+        )
+        predicted = lookup(described.drop("tokens"), best, ["description"])
+        return predicted.select(*records.columns, "predicted_category")
 
 
-def _with_features(records: DataFrame) -> DataFrame:
+def _tokens() -> Column:
     tokens = F.concat(
+        # Every record has this one, so every category is scored for every record.
+        value_token("record", F.lit(True)),
         word_tokens("medium", "medium"),
         value_token("technique", F.get(word_list("medium"), 0)),
         value_token("edition", is_known("edition")),
         value_token("depth", F.col("dimension").rlike(r"[xX×] *+[\d.,]++ *+[xX×] *+\d")),
     )
-    hashing = HashingTF(inputCol="tokens", outputCol="features", numFeatures=_FEATURES)
-    return hashing.transform(records.withColumn("tokens", tokens))
+    return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
 def learn_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,6 +26,9 @@ from lotledger.sources.dataset import Dataset
 TRAIN_BEFORE = datetime.datetime(2024, 12, 1, tzinfo=datetime.UTC)
 MATCH_THRESHOLD = 0.5
 
+# Works are resold and titles repeat, so however alike two records are otherwise, these part them.
+_IS_ANOTHER_LOT = "target.lot != staged.lot OR abs(datediff(target.day, staged.day)) > 31"
+
 
 @dataclass(frozen=True)
 class PairMatcher:
@@ -76,10 +79,12 @@ class PairMatcher:
 def upsert_by_matcher(target: DataFrame, staged: DataFrame, matcher: PairMatcher) -> DataFrame:
     """Merge each stored row with its likeliest staged match, and add the other lots once each.
 
-    The stored row keeps its own id, lot and date, and the rest follows source priority.
+    The stored row keeps its own id, lot and date, and the rest follows source priority. Records
+    with different lot numbers, or with sale dates more than a month apart, never merge.
     """
     target, staged = describe_records(target), describe_records(staged)
-    scores = candidate_pairs(target, staged).select(
+    candidates = candidate_pairs(target, staged).where(f"({_IS_ANOTHER_LOT}) IS NOT TRUE")
+    scores = candidates.select(
         fingerprint("target").alias("target_id"),
         fingerprint("staged").alias("description_id"),
         matcher.probability(),

@@ -36,7 +36,7 @@ class PriceModel:
         label = F.least(F.greatest(log_ratio, F.lit(-_MAX_LOG_RATIO)), F.lit(_MAX_LOG_RATIO))
         examples = materialize(_with_features(sold).select("features", label.alias("label")))
         count = examples.count()
-        if count < 2:
+        if count == 0:
             return cls(None)
         ridge = LinearRegression(
             regParam=_PRIOR_SALES / count, standardization=False, maxIter=25, tol=1e-3

@@ -1,18 +1,22 @@
 """A vocabulary of techniques, clustered from the free-text medium descriptions."""
 
+from math import ceil
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import HashingTF, Normalizer
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import is_known, word_list
+from lotledger.operators.skew import lookup
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
 
 _FEATURES = 1 << 11
+_PHRASES_PER_TASK = 100_000
 
-# A description names the technique first and the support and notes after it, so its first words
-# count this many times, and all later ones once.
+# A phrase names the main technique first, so its first words count this many times, and all later
+# ones once.
 _LEADING_WEIGHTS = (8, 3)
 
 # Where the name of the technique ends: 'oil on canvas', 'bronze, painted'.
@@ -22,39 +26,46 @@ _END_OF_NAME = r"(?is)(?:[,;(]|\s(?:on|in|with)\s).*"
 def technique_vocabulary(records: DataFrame, clusters: int = 48, seed: int = 1) -> DataFrame:
     """Each known ``medium`` with its ``technique``, and the ``records`` of both.
 
-    The distinct texts are clustered by k-means over the letter triples of their words, so that a
-    typo lands beside the right spelling. A cluster is named after its most used opening phrase,
-    and clusters with one name are one technique, so ``clusters`` need only be large enough.
-    Texts without any word gather under the technique NULL.
+    The distinct opening phrases are clustered by k-means over the letter triples of their words,
+    so that a typo lands beside the right spelling and notes play no part. A cluster is named after
+    its most used phrase. Texts without any word gather under the technique NULL.
     """
-    texts = records.where(is_known("medium")).groupBy("medium").agg(F.count("*").alias("records"))
-    hashed = HashingTF(inputCol="triples", outputCol="counts", numFeatures=_FEATURES).transform(
-        texts.withColumn("triples", _weighted_triples(F.col("medium")))
+    opening, whole = (
+        F.nullif(F.array_join(word_list(text), " "), F.lit(""))
+        for text in (F.regexp_replace("medium", _END_OF_NAME, ""), "medium")
     )
-    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
-    points = materialize(vectors.drop("triples", "counts").sortWithinPartitions("medium"))
-    if points.isEmpty():
-        assigned = points.withColumn("cluster", F.lit(0))
-    else:
-        # Spark's block solver fails if there are fewer distinct points than clusters.
-        means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="records", solver="row")
-        assigned = means.setPredictionCol("cluster").fit(points).transform(points)
-
-    opening = F.array_join(word_list(F.regexp_replace("medium", _END_OF_NAME, "")), " ")
-    most_used = F.min(F.struct(-F.col("records"), "technique"))["technique"]
-    names = (
-        assigned.groupBy("cluster", opening.alias("technique"))
-        .agg(F.sum("records").alias("records"))
-        .groupBy("cluster")
-        .agg(F.nullif(most_used, F.lit("")).alias("technique"), F.sum("records").alias("size"))
-        .withColumn("technique_records", F.sum("size").over(Window.partitionBy("technique")))
+    texts = records.where(is_known("medium")).groupBy("medium").agg(F.count("*").alias("records"))
+    texts = materialize(texts.withColumn("phrase", F.coalesce(opening, whole, F.lit(""))))
+    phrases = texts.groupBy("phrase").agg(F.sum("records").alias("uses"))
+    wordless = phrases.where("phrase = ''").withColumn("cluster", F.lit(-1))
+    assigned = _cluster(phrases.where("phrase != ''"), clusters, seed).unionByName(wordless)
+
+    most_used = F.min(F.struct(-F.col("uses"), "phrase"))["phrase"]
+    names = assigned.groupBy("cluster").agg(
+        F.nullif(most_used, F.lit("")).alias("technique"), F.sum("uses").alias("technique_records")
     )
     # There is one name per cluster.
-    named = assigned.join(F.broadcast(names), "cluster")
+    named = lookup(texts, assigned.join(F.broadcast(names), "cluster"), ["phrase"], "inner")
     return named.select("medium", "technique", "records", "technique_records")
 
 
-def _weighted_triples(text: Column) -> Column:
+def _cluster(phrases: DataFrame, clusters: int, seed: int) -> DataFrame:
+    count = phrases.count()
+    if count == 0:
+        return phrases.withColumn("cluster", F.lit(0))
+    # The first centres are sampled by partition, so the layout must depend on the phrases alone.
+    dealt = phrases.repartition(ceil(count / _PHRASES_PER_TASK), "phrase")
+    hashed = HashingTF(inputCol="triples", outputCol="counts", numFeatures=_FEATURES).transform(
+        dealt.sortWithinPartitions("phrase").withColumn("triples", _weighted_triples("phrase"))
+    )
+    vectors = Normalizer(inputCol="counts", outputCol="features").transform(hashed)
+    points = materialize(vectors.drop("triples", "counts"))
+    # Spark's block solver fails if there are fewer distinct points than clusters.
+    means = KMeans(k=clusters, seed=seed, maxIter=10, weightCol="uses", solver="row")
+    return means.setPredictionCol("cluster").fit(points).transform(points).drop("features")
+
+
+def _weighted_triples(text: str) -> Column:
     def triples(word: Column, place: Column) -> Column:
         padded = F.concat(F.lit("<"), word, F.lit(">"))
         once = F.regexp_extract_all(padded, F.lit("(?=(...))."), 1)

@@ -14,6 +14,7 @@ from lotledger.plans import market_sql
 from lotledger.plans.record_sql import KEYS, TARGET, known, real_date
 from lotledger.schema import HOUSE, SALE_TITLE
 from lotledger.session import materialize
+from lotledger.settings import MAX_LISTED_KEYS, settings
 from lotledger.sources.dataset import REVIEWS, Dataset
 from tests.support import bag, frame, record, run_sql, write_tables
 
@@ -49,6 +50,14 @@ def test_category_with_little_to_learn_from(spark, categories):
     assert [predicted] == (categories or [None])
 
 
+@pytest.mark.parametrize("max_listed", ["100000", "100"])
+def test_each_of_many_categories_is_learned(spark, max_listed):
+    examples = frame(spark, [record(category=f"c{n}", medium=f"m{n} on paper") for n in range(300)])
+    with settings(spark, {MAX_LISTED_KEYS: max_listed}):
+        found = category.CategoryModel.fit(examples).predict(examples).collect()
+    assert [row.predicted_category == row.category for row in found] == [True] * 300
+
+
 def test_every_other_pair_gets_a_probability(spark, data_dir):
     found = matcher.learn_pair_matcher(spark, data_dir).collect()
     assert bag(row[:2] for row in found) == bag(run_sql(NOT_MATCH_EXAMPLES, data_dir))
@@ -122,6 +131,18 @@ def test_the_learned_merge_bridges_a_wrong_key_and_separates_works(spark, sample
     )
 
 
+def test_the_learned_merge_keeps_resales_and_lots_of_one_title_apart(spark):
+    accepts_all = matcher.PairMatcher(weights=((0.0, 0.0),), intercept=9.0)
+    stored = record(title="Untitled", medium="oil on canvas")
+    others = [{"lot": "8"}, {"sale_date": "2019-06-01"}, {"lot": "31", "sale_date": "2013-05-02"}]
+    new_lots = [stored | difference for difference in others]
+    sold = stored | {"realized_price": "US$900"}
+    merged = matcher.upsert_by_matcher(
+        frame(spark, [stored]), frame(spark, [*new_lots, sold | {"lot": ""}]), accepts_all
+    )
+    assert bag(merged.drop("merge_action")) == bag([sold, *new_lots])
+
+
 def test_the_learned_merge_keeps_each_stored_row_once(spark, data_dir):
     dataset = Dataset(spark, data_dir)
     lasting = ["artfacts_artist_id", "lot", "sale_date", "category"]
@@ -147,6 +168,26 @@ def test_predicted_prices_beat_the_estimates(spark, sample_dir):
     assert error(lambda row: row.predicted_usd) < 0.8 * by_estimate
 
 
+def test_a_single_past_sale_is_learned_from(spark, tmp_path):
+    lot = record(estimate_price="US$100 - US$300")
+    past = lot | {"sale_date": "2019-01-01", "realized_price": "US$400"}
+    folder = write_tables(tmp_path, merged_auction_record=[past, lot])
+    assert prices.learn_realized_price(spark, folder).first().predicted_usd == pytest.approx(400)
+
+
+def test_techniques_do_not_depend_on_partitioning_or_notes(spark, sample_dir):
+    odd = frame(spark, [(text,) for text in (" ", "?", "oil, signed", "(oil)")], "medium string")
+    records = Dataset(spark, sample_dir).target().select("medium").union(odd)
+    found = []
+    for partitions in ("3", "11"):
+        layout = {"spark.sql.shuffle.partitions": partitions, "spark.sql.adaptive.enabled": "false"}
+        with settings(spark, layout):
+            found.append(bag(techniques.technique_vocabulary(records)))
+    assert found[0] == found[1]
+    technique = {medium: name for medium, name, *_ in found[0]}
+    assert [technique[row.medium] for row in odd.collect()] == [None, None, "oil", "oil"]
+
+
 def test_every_known_medium_gets_one_technique(spark, data_dir):
     found = techniques.cluster_medium_texts(spark, data_dir).collect()
     counted = f"SELECT medium, count(*) FROM {TARGET} WHERE {known('medium')} GROUP BY medium"
