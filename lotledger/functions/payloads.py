@@ -1,5 +1,6 @@
 """Strict reading of JSON payloads with Spark's own parser."""
 
+import secrets
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import Column
@@ -14,7 +15,9 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damage",
 }
-_END = "end of payload"
+_MARK = "frame mark"
+# Drawn anew in each process, so that no message can know it. It never reaches a result.
+_NONCE = secrets.token_hex(16)
 _JSON_STRING = r'(?s)"((?:[^"\\]++|\\.)*+"?)'
 
 # Stands at the start of each string, field names included, in a tagged payload.
@@ -30,7 +33,7 @@ def parse_fields(text: ColumnOrName, names: Iterable[str]) -> Column:
     Values that are not strings become compact JSON, and of a repeated name the last one wins. A
     field is NULL both where it holds null and where it is absent.
     """
-    return _parse_one(text, StructType(text_fields([*names, _END])), finish=lambda fields: fields)
+    return _parse_one(text, StructType(text_fields([*names, _MARK])), finish=lambda fields: fields)
 
 
 def parse_object(text: ColumnOrName) -> Column:
@@ -60,15 +63,18 @@ def _parse_one(text: ColumnOrName, kind: DataType, finish: Callable[[Column], Co
     """``finish`` of the one JSON value that makes up the whole text, else NULL.
 
     ``from_json`` ignores whatever follows the first value. So the text is parsed inside a frame,
-    and counts only if the frame is undamaged and an end marker comes right after the one value.
+    and counts only if the frame is undamaged and holds just one value between its two markers. A
+    text that breaks out of the frame parts the markers, and it cannot forge them.
     """
-    framed = F.concat(F.lit('{"values":['), text, F.lit(f',{{"{_END}":""}}]}}'))
+    marker = f'{{"{_MARK}":"{_NONCE}"}}'
+    framed = F.concat(F.lit(f'{{"values":[{marker},'), text, F.lit(f",{marker}]}}"))
     frame = StructType(text_fields(["damage"])).add("values", ArrayType(kind))
 
     def unframe(parsed: Column) -> Column:
         values = parsed["values"]
-        is_alone = (F.array_size(values) == 2) & F.get(values, 1)[_END].isNotNull()
-        return F.when(parsed["damage"].isNull() & is_alone, finish(F.get(values, 0)))
+        opens, closes = (F.get(values, place)[_MARK] == _NONCE for place in (0, 2))
+        is_alone = (F.array_size(values) == 3) & opens & closes
+        return F.when(parsed["damage"].isNull() & is_alone, finish(F.get(values, 1)))
 
     # Passing the frame through a one-element array names it, so that it is parsed only once.
     return F.get(F.transform(F.array(F.from_json(framed, frame, _STRICT)), unframe), 0)

@@ -57,6 +57,18 @@ def payload(source: str = "mutualart", **values) -> dict:
     }
 
 
+# Made-up hostile messages, in which a sound payload stands amid pieces of other JSON.
+BREAKOUTS = [
+    template % json.dumps(payload())
+    for template in (
+        '],"values":[%s',
+        '%s,{"end of payload":""}]} junk',
+        '%s,{"frame mark":""}]} junk',
+        '{}],"values":[{"frame mark":""},%s',
+    )
+]
+
+
 def message(msg_id: int, value, key="artist-1", partition=0, offset=None, **after_start) -> dict:
     """A topic row. ``value`` is a payload, text, bytes or None; the time is a delay after START."""
     value = json.dumps(value) if isinstance(value, dict) else value

@@ -4,7 +4,9 @@ import random
 from pyspark.sql import functions as F
 
 from lotledger.functions.payloads import json_type, parse_object, tag_strings, untag
-from tests.support import evaluate
+from lotledger.plans.ingest import bad_messages, payload_fields
+from lotledger.schema import MESSAGE_SCHEMA
+from tests.support import BREAKOUTS, evaluate, frame, message
 
 TYPE_NAMES = {
     str: "string",
@@ -52,6 +54,12 @@ def test_only_one_strict_object_is_accepted(spark):
     assert dict(zip(cases, evaluate(spark, parse_object, cases))) == cases
 
 
+def test_no_text_breaks_out_of_the_frame_that_it_is_parsed_in(spark):
+    messages = frame(spark, [message(*case) for case in enumerate(BREAKOUTS)], MESSAGE_SCHEMA)
+    assert [row.reason for row in bad_messages(messages).collect()] == ["bad_json"] * len(BREAKOUTS)
+    assert payload_fields(messages).isEmpty()
+
+
 def test_damaged_payloads_are_judged_as_another_parser_judges_them(spark):
     # Each text is a made-up payload with a few characters deleted or inserted at random.
     chance = random.Random(0)
