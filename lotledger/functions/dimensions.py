@@ -6,17 +6,10 @@ from pyspark.sql import functions as F
 from lotledger.functions.text import ColumnOrName
 from lotledger.schema import MISSING
 
-# The pattern that defines a run of sizes in free text: a label, two or three numbers and a unit.
-# Numbers may be empty, and a separator is a single character, so that the word 'by' reads as two
-# separators with an empty number between them.
-SIZE_PATTERN = (
-    r"(\b([A-Za-z' .]* ?)?.*?(\d*(?:[.,]\d+)?)\s*[x×by]\s*(\d*(?:[.,]\d+)?)"
-    r"(?:\s*[x×by]\s*(\d*(?:[.,]\d+)?))?\s*(cm|mm|m)\b)+"
-)
-
-# As it stands, the pattern takes cubic time on prose without a size. Spark runs a form that finds
-# the same sizes without that backtracking, built from these parts.
-_LABEL = r"[A-Za-z' .]*"
+# A size in free text is a label, any filler, two or three numbers and a unit. Numbers may be empty,
+# and a separator is a single character, so that the word 'by' reads as two separators with an empty
+# number between them. Written plainly that takes cubic time, so these parts rule out backtracking.
+_LABEL_CHARACTER = r"[A-Za-z' .]"
 _NUMBER = r"\d*+(?:[.,]\d++)?"
 _SEPARATOR = r"\s*+[x×by]\s*+"
 _UNIT = r"cm|mm|m"
@@ -24,13 +17,21 @@ _UNIT = r"cm|mm|m"
 # Spelled with the flag because newer Java versions make a plain \b blind to non-ASCII letters.
 _WORD_EDGE = r"(?U:\b)"
 
+# What matches from inside a run of digits or spaces also matches from its start.
+_NOT_INSIDE_A_RUN = r"(?!(?<=\d)\d|(?<=\s)\s)"
+
 # A size is only attempted if the end of one lies ahead, and only from the first word of a line,
 # since any later word can be reached from there.
-_SIZE_AHEAD = rf"(?=.*?(?:{_SEPARATOR}{_NUMBER}){{1,2}}\s*+(?:{_UNIT}){_WORD_EDGE})"
+_SIZE_AHEAD = (
+    rf"(?=.*?{_NOT_INSIDE_A_RUN}(?:{_SEPARATOR}{_NUMBER}){{1,2}}\s*+(?:{_UNIT}){_WORD_EDGE})"
+)
 _UP_TO_FIRST_WORD_OF_A_LINE = rf"(?s:.*?)(?<!.)(?>.*?{_WORD_EDGE})"
 
+# Filler is only tried after the longest label, since it would only retry the same places later.
+_LABEL_AND_FILLER = rf"({_LABEL_CHARACTER}*)(?! )(?:|(?!{_LABEL_CHARACTER}).+?{_NOT_INSIDE_A_RUN})"
+
 _SIZE = (
-    rf"{_WORD_EDGE}{_SIZE_AHEAD}({_LABEL}).*?({_NUMBER}){_SEPARATOR}({_NUMBER})"
+    rf"{_WORD_EDGE}{_SIZE_AHEAD}{_LABEL_AND_FILLER}({_NUMBER}){_SEPARATOR}({_NUMBER})"
     rf"(?:({_SEPARATOR})({_NUMBER}))?\s*+({_UNIT}){_WORD_EDGE}"
 )
 

@@ -72,6 +72,21 @@ def test_long_texts_are_read_whole_and_quickly(spark):
     assert time.monotonic() - started < 20
 
 
+def test_long_runs_of_spaces_and_digits_are_read_whole_and_quickly(spark):
+    spaces, digits = " " * 200_000, "1" * 200_000
+    cases = {
+        f"a{spaces}": "null",
+        digits: "null",
+        f"1{spaces}; 30 x 40 cm": "30 x 40cm",
+        f"{digits}; 30 x 40 cm": "30 x 40cm",
+        f"box{spaces}5 cm": "bo5cm",
+        f"30{spaces}x {digits}{spaces}cm": f"30 x {digits}cm",
+    }
+    started = time.monotonic()
+    assert evaluate(spark, metric_size, cases) == list(cases.values())
+    assert time.monotonic() - started < 20
+
+
 def test_centimetres(spark):
     cases = {
         "30 x 40.5cm": [30, 40.5, None],
