@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 from lotledger.functions.dates import real_date
 from lotledger.functions.dimensions import centimetres
 from lotledger.functions.prices import dollar_amount, dollar_range
-from lotledger.functions.text import all_known, is_known, known_or_null, whole_number, word_set
+from lotledger.functions.text import (
+    all_known,
+    is_known,
+    known_or_null,
+    none_null,
+    whole_number,
+    word_set,
+)
 from lotledger.operators.frames import use_all_cores
 from lotledger.operators.normalize import normalize_messages
 from lotledger.operators.ordered import walk_groups
@@ -148,26 +155,31 @@ def yearly_results(records: DataFrame) -> DataFrame:
 def house_results(records: DataFrame) -> DataFrame:
     """Per house and year, the lots that sold and went unsold, and how prices met the estimates.
 
-    A house is named by its sorted words. A lot counts once, at the highest dollar result among
-    its rows and with the estimate beside that result.
+    A house is named by its sorted words, and one without words is left out. A lot counts once. It
+    is sold if any of its rows has a result with a digit, in whatever currency. It is ``compared``
+    if a row has both result and estimate in dollars, and then by the highest such result.
     """
     low, high = dollar_range("estimate_price")
-    result = F.struct(
-        dollar_amount("realized_price").alias("price"),
-        F.lower(F.trim("realized_price")).isin(*_UNSOLD).alias("unsold"),
-        low.alias("low"),
-        high.alias("high"),
-    )
+    price = dollar_amount("realized_price")
+    in_dollars = F.struct(price.alias("price"), low.alias("low"), high.alias("high"))
+    result = F.lower(F.trim(F.coalesce("realized_price", F.lit(""))))
     return (
         records.where(all_known(ARTIST, "lot", HOUSE) & real_date("sale_date").isNotNull())
-        .groupBy(F.array_join(word_set(HOUSE), " ").alias("house"), *MATCH_KEYS)
-        .agg(F.max(result).alias("result"))
-        .select("house", F.year(real_date("sale_date")).alias("sale_year"), "result.*")
-        .groupBy("house", "sale_year")
+        .withColumn("house", F.array_join(word_set(HOUSE), " "))
+        .where("house != ''")
+        .groupBy("house", *MATCH_KEYS)
+        .agg(
+            F.bool_or(result.rlike("[0-9]")).alias("is_sold"),
+            F.bool_or(result.isin(*_UNSOLD)).alias("is_unsold"),
+            F.max(F.when(none_null(price, low), in_dollars)).alias("in_dollars"),
+        )
+        .select("*", "in_dollars.*")
+        .groupBy("house", F.year(real_date("sale_date")).alias("sale_year"))
         .agg(
             F.count("*").alias("lots"),
-            F.count("price").alias("sold"),
-            F.count_if("unsold").alias("unsold"),
+            F.count_if("is_sold").alias("sold"),
+            F.count_if(F.col("is_unsold") & ~F.col("is_sold")).alias("unsold"),
+            F.count("price").alias("compared"),
             F.count_if(F.col("price") < F.least("low", "high")).alias("below_estimate"),
             F.count_if(F.col("price") > F.greatest("low", "high")).alias("above_estimate"),
         )

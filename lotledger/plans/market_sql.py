@@ -77,17 +77,20 @@ FROM (SELECT {KEYS}, max({dollars("realized_price")}) AS price FROM {TARGET}
 GROUP BY artfacts_artist_id, sale_year"""
 
 HOUSE_RESULTS = f"""
-WITH lots AS (
-    SELECT array_to_string({words(HOUSE)}, ' ') AS house,
+WITH results AS (
+    SELECT array_to_string({words(HOUSE)}, ' ') AS house, {KEYS},
         year({real_date("sale_date")})::INT AS sale_year, {dollars("realized_price")} AS price,
-        lower(trim(realized_price, ' ')) IN ('not sold', 'bought in') AS is_unsold,
+        CASE WHEN regexp_matches(realized_price, '[0-9]') THEN 'sold'
+            WHEN lower(trim(realized_price, ' ')) IN ('not sold', 'bought in') THEN 'unsold'
+        END AS outcome,
         {dollars("estimates[1]")} AS low, {dollars("estimates[-1]")} AS high
     FROM {_WITH_ESTIMATES}
-    WHERE {known("artfacts_artist_id", "lot", HOUSE)} AND sale_year IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY house, {KEYS} ORDER BY price DESC, is_unsold DESC, low DESC, high DESC) = 1)
-SELECT house, sale_year, count(*) AS lots, count(price) AS sold,
-    count(*) FILTER (is_unsold) AS unsold,
+    WHERE {known("artfacts_artist_id", "lot", HOUSE)} AND sale_year IS NOT NULL),
+lots AS (
+    FROM results WHERE house <> '' QUALIFY row_number() OVER (PARTITION BY house, {KEYS}
+        ORDER BY outcome, price + low IS NULL, price DESC, low DESC, high DESC) = 1)
+SELECT house, sale_year, count(*) AS lots, count(*) FILTER (outcome = 'sold') AS sold,
+    count(*) FILTER (outcome = 'unsold') AS unsold, count(price + low) AS compared,
     count(*) FILTER (price < low AND price < high) AS below_estimate,
     count(*) FILTER (price > low AND price > high) AS above_estimate,
     sold / nullif(sold + unsold, 0) AS sell_through
