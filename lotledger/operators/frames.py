@@ -47,3 +47,8 @@ def use_all_cores(rows: DataFrame) -> DataFrame:
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a plain scan is that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

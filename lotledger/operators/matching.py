@@ -8,7 +8,7 @@ through a containment index and joined back under salt. All ways give the same r
 """
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Literal
 
@@ -28,7 +28,8 @@ from lotledger.operators.frames import prefixed, union_all
 from lotledger.operators.skew import (
     HotKeys,
     balanced_join,
-    find_hot_keys,
+    count_keys,
+    list_hot_keys,
     lookup,
     plain_join,
     spread_join,
@@ -88,6 +89,7 @@ def match_join(
     how: JoinType = "inner",
     rule: MatchRule = STRICT_RULE,
     shrink: Callable[[DataFrame, str], DataFrame] = lambda rows, side: rows,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Join target rows (left) to the staged rows (right) that match them.
 
@@ -96,10 +98,11 @@ def match_join(
     they should be stored tables or cheap views of them.
 
     A caller who aggregates the pairs can pass ``shrink(rows, side)`` to pre-aggregate each side's
-    prefixed rows. It is applied only where it pays: to the rows that go through the index.
+    prefixed rows. It is applied only where it pays: to the rows that go through the index. A caller
+    who has the ``counts`` of :func:`count_match_keys` saves the pass that would take them.
     """
     target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
-    hot = find_hot_keys([_KEY], target, staged)
+    hot = list_hot_keys([_KEY], count_keys([_KEY], target, staged) if counts is None else counts)
     if hot is None or hot.mild:
         return _join_directly(target, staged, how, rule, hot)
     (target, hot_target), (staged, hot_staged) = hot.split(target), hot.split(staged)
@@ -108,6 +111,14 @@ def match_join(
     )
 
 
+def count_match_keys(
+    target: DataFrame, staged: DataFrame, rule: MatchRule, gather: Sequence[str] = ()
+) -> DataFrame:
+    """The key counts by which :func:`match_join` picks its way. ``gather`` takes prefixed names."""
+    target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
+    return count_keys([_KEY], target, staged, gather)
+
+
 def weighted_match_join(
     target: DataFrame, staged: DataFrame, how: JoinType = "inner", rule: MatchRule = STRICT_RULE
 ) -> DataFrame:
@@ -127,11 +138,15 @@ def weighted_match_join(
 
 
 def unmatched_target(
-    target: DataFrame, staged: DataFrame, rule: MatchRule = STRICT_RULE
+    target: DataFrame,
+    staged: DataFrame,
+    rule: MatchRule = STRICT_RULE,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """The target rows that no staged row matches, unchanged."""
     compared = staged.select(*rule.keys, *rule.texts)
-    return match_join(target, compared, "left_anti", rule).drop("in_target").toDF(*target.columns)
+    unmatched = match_join(target, compared, "left_anti", rule, counts=counts)
+    return unmatched.drop("in_target").toDF(*target.columns)
 
 
 def unmatched_staged(

@@ -1,13 +1,48 @@
 """The part of a large table that a batch of staged records can affect."""
 
+from collections.abc import Iterable
+from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.skew import lookup
+from lotledger.operators.matching import MatchRule, count_match_keys
+from lotledger.schema import ARTIST
+from lotledger.session import materialize
 from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, setting
 
+SALE_ORDER = ("sale_date", ARTIST, "lot")
+# A batch about more sale dates than this is not worth a scan filter.
+_MAX_DATES_IN_FILTER = 1000
+
+
+@dataclass(frozen=True)
+class Reach:
+    """The ``files`` that a batch affects, a test for their rows that it may, and key ``counts``."""
+
+    files: frozenset[str]
+    may_match: Column
+    counts: DataFrame
+
+
+def cluster_by_sale(records: DataFrame) -> DataFrame:
+    """Records in ranges of sale date, artist and lot, so that one sale lies in few files.
+
+    A hash ends the sort key, so a hot key such as the placeholder's is split like any other range.
+    """
+    spread = F.xxhash64(F.spark_partition_id(), *records.columns)
+    ranges = records.withColumn("spread", spread).repartitionByRange(*SALE_ORDER, "spread")
+    return ranges.drop("spread")
+
+
+def has_date_of(batch: DataFrame) -> Column:
+    """A filter for the batch's sale dates, by which a scan skips the files of other sales."""
+    dates = batch.select("sale_date").dropna().distinct().take(_MAX_DATES_IN_FILTER + 1)
+    if len(dates) > _MAX_DATES_IN_FILTER:
+        return F.lit(True)
+    return F.col("sale_date").isin([date for (date,) in dates])
+
 
 def narrow_to_batch(rows: DataFrame, batch: DataFrame, key: Column) -> DataFrame:
     """``rows``, less those that share no ``key`` with the batch, if that needs no shuffle.
@@ -21,27 +56,38 @@ def narrow_to_batch(rows: DataFrame, batch: DataFrame, key: Column) -> DataFrame
     return rows.join(keys, key == F.col("batch_key"), "left_semi")
 
 
-def split_files(stored: DataFrame, staged: DataFrame, key: Column) -> tuple[list[str], list[str]]:
-    """The files behind ``stored`` that can stay as they are, and those to rewrite.
+def find_reach(stored: DataFrame, staged: DataFrame, rule: MatchRule) -> Reach:
+    """What a batch affects, from one pass over the compared columns of the sales that it names.
 
-    A file is rewritten if it is small or shares a ``key`` with a staged row. Only the key's
-    columns are read, at most two numbers per row are shuffled, and one name per file is returned.
+    A file is affected if it shares a key with a staged row, or is small. Only the names of those
+    files are fetched.
     """
-    path = F.col("_metadata.file_path")
-    file_id = F.xxhash64(path).alias("file_id")
+    compares_dates = "sale_date" in set(rule.keys) - set(rule.numeric_keys)
+    may_match = has_date_of(staged) if compares_dates else F.lit(True)
+    file = F.col("_metadata.file_path").alias("file")
+    suspects = stored.where(may_match).select(*rule.keys, *rule.texts, file)
+    is_shared = F.expr("left_rows > 0 AND right_rows > 0")
+    counts = count_match_keys(suspects, staged, rule, gather=["target_file"])
+    counts = materialize(counts.where(is_shared | (F.col("load") > 1)))
+    # Spark applies this filter to its list of files, and opens no other.
     is_small = F.col("_metadata.file_size") < setting(stored.sparkSession, SMALL_FILE_BYTES)
-    stored_keys = stored.select(key.alias("key"), file_id)
-    staged_keys = staged.select(key.alias("key"))
-    suspects = narrow_to_batch(stored_keys, staged_keys, F.col("key"))
-    hits = lookup(suspects, staged_keys.distinct(), ["key"], "left_semi")
-    files = (
-        stored.select(path, file_id, is_small.alias("is_small"))
-        .distinct()
-        .join(hits.groupBy("file_id").count(), "file_id", "left")
-        .selectExpr("file_path", "is_small OR count IS NOT NULL")
-        .collect()
-    )
-    return (
-        sorted(unquote(name) for name, rewrite in files if not rewrite),
-        sorted(unquote(name) for name, rewrite in files if rewrite),
-    )
+    shared = counts.where(is_shared).select(F.explode("target_file"))
+    files = shared.union(stored.where(is_small).select(file)).distinct().collect()
+    return Reach(frozenset(_plain_path(url) for (url,) in files), may_match, counts)
+
+
+def paths_without(stored: DataFrame, paths: Iterable[str], files: frozenset[str]) -> list[str]:
+    """The ``paths`` behind ``stored``, less some files. A folder that loses none stays one path."""
+    present = set(map(_plain_path, stored.inputFiles()))
+    if not files <= present:
+        raise ValueError(f"{min(files - present)} is not a file of the table.")
+    whole = set(paths) - set(map(_folder_of, files))
+    return sorted({_folder_of(f) if _folder_of(f) in whole else f for f in present - files})
+
+
+def _plain_path(url: str) -> str:
+    return unquote(url.replace(":///", ":/", 1))
+
+
+def _folder_of(file: str) -> str:
+    return file.rpartition("/")[0]

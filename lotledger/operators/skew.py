@@ -61,29 +61,44 @@ class HotKeys:
 def find_hot_keys(
     keys: Sequence[str], left: DataFrame, right: DataFrame | None = None
 ) -> HotKeys | None:
-    """The keys with too many rows, or too many pairs of a left and a right row. None if none.
+    """The keys with too many rows, or too many pairs of a left and a right row. None if none."""
+    return list_hot_keys(keys, count_keys(keys, left, right))
 
-    A key's ``load`` tells how many times it exceeds a limit.
+
+def count_keys(
+    keys: Sequence[str], left: DataFrame, right: DataFrame | None = None, gather: Sequence[str] = ()
+) -> DataFrame:
+    """Per ``key_hash`` its ``left_rows`` and ``right_rows``, and its ``load``.
+
+    The load tells how many times the key exceeds a limit. For each left column in ``gather``, which
+    must have few values per key, the set of those values comes along.
     """
     spark = left.sparkSession
     key_hash = F.xxhash64(*keys).alias("key_hash")
-    sightings = left.select(key_hash, F.lit(True).alias("is_left"))
+    sightings = left.select(key_hash, F.lit(True).alias("is_left"), *gather)
     if right is not None:
-        sightings = sightings.union(right.select(key_hash, F.lit(False)))
+        others = right.select(key_hash, F.lit(False).alias("is_left"))
+        sightings = sightings.unionByName(others, allowMissingColumns=True)
     max_rows, max_pairs = setting(spark, MAX_ROWS_PER_KEY), setting(spark, MAX_PAIRS_PER_KEY)
-    hot = (
+    return (
         sightings.groupBy("key_hash")
         .agg(
             F.expr("double(count_if(is_left)) AS left_rows"),
             F.expr("double(count_if(NOT is_left)) AS right_rows"),
+            *(F.collect_set(name).alias(name) for name in gather),
         )
         .selectExpr(
             "*",
             f"greatest((left_rows + right_rows) / {max_rows},"
             f" left_rows * right_rows / {max_pairs}) AS load",
         )
-        .where("load > 1")
     )
+
+
+def list_hot_keys(keys: Sequence[str], counts: DataFrame) -> HotKeys | None:
+    """The hot keys among the rows of :func:`count_keys`. None if none."""
+    spark = counts.sparkSession
+    hot = counts.where("load > 1").select("key_hash", "left_rows", "right_rows", "load")
     max_listed = setting(spark, MAX_LISTED_KEYS)
     # Fetching the list, as its broadcast would anyway, also shows whether it is within the bound.
     listed = hot.limit(max_listed + 1).toArrow()
@@ -95,7 +110,7 @@ def find_hot_keys(
         return HotKeys(keys, materialize(hot.where(is_hottest)), complete=False)
     _, left_rows, right_rows, load = (column.to_numpy() for column in listed.columns)
     mild = bool(
-        (left_rows + right_rows).max() <= max_rows
+        (left_rows + right_rows).max() <= setting(spark, MAX_ROWS_PER_KEY)
         and load.max() <= _MILD_LOAD
         and load.sum() <= _CELLS_PER_TASK * spark.sparkContext.defaultParallelism
     )

@@ -1,28 +1,44 @@
 """Upserts as pure functions: a target and staged records in, the next target out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.matching import STRICT_RULE, MatchRule, match_join, unmatched_staged
 from lotledger.operators.skew import lookup
 from lotledger.operators.survivorship import INSERTED, ranked_record, record_rank, surviving_records
-from lotledger.schema import MATCH_COLUMNS, MISSING, RECORD_COLUMNS
+from lotledger.schema import MISSING, RECORD_COLUMNS
 
 
-def upsert(target: DataFrame, staged: DataFrame, rule: MatchRule = STRICT_RULE) -> DataFrame:
+def upsert(
+    target: DataFrame,
+    staged: DataFrame,
+    rule: MatchRule = STRICT_RULE,
+    counts: DataFrame | None = None,
+) -> DataFrame:
     """The unmatched rows of both sides and one merged record per matching pair.
 
     Update, delete and insert are one full outer join, which shuffles each side once. Nothing is
     deduplicated: m stored rows that match n staged rows give m x n. Rows carry ``merge_action``.
     """
-    return surviving_records(match_join(target, staged, "full", rule))
+    return surviving_records(match_join(target, staged, "full", rule, counts=counts))
 
 
 def upsert_best_match(target: DataFrame, staged: DataFrame) -> DataFrame:
     """An upsert in which each stored row merges with its best match only, and so stays one row.
 
+    Staged rows that match nothing are added once each.
+    """
+    new_rows = unmatched_staged(target, staged).distinct()
+    return merge_winners(target, best_matches(target, staged, record_rank()), new_rows)
+
+
+def best_matches(
+    target: DataFrame, staged: DataFrame, rank: Column, rule: MatchRule = STRICT_RULE
+) -> DataFrame:
+    """For the compared columns of each matched stored row, the smallest ``rank`` as ``best``.
+
     Under a hot key both sides shrink to their distinct match columns before they meet, so pairs
-    of its rows are never formed. Staged rows that match nothing are added once each.
+    of its rows are never formed.
     """
 
     def one_per_spelling(rows: DataFrame, side: str) -> DataFrame:
@@ -31,14 +47,13 @@ def upsert_best_match(target: DataFrame, staged: DataFrame) -> DataFrame:
         spelling = rows.drop("staged_best").columns
         return rows.groupBy(spelling).agg(F.min("staged_best").alias("staged_best"))
 
-    contenders = staged.select(*MATCH_COLUMNS, record_rank().alias("best"))
-    winners = (
-        match_join(target.select(*MATCH_COLUMNS), contenders, shrink=one_per_spelling)
-        .groupBy(*(F.col(f"target_{name}").alias(name) for name in MATCH_COLUMNS))
+    compared = rule.keys + rule.texts
+    contenders = staged.select(*compared, rank.alias("best"))
+    return (
+        match_join(target.select(*compared), contenders, rule=rule, shrink=one_per_spelling)
+        .groupBy(*(F.col(f"target_{name}").alias(name) for name in compared))
         .agg(F.min("staged_best").alias("best"))
     )
-    new_rows = unmatched_staged(target, staged).distinct()
-    return merge_winners(target, winners, new_rows)
 
 
 def merge_winners(target: DataFrame, winners: DataFrame, new_rows: DataFrame) -> DataFrame:

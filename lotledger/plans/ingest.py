@@ -20,10 +20,8 @@ from lotledger.operators.offsets import end_positions
 from lotledger.providers import PROVIDERS
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
-    MATCH_COLUMNS,
     MESSAGE_SCHEMA,
     QUARANTINE_SCHEMA,
-    RECORD_COLUMNS,
     RECORD_SCHEMA,
 )
 from lotledger.sources.dataset import STAGING, Dataset
@@ -54,15 +52,9 @@ class Intake:
         """The records of the accepted messages."""
         return self.table.read_paths(self.record_folders, RECORD_SCHEMA)
 
-    def latest_records(self) -> DataFrame:
-        """Only the last record sent about each listing: one provider's title in one sale's lot."""
-        last = F.max(F.struct("msg_time", "msg_id", F.struct(*RECORD_COLUMNS).alias("record")))
-        return (
-            self.table.read_paths(self.record_folders, DELIVERED_RECORD_SCHEMA)
-            .groupBy("title", "record_source", *MATCH_COLUMNS)
-            .agg(last.alias("last"))
-            .select("last.record.*")
-        )
+    def delivered_records(self) -> DataFrame:
+        """The same records, each with the id and time of its message."""
+        return self.table.read_paths(self.record_folders, DELIVERED_RECORD_SCHEMA)
 
     def rejects(self) -> DataFrame:
         """The rejected messages, untouched, with their reason."""
@@ -94,13 +86,18 @@ def bad_messages(messages: DataFrame) -> DataFrame:
 def recover_quarantined(quarantine: VersionedTable, staging: VersionedTable) -> None:
     """Stage the quarantined messages that pass under eased rules, and keep the rest quarantined.
 
-    Staging is replaced before the quarantine shrinks, so a stop in between loses no message and
-    running again repeats none.
+    Staging grows before the quarantine shrinks, and notes which of the quarantine's folders it has
+    taken in. So a stop in between loses no message, and running again repeats none.
     """
     held = quarantine.version()
-    screened = screen_leniently(quarantine.read_paths(held.paths))
-    staging.replace(screened.where("recovered").select(*RECOVERED_SCHEMA.names))
-    quarantine.replace(screened.where("NOT recovered").select(*QUARANTINE_SCHEMA.names), held)
+    note = f"replayed from {quarantine.folder.path}"
+    replayed = set(staging.version().notes.get(note, []))
+    if fresh := [path for path in held.paths if path not in replayed]:
+        recovered = screen_leniently(quarantine.read_paths(fresh)).where("recovered")
+        written = staging.write(recovered.select(*RECOVERED_SCHEMA.names))
+        staging.append([written], **{note: held.paths})
+    remaining = screen_leniently(quarantine.read_paths(held.paths)).where("NOT recovered")
+    quarantine.replace(remaining.select(*QUARANTINE_SCHEMA.names), held)
 
 
 def lot_message_texts(messages: DataFrame) -> DataFrame:

@@ -1,10 +1,14 @@
 """Jobs that merge staged records into the record table, and the separate steps of a merge."""
 
+import re
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.functions.text import none_null
+from lotledger.operators.frames import estimated_bytes, union_all
 from lotledger.operators.matching import (
     RELAXED_RULE,
     STRICT_RULE,
@@ -13,10 +17,11 @@ from lotledger.operators.matching import (
     unmatched_staged,
     unmatched_target,
 )
-from lotledger.operators.pruning import split_files
+from lotledger.operators.pruning import SALE_ORDER, cluster_by_sale, find_reach, paths_without
 from lotledger.operators.survivorship import MERGED, surviving_records
 from lotledger.operators.upsert import upsert, upsert_best_match, with_real_nulls
 from lotledger.schema import HOUSE, MATCH_COLUMNS, MATCH_KEYS, SALE_TITLE, text_fields
+from lotledger.settings import SMALL_FILE_BYTES, setting
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import Version, VersionedTable, scratch_table
 
@@ -30,6 +35,13 @@ SHOWN_OF_PAIR = {
 
 # Rewriting up to this many files is quicker than finding out which of them could stay.
 _FEW_FILES = 32
+# Less data than this many small files is not worth sorting by sale.
+_FILES_WORTH_CLUSTERING = 8
+# Clustered files are put in folders of this many, so that a version lists few paths.
+_FILES_PER_SHELF = 256
+
+# Makes the new rows from the stored rows that a batch may affect, and their key counts if known.
+Change = Callable[[DataFrame, DataFrame | None], DataFrame]
 
 
 def merge_into(
@@ -39,24 +51,62 @@ def merge_into(
     base: Version | None = None,
     **notes,
 ) -> Version:
-    """Upsert staged records into the table as of ``base``, in one commit with ``notes``.
+    """Upsert staged records into the table as of ``base``, in one commit with ``notes``."""
+
+    def change(stored: DataFrame, counts: DataFrame | None) -> DataFrame:
+        return upsert(stored, staged, rule, counts) if stored.inputFiles() else staged
+
+    return rewrite_affected(target, staged, change, rule, base, **notes)
+
+
+def delete_from(
+    target: VersionedTable, staged: DataFrame, rule: MatchRule = STRICT_RULE
+) -> Version:
+    """Delete the stored rows that a staged record matches, in one commit."""
+    return rewrite_affected(
+        target, staged, lambda stored, counts: unmatched_target(stored, staged, rule, counts), rule
+    )
+
+
+def rewrite_affected(
+    target: VersionedTable,
+    staged: DataFrame,
+    change: Change,
+    rule: MatchRule = STRICT_RULE,
+    base: Version | None = None,
+    **notes,
+) -> Version:
+    """Apply a change that leaves alone each stored row whose key no staged row has.
 
-    Files that share no key with a staged record pass into the new version as they are, so a small
-    batch neither shuffles nor rewrites a large table.
+    What is written is clustered by sale, and files that share no key with the batch pass into the
+    new version as they are. So a batch about a few sales reads and rewrites a few files.
     """
     base = base or target.version()
     stored = target.read_paths(base.paths)
-    untouched, touched = [], base.paths
-    if len(stored.inputFiles()) > _FEW_FILES:
-        untouched, touched = split_files(stored, staged, rule.key_hash())
-    rewritten = upsert(target.read_paths(touched), staged, rule) if touched else staged
-    return target.commit([*untouched, target.write(rewritten)], base, **notes)
+    if len(stored.inputFiles()) <= _FEW_FILES:
+        untouched, rows = [], change(stored, None)
+    else:
+        reach = find_reach(stored, staged, rule)
+        untouched = paths_without(stored, base.paths, reach.files)
+        stored = target.read_paths(sorted(reach.files))
+        other_sales = stored.where(~reach.may_match.eqNullSafe(True))
+        rows = union_all([change(stored.where(reach.may_match), reach.counts), other_sales])
+
+    small = _FILES_WORTH_CLUSTERING * setting(target.spark, SMALL_FILE_BYTES)
+    if estimated_bytes(stored) + estimated_bytes(staged) < small:
+        return target.commit([*untouched, target.write(rows)], base, **notes)
+    shelf = F.floor(F.spark_partition_id() / _FILES_PER_SHELF)
+    shelved = cluster_by_sale(rows).withColumn("shelf", shelf)
+    shelves = target.write_split(shelved.sortWithinPartitions("shelf", *SALE_ORDER), "shelf")
+    written = [*shelves.values()] or [target.write(rows.limit(0))]
+    return target.commit([*untouched, *written], base, **notes)
 
 
 def merged_rows(target: VersionedTable, version: Version) -> DataFrame:
     """The records that :func:`merge_into` made from matching pairs when it wrote ``version``."""
     schema = StructType([*target.schema, *text_fields(["merge_action"])])
-    written = target.read_paths(version.paths[-1:], schema)
+    last_write = re.sub(r"/shelf=\d+$", "", version.paths[-1])
+    written = target.read_paths((p for p in version.paths if p.startswith(last_write)), schema)
     return written.where(F.col("merge_action") == MERGED).drop("merge_action")
 
 
@@ -130,7 +180,7 @@ def delete_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete every stored row that a staged record matches, and return the record table."""
     dataset = Dataset(spark, data_dir)
     target = dataset.working_table()
-    target.rewrite(lambda stored: unmatched_target(stored, dataset.staging()))
+    delete_from(target, dataset.staging())
     return target.read()
 
 

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.text import utf8_text
 from lotledger.operators.frames import union_all
+from lotledger.operators.latest import latest_scrapes, upsert_latest
 from lotledger.operators.matching import match_join, unmatched_staged
-from lotledger.operators.offsets import advance_positions, current_positions, messages_past
+from lotledger.operators.offsets import advance_positions, current_positions
 from lotledger.operators.survivorship import surviving_records
 from lotledger.plans.ingest import Intake, take_in
-from lotledger.plans.merge import merge_into, merged_rows
-from lotledger.schema import ARTIST, OFFSET_SCHEMA, QUARANTINE_SCHEMA
+from lotledger.plans.merge import merge_into, merged_rows, rewrite_affected
+from lotledger.schema import ARTIST, DELIVERED_RECORD_SCHEMA, OFFSET_SCHEMA, QUARANTINE_SCHEMA
 from lotledger.sources.dataset import OFFSETS, STAGING, TOPIC, Dataset
 from lotledger.sources.tables import TableChangedError, Version, VersionedTable, scratch_table
-from lotledger.sources.topic import read_topic
+from lotledger.sources.topic import read_topic, read_topic_from
 
 STAGED_PREVIEW_ROWS = 100
 MERGED_PREVIEW_ROWS = 20
@@ -68,14 +69,19 @@ class Sync:
         return self._merge(intake.records(), self.target.version(), preview)
 
     def run_latest(self, preview: bool = False) -> Version:
-        """Like :meth:`run`, but stage only the last message about each listing.
+        """Like :meth:`run`, but merge only the best and newest message about each lot.
 
-        Resent copies then do not multiply a stored row, and old scrapes leave no stale results.
+        No stored row is multiplied, old scrapes leave no stale results, and running again over the
+        same messages adds no row.
         """
         intake = take_in(self._messages(), self.staging)
         self.quarantine.replace(intake.rejects())
-        staged = self.staging.read(self.staging.replace(intake.latest_records()).number)
-        return self._merge(staged, self.target.version(), preview)
+        loaded = self.staging.replace(latest_scrapes(intake.delivered_records()))
+        latest = self.staging.read_paths(loaded.paths, DELIVERED_RECORD_SCHEMA)
+        version = rewrite_affected(self.target, latest, lambda rows, _: upsert_latest(rows, latest))
+        if preview:
+            self._preview(self.staging.read(loaded.number), version)
+        return version
 
     def run_incremental(self, preview: bool = False) -> Version:
         """Stage and merge only the messages past the saved positions, and save the new positions.
@@ -85,7 +91,7 @@ class Sync:
         """
         base = self.target.version()
         positions = self.positions(base)
-        intake = take_in(messages_past(self._messages(), positions), self.staging)
+        intake = take_in(read_topic_from(self.target.spark, self.topic, positions), self.staging)
         self._add_to_quarantine(intake.rejects(), base.notes.get("offsets", []))
         self.staging.commit(intake.record_folders)
         offsets = self.target.write(advance_positions(positions, intake.positions()))
@@ -159,10 +165,13 @@ class Sync:
     def _merge(self, staged: DataFrame, base: Version, preview: bool, **notes) -> Version:
         version = merge_into(self.target, staged, base=base, **notes)
         if preview:
-            staged.show(STAGED_PREVIEW_ROWS)
-            merged_rows(self.target, version).show(MERGED_PREVIEW_ROWS)
+            self._preview(staged, version)
         return version
 
+    def _preview(self, staged: DataFrame, version: Version) -> None:
+        staged.show(STAGED_PREVIEW_ROWS)
+        merged_rows(self.target, version).show(MERGED_PREVIEW_ROWS)
+
 
 def _require_none(rejects: DataFrame) -> None:
     first = F.struct("msg_id", utf8_text("msg_key"), "reason")

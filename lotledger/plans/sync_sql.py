@@ -1,6 +1,18 @@
 """What the runs of the whole job return, in DuckDB SQL."""
 
-from lotledger.plans.record_sql import KEYS, STAGING, TARGET, TOPIC_TABLES, upsert
+from lotledger.plans.record_sql import (
+    IS_MATCH,
+    KEYS,
+    MERGED_RECORD,
+    RECORD,
+    STAGING,
+    TARGET,
+    TOPIC_TABLES,
+    known,
+    upsert,
+    words,
+)
+from lotledger.schema import MATCH_KEYS, MATCH_TEXTS
 
 SYNCED_TARGET = f"WITH {TOPIC_TABLES} {upsert(TARGET, 'delivered')}"
 
@@ -41,10 +53,28 @@ unread AS (
 staged AS MATERIALIZED (FROM delivered SEMI JOIN unread USING (msg_id))
 {upsert(TARGET, "staged")}"""
 
+_WORK = f"if({known(*MATCH_KEYS)}, [], {words('title')}) AS work"
+_IS_SAME_WORK = f"{IS_MATCH} AND t.work = s.work"
+_STORED_NAMES = ", ".join(f"t.{name} AS {name}" for name in MATCH_TEXTS)
+
 TARGET_WITH_LATEST_SCRAPES = f"""
 WITH {TOPIC_TABLES},
+stored AS MATERIALIZED (SELECT *, {_WORK}, row_number() OVER () AS row_no FROM {TARGET}),
+ranked AS (
+    SELECT *, {_WORK}, row_number() OVER (
+        ORDER BY record_source <> 'artsy', msg_time DESC, msg_id DESC) AS place
+    FROM delivered),
 staged AS MATERIALIZED (
-    FROM delivered QUALIFY row_number() OVER (
-        PARTITION BY record_source, {KEYS}, auction_sale_organization, auction_sale_title, title
-        ORDER BY msg_time DESC, msg_id DESC) = 1)
-{upsert(TARGET, "staged")}"""
+    FROM ranked QUALIFY place = min(place)
+        OVER (PARTITION BY {KEYS}, work, {", ".join(map(words, MATCH_TEXTS))})),
+new_lots AS (
+    FROM staged s WHERE NOT EXISTS (FROM stored t WHERE {_IS_SAME_WORK})
+        AND NOT EXISTS (FROM staged t WHERE {_IS_SAME_WORK} AND t.place <> s.place)),
+winners AS (
+    SELECT row_no, s.* REPLACE ({_STORED_NAMES}) FROM stored t JOIN staged s ON {_IS_SAME_WORK}
+    QUALIFY s.place = min(s.place) OVER (PARTITION BY row_no))
+SELECT {RECORD} FROM stored ANTI JOIN winners USING (row_no)
+UNION ALL SELECT {MERGED_RECORD} FROM stored t JOIN winners s USING (row_no)
+UNION ALL SELECT {RECORD} FROM (
+    SELECT s.* REPLACE ({_STORED_NAMES}) FROM new_lots t JOIN staged s ON {_IS_SAME_WORK}
+    QUALIFY s.place = min(s.place) OVER (PARTITION BY t.place))"""

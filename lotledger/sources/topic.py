@@ -4,17 +4,22 @@ A location is either ``kafka://host:port[,host:port]/topic`` or the path of Parq
 message schema. Kafka needs Spark's ``spark-sql-kafka-0-10`` package on the class path.
 """
 
+import json
+from contextlib import closing
 from urllib.parse import urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.operators.offsets import messages_past
 from lotledger.schema import MESSAGE_SCHEMA
 
 # Kafka has no message ids. One is made from the partition and this many bits of offset.
 _OFFSET_BITS = 44
 # Kafka partitions are few and uneven, so each is read in slices of at most this many messages.
 _MESSAGES_PER_TASK = 250_000
+# What Spark's Kafka source takes for the earliest offset of a partition.
+_EARLIEST = -2
 
 
 def read_topic(spark: SparkSession, location: str) -> DataFrame:
@@ -24,11 +29,28 @@ def read_topic(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(MESSAGE_SCHEMA).parquet(location, recursiveFileLookup=True)
 
 
-def stream_topic(spark: SparkSession, location: str) -> DataFrame:
-    """The topic as a stream that starts at its earliest offset."""
+def read_topic_from(spark: SparkSession, location: str, positions: DataFrame) -> DataFrame:
+    """The messages at or past each partition's ``next_offset``, and all of one that has none.
+
+    Kafka is asked for those only, and an archive's scan skips what lies before.
+    """
+    if options := kafka_options(location):
+        options |= starting_offsets(options, kafka_partitions(spark, options), positions)
+        return from_kafka_rows(spark.read.format("kafka").options(**options).load())
+    return messages_past(read_topic(spark, location), positions)
+
+
+def stream_topic(spark: SparkSession, location: str, batch_size: int | None = None) -> DataFrame:
+    """The topic as a stream that starts at its earliest offset.
+
+    A micro-batch takes at most ``batch_size`` Kafka messages, or as many files of an archive.
+    """
     if options := kafka_options(location):
+        options |= {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
-    return spark.readStream.schema(MESSAGE_SCHEMA).parquet(location, recursiveFileLookup=True)
+    options = {"maxFilesPerTrigger": str(batch_size)} if batch_size else {}
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
+    return reader.parquet(location, recursiveFileLookup=True)
 
 
 def kafka_options(location: str) -> dict[str, str] | None:
@@ -44,6 +66,26 @@ def kafka_options(location: str) -> dict[str, str] | None:
     }
 
 
+def kafka_partitions(spark: SparkSession, options: dict[str, str]) -> list[int]:
+    """The partitions that the topic has now, asked through the client of Spark's Kafka package."""
+    config = spark._jvm.java.util.Properties()
+    config.setProperty("bootstrap.servers", options["kafka.bootstrap.servers"])
+    topic = options["subscribe"]
+    with closing(spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(config)) as admin:
+        described = admin.describeTopics([topic]).allTopicNames().get()[topic]
+        return [found.partition() for found in described.partitions()]
+
+
+def starting_offsets(
+    options: dict[str, str], partitions: list[int], positions: DataFrame
+) -> dict[str, str]:
+    """The reader option that starts at the positions. Spark requires it to name every partition."""
+    saved = positions.where(F.col("msg_partition").isin(partitions)).dropna(subset="next_offset")
+    offsets = dict.fromkeys(partitions, _EARLIEST)
+    offsets.update(saved.select("msg_partition", "next_offset").collect())
+    return {"startingOffsets": json.dumps({options["subscribe"]: offsets})}
+
+
 def from_kafka_rows(rows: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source in the message schema."""
     partition = F.col("partition").cast("bigint")

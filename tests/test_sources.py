@@ -1,4 +1,6 @@
+import json
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -6,6 +8,7 @@ from pyspark.sql import functions as F
 
 from lotledger.schema import MESSAGE_SCHEMA
 from lotledger.session import CHECKPOINT_DIR, scratch_folder
+from lotledger.sources import topic
 from lotledger.sources.files import Folder
 from lotledger.sources.tables import TableChangedError, VersionedTable
 from lotledger.sources.topic import from_kafka_rows, kafka_options
@@ -104,3 +107,17 @@ def test_kafka_rows_become_messages_with_distinct_ids(spark):
     assert messages.schema == MESSAGE_SCHEMA
     assert bag(messages.drop("msg_id")) == bag(rows)
     assert messages.select("msg_id").distinct().count() == len(rows)
+
+
+def test_kafka_is_read_from_the_saved_positions_and_in_bounded_batches(spark, monkeypatch):
+    # A stand-in for the session records the reader's options. The host name is made up.
+    session, location = MagicMock(), "kafka://one.invalid:9092/lots"
+    monkeypatch.setattr(topic, "kafka_partitions", lambda *_: [0, 1, 2])
+    saved = frame(spark, [(0, 41), (2, 7), (9, 3)], "msg_partition long, next_offset long")
+
+    topic.read_topic_from(session, location, saved)
+    topic.stream_topic(session, location, batch_size=500)
+
+    options = session.read.format().options.call_args.kwargs
+    assert json.loads(options["startingOffsets"]) == {"lots": {"0": 41, "1": -2, "2": 7}}
+    assert session.readStream.format().options.call_args.kwargs["maxOffsetsPerTrigger"] == "500"

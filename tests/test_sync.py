@@ -1,10 +1,14 @@
+from dataclasses import replace
+
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators.offsets import messages_past
 from lotledger.plans.sync import BadMessagesError, Sync
-from lotledger.schema import MESSAGE_SCHEMA
+from lotledger.schema import HOUSE, MATCH_KEYS, MESSAGE_SCHEMA
+from lotledger.sources.dataset import TOPIC, Dataset
 from lotledger.sources.tables import TableChangedError
-from tests.support import bag, frame, message, payload, record, write_messages
+from tests.support import BREAKOUTS, bag, frame, message, payload, record, write_messages
 
 STORED = [record(title="stored", category="print"), record(lot="99")]
 SOUND = [message(1, payload(title="scraped")), message(2, payload(lot="8")), message(3, "{", "42")]
@@ -52,6 +56,12 @@ def test_a_strict_run_names_the_bad_message_and_changes_nothing(sync, tmp_path):
     assert [table.version().number for table in tables] == [1, 1, 0]
 
 
+def test_a_sound_payload_amid_other_json_aborts_a_strict_run(sync, tmp_path):
+    write_messages(tmp_path / "topic", [message(*case) for case in enumerate(BREAKOUTS, 10)])
+    with pytest.raises(BadMessagesError, match=f"{len(BREAKOUTS)} bad messages.*bad_json"):
+        sync.run(strict=True)
+
+
 def test_copies_of_a_message_multiply_with_each_full_run(spark, tmp_path):
     write_messages(tmp_path / "topic", [message(number, payload()) for number in range(3)])
     sync = open_sync(spark, tmp_path)
@@ -68,6 +78,50 @@ def test_earlier_scrapes_and_copies_do_not_reach_the_table_in_a_latest_run(spark
         assert bag(sync.target.read()) == bag([record(realized_price="US$900")])
 
 
+def test_a_latest_run_leaves_one_row_per_lot_across_providers_and_spellings(spark, tmp_path):
+    sold, short = {"realized_price": "US$900"}, {HOUSE: "ALDER"}
+    scrapes = [
+        payload("artsy", lot="1", title="By artsy"),
+        payload(lot="1", title="Newer, by mutualart"),
+        payload(lot="2", title="Harbour"),
+        payload(lot="2", title="Harbor", **sold, **short),
+        payload(lot="3"),
+        payload(lot="3", **sold, **short),
+        payload(lot=None, title="Red Boat"),
+        payload(lot=None, title="Blue Boat"),
+        payload(lot=None, title="RED BOAT", **sold),
+    ]
+    write_messages(tmp_path / "topic", [message(n, s, days=n) for n, s in enumerate(scrapes)])
+    sync = open_sync(spark, tmp_path)
+    stored = [record(lot="1"), record(lot="2", category="print"), record(lot="", title="Red Boat")]
+    sync.target.replace(frame(spark, stored))
+    for _ in range(2):
+        sync.run_latest()
+        assert bag(sync.target.read()) == bag(
+            [
+                record(record_source="artsy", lot="1", title="By artsy"),
+                record(lot="2", title="Harbor", category="print", **sold),
+                record(lot="3", **sold),
+                record(lot="", title="RED BOAT", **sold),
+                record(lot="", title="Blue Boat"),
+            ]
+        )
+
+
+def test_latest_runs_over_the_sample_topic_multiply_no_row(spark, sample_dir, tmp_path):
+    dataset = Dataset(spark, sample_dir)
+    sync = replace(open_sync(spark, tmp_path), topic=dataset.path(TOPIC))
+    # A merge keeps the category, so a number there follows each stored row.
+    number = F.monotonically_increasing_id().cast("string")
+    sync.target.replace(dataset.target().withColumn("category", number))
+    lasting = [bag(sync.target.read().select("category", *MATCH_KEYS))]
+    for _ in range(3):
+        sync.run_latest()
+        lasting.append(bag(sync.target.read().select("category", *MATCH_KEYS)))
+    assert all(lasting[1][row] == 1 for row in lasting[0])
+    assert lasting[0] < lasting[1] == lasting[2] == lasting[3]
+
+
 @pytest.mark.parametrize("last_step", ["staged", "matched", "inserted"])
 def test_a_stopped_run_resumes_from_what_it_stored(spark, sync, tmp_path, last_step):
     for step in sync.steps("nightly"):

@@ -1,17 +1,22 @@
 """What the jobs that write tables leave in them, beyond the rows that they return."""
 
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from lotledger.operators import matching
+from lotledger.operators.frames import union_all
 from lotledger.operators.matching import RELAXED_RULE
-from lotledger.plans import maintenance
+from lotledger.plans import ingest, maintenance, merge
 from lotledger.plans.market import publish
 from lotledger.plans.merge import merge_into, merge_with_real_nulls, merged_rows
-from lotledger.schema import HOUSE
+from lotledger.schema import HOUSE, MESSAGE_SCHEMA, QUARANTINE_SCHEMA
 from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, settings
 from lotledger.sources.dataset import Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 from tests import plain
-from tests.support import bag, frame, record
+from tests.support import bag, frame, message, payload, physical_plan, record
 
 
 @pytest.fixture
@@ -59,6 +64,71 @@ def test_a_merge_folds_small_files_into_its_output(spark, table_of_many_files):
     assert bag(table.read()) == bag(table.read(1))
 
 
+def lots_of_sales(spark, days: range):
+    """A hundred lots for each of the sale days."""
+    lots = spark.range(100 * days.start, 100 * days.stop).selectExpr(
+        "string(id % 100) AS lot",
+        "string(date_add(DATE'2020-01-01', int(id DIV 100))) AS sale_date",
+        "string(id) AS title",
+    )
+    constants = {name: F.lit(value) for name, value in record().items() if name not in lots.columns}
+    return lots.withColumns(constants).select(*record())
+
+
+def test_a_batch_about_a_few_sales_touches_a_few_files_of_a_merged_table(spark, monkeypatch):
+    layout = {
+        SMALL_FILE_BYTES: "0",
+        "spark.sql.shuffle.partitions": "64",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    monkeypatch.setattr(merge, "_FILES_PER_SHELF", 4)
+    placeholders = {"lot": F.lit(""), "sale_date": F.lit("null")}
+    undated = lots_of_sales(spark, range(200, 300)).withColumns(placeholders)
+    table = scratch_table(spark, "target")
+    with settings(spark, layout):
+        merge_into(table, lots_of_sales(spark, range(200)).union(undated))
+    files = set(table.read().inputFiles())
+    rows_per_file = table.read().groupBy("_metadata.file_path").count().collect()
+    assert (len(files), len(table.version().paths)) == (64, 16)
+    assert max(row["count"] for row in rows_per_file) < 2 * 30_000 / 64
+
+    passes = []
+    count_keys = matching.count_keys
+    monkeypatch.setattr(matching, "count_keys", lambda *a: passes.append(a[1]) or count_keys(*a))
+    sold = lots_of_sales(spark, range(50, 54)).withColumn("realized_price", F.lit("US$900"))
+    with settings(spark, {SMALL_FILE_BYTES: "0"}):
+        assert bag(merged_rows(table, merge_into(table, sold))) == bag(sold)
+        merge.delete_from(table, lots_of_sales(spark, range(120, 123)))
+
+    assert len(files & set(table.read().inputFiles())) >= 58
+    assert len(table.version().paths) < 30
+    assert len(passes) == 2
+    assert all(re.search(r"PushedFilters:.*In\(sale_date", physical_plan(rows)) for rows in passes)
+    unchanged = (lots_of_sales(spark, range(*days)) for days in ((0, 50), (54, 120), (123, 200)))
+    assert bag(table.read()) == bag(union_all([*unchanged, sold, undated]))
+
+
+@pytest.mark.parametrize("stopped", [False, True])
+def test_replaying_the_quarantine_again_stages_each_record_once(spark, monkeypatch, stopped):
+    quarantine = scratch_table(spark, "quarantine", QUARANTINE_SCHEMA)
+    staging = scratch_table(spark, "staging", ingest.RECOVERED_SCHEMA)
+
+    def hold(*messages: dict) -> None:
+        rejects = ingest.bad_messages(frame(spark, messages, MESSAGE_SCHEMA))
+        quarantine.append([quarantine.write(rejects)])
+
+    hold(message(1, payload(sale_date="soon")), message(2, "{"))
+    with monkeypatch.context() as patch:
+        if stopped:
+            patch.setattr(quarantine, "replace", lambda *_: None)
+        ingest.recover_quarantined(quarantine, staging)
+    hold(message(3, payload(sale_date="later")))
+    for _ in range(2):
+        ingest.recover_quarantined(quarantine, staging)
+        assert bag(staging.read().select("msg_id")) == bag([(1,), (3,)])
+        assert bag(quarantine.read().select("msg_id")) == bag([(2,)])
+
+
 def test_repair_keeps_every_row_and_a_second_repair_changes_nothing(target):
     assert not maintenance.repair(target).isEmpty()
     assert target.read().dropna().count() == target.read(1).count()
