@@ -83,11 +83,11 @@ def _stream(args: argparse.Namespace) -> None:
     job = partial(
         merge_batches, staging=sync.staging, target=sync.target, quarantine=sync.quarantine
     )
+    stream = (_spark(), job, args.topic, args.checkpoint, args.batch_size)
     if args.every:
-        query = start(_spark(), job, args.topic, args.checkpoint, processingTime=args.every)
-        query.awaitTermination()
+        start(*stream, processingTime=args.every).awaitTermination()
     else:
-        catch_up(_spark(), job, args.topic, args.checkpoint)
+        catch_up(*stream)
     print(f"The target is at version {sync.target.version().number}.")
 
 
@@ -150,12 +150,13 @@ def _parser() -> argparse.ArgumentParser:
     mode = command("sync", _sync, locations).add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="abort if any message is bad")
     mode.add_argument("--incremental", action="store_true", help="read from the saved positions")
-    mode.add_argument("--latest", action="store_true", help="stage each listing's last scrape only")
+    mode.add_argument("--latest", action="store_true", help="merge each lot's last scrape only")
     mode.add_argument("--run-id", help="store progress under this name, and resume from it")
 
     stream = command("stream", _stream, locations)
     stream.add_argument("--checkpoint", required=True, help="folder of the stream's progress")
     stream.add_argument("--every", help="keep running, with a batch interval like '10 minutes'")
+    stream.add_argument("--batch-size", type=int, help="most messages, or archive files, per batch")
 
     adopt = command("adopt", _adopt)
     adopt.add_argument("table")

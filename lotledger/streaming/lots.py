@@ -12,11 +12,12 @@ from lotledger.functions.text import all_known, fingerprint, word_set
 from lotledger.operators.frames import use_all_cores
 from lotledger.operators.matching import STRICT_RULE, MatchRule, match_join, unmatched_staged
 from lotledger.operators.normalize import normalize_messages
-from lotledger.operators.pruning import narrow_to_batch
+from lotledger.operators.pruning import SALE_ORDER, cluster_by_sale, has_date_of, narrow_to_batch
 from lotledger.providers import MUTUALART, PREFERRED_SOURCE, PROVIDER_NAMES
 from lotledger.schema import (
     DELIVERED_RECORD_SCHEMA,
     HOUSE,
+    MATCH_COLUMNS,
     MATCH_KEYS,
     MATCH_TEXTS,
     RECORD_COLUMNS,
@@ -25,7 +26,7 @@ from lotledger.schema import (
 )
 from lotledger.session import materialize
 from lotledger.sources.dataset import Dataset
-from lotledger.sources.tables import VersionedTable, scratch_table
+from lotledger.sources.tables import VersionedTable, scratch_table, store
 from lotledger.streaming.runner import replay
 from lotledger.streaming.sinks import append_once, current_rows, has_batch, write_updates
 
@@ -65,14 +66,25 @@ _SAME_LOT_AND_WEEK = MatchRule(
 )
 
 
+def known_lots(target: DataFrame) -> DataFrame:
+    """The target's distinct match columns, read once and stored in order of sale."""
+    spellings = materialize(target.select(*MATCH_COLUMNS).dropna().distinct())
+    return store(cluster_by_sale(spellings).sortWithinPartitions(*SALE_ORDER), "known_lots")
+
+
 def alert_new_lots(
     messages: DataFrame, target: DataFrame, alerts: VersionedTable
 ) -> DataStreamWriter:
-    """Append an alert for each message whose record matches no row of ``target``."""
+    """Append an alert for each message whose record matches no row of ``target``.
+
+    A batch scans ``target`` once, for its own sale dates. Pass the :func:`known_lots` of a large
+    table, of which that scan then skips most files.
+    """
 
     def alert(batch: DataFrame, batch_id: int) -> None:
         records = materialize(normalize_messages(use_all_cores(batch)).select(ALERT_SCHEMA.names))
-        stored = narrow_to_batch(target, records, STRICT_RULE.key_hash())
+        same_sales = target.where(has_date_of(records)).select(*MATCH_COLUMNS)
+        stored = materialize(narrow_to_batch(same_sales, records, STRICT_RULE.key_hash()))
         append_once(alerts, batch_id, [alerts.write(unmatched_staged(stored, records))])
 
     return messages.writeStream.foreachBatch(alert)
@@ -84,29 +96,36 @@ def pair_providers(
     """Append each pair of the two providers' messages about one lot, sent within a week.
 
     A stream-stream join could never evict state without dropping late messages, and would hold a
-    hot lot in one task. So past messages lie in the table ``mentions`` instead, of which a batch
-    reads only the weeks next to its own.
+    hot lot in one task. So past messages lie in the table ``mentions`` instead, in folders by week,
+    and a batch opens only those of its own weeks and their neighbours.
     """
 
+    def write_by_week(rows: DataFrame) -> list[str]:
+        return [*mentions.write_split(rows.withColumn("in_week", rows.week), "in_week").values()]
+
     def pair(batch: DataFrame, batch_id: int) -> None:
         if has_batch(mentions, batch_id):
             return
         records = normalize_messages(use_all_cores(batch)).where(all_known(*MATCH_KEYS))
         in_weeks = records.withColumn("week", period_number("msg_time", WEEK_MICROS))
-        arrived = [mentions.write(in_weeks.select(MENTION_SCHEMA.names))]
-        found = _new_pairs(mentions.read(), mentions.read_paths(arrived))
+        arrived = write_by_week(in_weeks.dropna(subset="week").select(MENTION_SCHEMA.names))
+        weeks = {_week_of(folder) + step for folder in arrived for step in (-1, 0, 1)}
+        nearby = [folder for folder in mentions.version().paths if _week_of(folder) in weeks]
+        found = _new_pairs(mentions.read_paths(nearby), mentions.read_paths(arrived))
         append_once(pairs, batch_id, [pairs.write(found)])
-        append_once(mentions, batch_id, arrived)
+        append_once(mentions, batch_id, arrived, write_by_week)
 
     return messages.writeStream.foreachBatch(pair)
 
 
+def _week_of(folder: str) -> int:
+    return int(folder.rpartition("=")[2])
+
+
 def _new_pairs(earlier: DataFrame, arrived: DataFrame) -> DataFrame:
     """The pairs with at least one message that has just arrived, each of them once."""
-    first_week, last_week = arrived.agg(F.min("week") - 1, F.max("week") + 1).first()
     is_mutualart = F.col("record_source") == MUTUALART.name
-    recent = earlier.where(F.col("week").between(first_week, last_week))
-    of_the_same_lots = narrow_to_batch(recent, arrived, STRICT_RULE.key_hash())
+    of_the_same_lots = narrow_to_batch(earlier, arrived, STRICT_RULE.key_hash())
     # A pair of two new messages is found from its artsy side only.
     findable = of_the_same_lots.union(arrived.where(is_mutualart))
     seeking = arrived.withColumn("week", F.expr("explode(sequence(week - 1, week + 1))"))
@@ -162,7 +181,8 @@ def stream_new_lot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and flag each message about a lot that the record table lacks."""
     dataset = Dataset(spark, data_dir)
     alerts = scratch_table(spark, "new_lot_alerts", ALERT_SCHEMA)
-    replay(dataset.messages(), partial(alert_new_lots, target=dataset.target(), alerts=alerts))
+    job = partial(alert_new_lots, target=known_lots(dataset.target()), alerts=alerts)
+    replay(dataset.messages(), job)
     return alerts.read()
 
 

@@ -28,18 +28,25 @@ _STATE_DEFAULTS = {
 
 
 def start(
-    spark: SparkSession, job: StreamJob, topic: str, checkpoint: str, **trigger
+    spark: SparkSession,
+    job: StreamJob,
+    topic: str,
+    checkpoint: str,
+    batch_size: int | None = None,
+    **trigger,
 ) -> StreamingQuery:
     """Start a job on the topic, or resume it from its checkpoint, with the given trigger."""
-    writer = job(stream_topic(spark, topic)).option("checkpointLocation", checkpoint)
+    writer = job(stream_topic(spark, topic, batch_size)).option("checkpointLocation", checkpoint)
     chosen = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
     with settings(spark, chosen):
         return (writer.trigger(**trigger) if trigger else writer).start()
 
 
-def catch_up(spark: SparkSession, job: StreamJob, topic: str, checkpoint: str) -> None:
+def catch_up(
+    spark: SparkSession, job: StreamJob, topic: str, checkpoint: str, batch_size: int | None = None
+) -> None:
     """Run a job over all that has arrived since its checkpoint, and stop."""
-    query = start(spark, job, topic, checkpoint, availableNow=True)
+    query = start(spark, job, topic, checkpoint, batch_size, availableNow=True)
     try:
         query.awaitTermination()
     finally:

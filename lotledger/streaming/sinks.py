@@ -4,7 +4,7 @@ Spark delivers a batch again if the stream stopped before it was checked off. So
 the stream and batch that it came from, and a table that has a batch does not take it twice.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -30,11 +30,19 @@ def has_batch(table: VersionedTable, batch_id: int) -> bool:
     return table.version().notes.get(stream, -1) >= batch_id
 
 
-def append_once(table: VersionedTable, batch_id: int, folders: Iterable[str]) -> None:
-    """Add a batch's written folders to the table, unless it has that batch already."""
+def append_once(
+    table: VersionedTable,
+    batch_id: int,
+    folders: Iterable[str],
+    write_pack: Callable[[DataFrame], Iterable[str]] | None = None,
+) -> None:
+    """Add a batch's written folders to the table, unless it has that batch already.
+
+    A table with a layout of its own passes ``write_pack``, which writes rows to such folders.
+    """
     if not has_batch(table, batch_id):
         table.append(folders, **batch_note(table, batch_id))
-    _pack_recent_batches(table)
+    _pack_recent_batches(table, write_pack or (lambda rows: [table.write(rows)]))
 
 
 def write_batches(rows: DataFrame, table: VersionedTable) -> DataStreamWriter:
@@ -69,10 +77,10 @@ def current_rows(updates: DataFrame, key: Sequence[str]) -> DataFrame:
     return updates.groupBy(*key).agg(newest).select(*key, "newest.*")
 
 
-def _pack_recent_batches(table: VersionedTable) -> None:
+def _pack_recent_batches(table: VersionedTable, write_pack: Callable) -> None:
     """Keep a long-running stream from piling up small folders. No row is packed twice."""
     version = table.version()
     packed = version.notes.get("packed", 0)
     if len(version.paths) - packed > BATCHES_PER_PACK:
-        pack = table.write(table.read_paths(version.paths[packed:]))
-        table.commit([*version.paths[:packed], pack], version, packed=packed + 1)
+        paths = [*version.paths[:packed], *write_pack(table.read_paths(version.paths[packed:]))]
+        table.commit(paths, version, packed=len(paths))

@@ -146,6 +146,40 @@ def test_providers_pair_within_and_across_batches_in_either_order(spark, feed):
     assert bag(found) == bag([(1, 2), (1, 4), (6, 2)])
 
 
+def test_alerts_read_the_record_table_once_for_the_whole_stream(spark, tmp_path):
+    location = str(tmp_path / "target")
+    frame(spark, [record(), record()]).write.parquet(location)
+    known = lots.known_lots(spark.read.parquet(location))
+    frame(spark, []).write.parquet(location, mode="overwrite")
+    alerts = scratch_table(spark, "alerts", lots.ALERT_SCHEMA)
+    for number, lot in enumerate("789"):
+        topic = write_messages(tmp_path / "topic", [message(number, payload(lot=lot))])
+
+    job = partial(lots.alert_new_lots, target=known, alerts=alerts)
+    catch_up(spark, job, topic, str(tmp_path / "checkpoint"), batch_size=1)
+
+    assert (known.count(), alerts.version().number) == (1, 3)
+    assert bag(alerts.read().select("lot")) == bag([("8",), ("9",)])
+
+
+def test_a_batch_with_a_very_late_message_opens_only_the_weeks_that_it_needs(
+    spark, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(sinks, "BATCHES_PER_PACK", 10)
+    mentions = scratch_table(spark, "mentions", lots.MENTION_SCHEMA)
+    pairs = scratch_table(spark, "pairs", lots.PAIR_SCHEMA)
+    job = partial(lots.pair_providers, mentions=mentions, pairs=pairs)
+    opened, new_pairs = [], lots._new_pairs
+    monkeypatch.setattr(lots, "_new_pairs", lambda *a: opened.append(a[0].count()) or new_pairs(*a))
+    weekly = [message(week, payload(), weeks=week) for week in range(20)]
+    late = [message(20, payload("artsy"), weeks=20), message(21, payload("artsy"), weeks=2)]
+    for batch in (weekly, late):
+        catch_up(spark, job, write_messages(tmp_path / "topic", batch), str(tmp_path / "progress"))
+    assert opened == [0, 4]
+    found = pairs.read().select("mutualart_msg_id", "artsy_msg_id")
+    assert bag(found) == bag([(19, 20), (1, 21), (2, 21), (3, 21)])
+
+
 def test_survivors_follow_the_time_sent_and_not_the_order_of_arrival(spark, feed):
     survivors = scratch_table(spark, "survivors", lots.SURVIVOR_SCHEMA)
     feed(
