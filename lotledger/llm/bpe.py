@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from lotledger.llm.batches import batch_udf, cut_bytes, flat_bytes
+from lotledger.llm.budget import most_used
 from lotledger.llm.chunks import chunk_bounds, repair_joins
-from lotledger.llm.frames import read_table, text_or_empty, with_fields
+from lotledger.llm.frames import read_table, store, text_or_empty, with_fields
 from lotledger.llm.tokenizer import BatchTokenizer, broadcast_tokenizer, id_lists, tokenizer_file
 from lotledger.operators.frames import use_all_cores
 
@@ -98,7 +99,7 @@ def _encode_shared_chunks(
     """The hash, bytes and ids of the most copied chunks within ``budget``, ordered by hash."""
     spark = texts.sparkSession
     source = F.xxhash64("text").alias("source")
-    commonest = (
+    repeated = store(
         texts.select(source, _chunks(F.col("text"), chunk_bytes).alias("chunks"))
         .select("source", F.inline("chunks"))
         .groupBy("hash", "size")
@@ -107,18 +108,16 @@ def _encode_shared_chunks(
             F.min("source").alias("source"),
             F.min_by("start", "source").alias("start"),
         )
-        .where("copies > 1")
-        .orderBy(F.desc("copies"), "hash")
-        .limit(budget // _LEAST_CHUNK_BYTES)
-        .toArrow()
+        .where("copies > 1"),
+        "chunks",
     )
-    cost = np.cumsum(np.maximum(commonest["size"].to_numpy(), _LEAST_CHUNK_BYTES))
-    chosen = commonest.slice(0, np.searchsorted(cost, budget, "right"))
+    cost = F.greatest("size", F.lit(_LEAST_CHUNK_BYTES))
+    is_chosen, _ = most_used(repeated, "copies", "hash", cost, budget)
     to_ids = batch_udf(lambda: BatchTokenizer(definition.value).encode, pa.binary())
     chunk = F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("size"))
     encoded = (
         texts.select(source, "text")
-        .join(F.broadcast(spark.createDataFrame(chosen)), "source")
+        .join(F.broadcast(repeated.where(is_chosen)), "source")
         .select("hash", chunk.alias("chunk"))
         .distinct()
         .withColumn("ids", to_ids("chunk"))

@@ -18,7 +18,6 @@ surroundings, goes through the same steps again with whole windows as anchors.
 
 import re
 from dataclasses import dataclass
-from itertools import accumulate, takewhile
 from math import ceil
 
 import pyarrow as pa
@@ -28,14 +27,8 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.automaton import STRETCH, Automaton, build_automaton, find_stretches, merge_spans
 from lotledger.llm.batches import batch_udf
-from lotledger.llm.frames import (
-    SPACE,
-    read_table,
-    row_key,
-    store,
-    text_or_empty,
-    unused_name,
-)
+from lotledger.llm.budget import most_used
+from lotledger.llm.frames import SPACE, read_table, row_key, store, text_or_empty, unused_name
 from lotledger.operators.frames import use_all_cores
 from lotledger.operators.skew import lookup, shuffle_tasks
 
@@ -51,7 +44,6 @@ _CUT = pa.struct(
     ]
 )
 _SPACED_WORD = re.compile(rb"\S+\s*")
-_SLOTS_PER_TIER = 64
 
 
 @dataclass(frozen=True)
@@ -88,8 +80,9 @@ def remove_repeats(
     texts = texts.toDF(*_KEY, "text", "copies")
     candidates, reference = _find_reference(texts, window, gram=ceil(window / 3))
 
-    is_popular, shards = _most_used(reference, sharding)
-    shard = F.pmod(F.xxhash64("anchor"), shards).alias("shard")
+    budget = sharding.broadcast_words
+    is_popular, words = most_used(reference, "uses", "anchor", F.col("size"), budget)
+    shard = F.pmod(F.xxhash64("anchor"), words // sharding.shard_words + 1).alias("shard")
     automata = _broadcast_automata(reference.where(is_popular).select(shard, "text", "copies"))
     to_stream = candidates.where(is_popular).select(*_KEY, "start", "stop", shard)
     settled = _match_in_place(
@@ -157,17 +150,6 @@ def _find_reference(texts: DataFrame, window: int, gram: int) -> tuple[DataFrame
     return candidates, store(reference, "reference")
 
 
-def _most_used(reference: DataFrame, sharding: Sharding) -> tuple[Column, int]:
-    """A test for the most used anchors whose passages fit the broadcast, and their shard count."""
-    priority = F.floor(F.log2("uses")) * _SLOTS_PER_TIER + F.pmod("anchor", _SLOTS_PER_TIER)
-    sizes = sorted(reference.groupBy(priority).agg(F.sum("size")).collect(), reverse=True)
-    totals = accumulate(size for _, size in sizes)
-    fitting = list(takewhile(lambda words: words <= sharding.broadcast_words, totals))
-    if not fitting:
-        return F.lit(False), 1
-    return priority >= sizes[len(fitting) - 1][0], ceil(fitting[-1] / sharding.shard_words)
-
-
 def _automaton_of(shard: pa.Table) -> Automaton:
     texts = shard["text"].cast(pa.binary()).to_pylist()
     return build_automaton(zip(texts, shard["copies"].to_pylist()))
