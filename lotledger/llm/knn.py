@@ -107,10 +107,7 @@ def route(
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, x: total + F.pow(x, 2)))
     count, width, radius = data.agg(F.count("*"), F.max(F.size("vector")), F.max(norm)).first()
     sphere = _Sphere(width or 0, radius or 1.0)
-    sample = data.orderBy(F.xxhash64("id")).limit(min(tiling.pivots, isqrt(count))).toArrow()
-    pivots = np.unique(sphere.lift(sample["vector"].combine_chunks(), False), axis=0)
-    if not count:
-        pivots = np.zeros((1, sphere.width + 1))
+    pivots = _choose_pivots(data, count, sphere, min(tiling.pivots, isqrt(count) + 1))
     data = store(_with_cells(data, sphere, pivots, False), "data-cells")
     queries = store(_with_cells(queries, sphere, pivots, True), "query-cells")
 
@@ -175,6 +172,25 @@ def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
+def _choose_pivots(data: DataFrame, count: int, sphere: _Sphere, wanted: int) -> np.ndarray:
+    """Up to so many distinct pivots, and at least one, from a sample eight times as large.
+
+    Each is drawn by its squared distance from those before it, so that no cluster goes without.
+    """
+    draw = F.xxhash64("id")
+    # Thinned first, or each of many partitions would send its own first rows to one task.
+    thinned = data.where(F.pmod(draw, count // (16 * wanted) + 1) == 0)
+    sample = thinned.orderBy(draw).limit(8 * wanted).toArrow()["vector"].combine_chunks()
+    if not len(sample):
+        return np.zeros((1, sphere.width + 1))
+    points, random = sphere.lift(sample, False), np.random.default_rng(0)
+    pivots, gaps = [], np.full(len(points), 4.0)
+    while len(pivots) < wanted and gaps.any():
+        pivots.append(random.choice(points, p=gaps / gaps.sum()))
+        gaps = np.minimum(gaps, ((points - pivots[-1]) ** 2).sum(axis=1))
+    return np.array(pivots)
+
+
 def _with_cells(
     points: DataFrame, sphere: _Sphere, pivots: np.ndarray, are_queries: bool
 ) -> DataFrame:
