@@ -75,7 +75,8 @@ def drop_near_duplicates(
     kept = grouped.where(is_first).select(*key).distinct()
     rows = docs.select(*row_key(id_col, text_col), F.struct("*")).toDF(*key, "row")
     # Spark applies this limit before the shuffle too, so repeats of one row do not pile up.
-    copy = F.row_number().over(Window.partitionBy(*key).orderBy(F.col("row").cast("string")))
+    any_order = F.xxhash64(F.col("row").cast("string"))
+    copy = F.row_number().over(Window.partitionBy(*key).orderBy(any_order))
     single = rows.withColumn("copy", copy).where("copy = 1")
     return single.join(kept, key, "left_semi").select("row.*")
 
