@@ -49,7 +49,8 @@ def stream_topic(spark: SparkSession, location: str, batch_size: int | None = No
         options |= {"maxOffsetsPerTrigger": str(batch_size)} if batch_size else {}
         return from_kafka_rows(spark.readStream.format("kafka").options(**options).load())
     options = {"maxFilesPerTrigger": str(batch_size)} if batch_size else {}
-    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(**options)
+    # By default a stream passes over files that are a week older than the newest it has seen.
+    reader = spark.readStream.schema(MESSAGE_SCHEMA).options(maxFileAge="36500d", **options)
     return reader.parquet(location, recursiveFileLookup=True)
 
 

@@ -88,7 +88,7 @@ def stream_normalize_records(spark: SparkSession, data_dir: str) -> DataFrame:
     records = scratch_table(spark, "records", DELIVERED_RECORD_SCHEMA)
     quarantine = scratch_table(spark, "quarantine", QUARANTINE_SCHEMA)
     job = partial(append_records, records=records, quarantine=quarantine)
-    replay(Dataset(spark, data_dir).messages(), job)
+    replay(Dataset(spark, data_dir), job)
     return records.read()
 
 
@@ -102,7 +102,7 @@ def stream_upsert_merge(spark: SparkSession, data_dir: str) -> DataFrame:
         target=target,
         quarantine=scratch_table(spark, "quarantine", QUARANTINE_SCHEMA),
     )
-    replay(dataset.messages(), job, by_utc_month())
+    replay(dataset, job, by_utc_month())
     return target.read()
 
 
@@ -110,5 +110,5 @@ def stream_drop_resends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic into a table without its resent copies, and return that table."""
     sightings = scratch_table(spark, "first_sightings", SIGHTING_SCHEMA)
     job = partial(append_first_sightings, sightings=sightings)
-    replay(Dataset(spark, data_dir).messages(), job)
+    replay(Dataset(spark, data_dir), job)
     return sightings.read()

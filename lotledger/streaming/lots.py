@@ -182,7 +182,7 @@ def stream_new_lot_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     dataset = Dataset(spark, data_dir)
     alerts = scratch_table(spark, "new_lot_alerts", ALERT_SCHEMA)
     job = partial(alert_new_lots, target=known_lots(dataset.target()), alerts=alerts)
-    replay(dataset.messages(), job)
+    replay(dataset, job)
     return alerts.read()
 
 
@@ -191,12 +191,12 @@ def stream_cross_provider_pairs(spark: SparkSession, data_dir: str) -> DataFrame
     mentions = scratch_table(spark, "lot_mentions", MENTION_SCHEMA)
     pairs = scratch_table(spark, "provider_pairs", PAIR_SCHEMA)
     job = partial(pair_providers, mentions=mentions, pairs=pairs)
-    replay(Dataset(spark, data_dir).messages(), job)
+    replay(Dataset(spark, data_dir), job)
     return pairs.read()
 
 
 def stream_lot_survivors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and keep one surviving record per lot, whatever the order of arrival."""
     survivors = scratch_table(spark, "lot_survivors", SURVIVOR_SCHEMA)
-    replay(Dataset(spark, data_dir).messages(), partial(track_survivors, survivors=survivors))
+    replay(Dataset(spark, data_dir), partial(track_survivors, survivors=survivors))
     return current_survivors(survivors)

@@ -102,12 +102,12 @@ def sessions(activity: VersionedTable) -> DataFrame:
 def stream_ingest_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and count, per hour, what was delivered, skipped and rejected."""
     hourly = scratch_table(spark, "ingest_health", HOURLY_SCHEMA)
-    replay(Dataset(spark, data_dir).messages(), partial(count_outcomes, hourly=hourly))
+    replay(Dataset(spark, data_dir), partial(count_outcomes, hourly=hourly))
     return hourly_health(hourly)
 
 
 def stream_crawl_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the topic and group each key's messages into scraper visits."""
     activity = scratch_table(spark, "crawl_activity", ACTIVITY_SCHEMA)
-    replay(Dataset(spark, data_dir).messages(), partial(track_activity, activity=activity))
+    replay(Dataset(spark, data_dir), partial(track_activity, activity=activity))
     return sessions(activity)

@@ -1,6 +1,7 @@
 """Starting streams, and feeding them from an archived topic."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from lotledger.operators.frames import use_all_cores
 from lotledger.operators.skew import shuffle_tasks
 from lotledger.session import scratch_folder
 from lotledger.settings import settings
+from lotledger.sources.dataset import TOPIC, Dataset
 from lotledger.sources.files import Folder
 from lotledger.sources.topic import stream_topic
 
@@ -53,25 +55,27 @@ def catch_up(
         query.stop()
 
 
-def replay(archive: DataFrame, job: StreamJob, delivery: Column | None = None) -> None:
-    """Feed every message of an archived topic to a job, as one batch per delivery.
+def replay(dataset: Dataset, job: StreamJob, delivery: Column | None = None) -> None:
+    """Feed every message of the archived topic to a job, as one batch per delivery.
 
-    ``delivery`` numbers the deliveries; by default there are two, in the order of message ids.
-    Each is a folder of files that tasks read in parallel. The stream stops after each one and
-    resumes from its checkpoint, as it does when it runs on a schedule.
+    The stream stops after each delivery and resumes from its checkpoint, as it does when it runs on
+    a schedule. ``delivery`` numbers the deliveries, which takes a regrouped copy of the archive. By
+    default there are two, and an archive of several files is read where it lies.
     """
-    spark = archive.sparkSession
+    spark, archive = dataset.spark, dataset.messages()
     folder = Folder(spark, scratch_folder(spark, "replay"))
-    waiting, inbox = folder / "waiting", folder / "inbox"
-    delivery = _in_halves(archive) if delivery is None else delivery
-    numbered = use_all_cores(archive).withColumn("delivery", delivery)
-    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    files = archive.inputFiles()
+    if delivery is None and len(files) > 1:
+        parent, _, name = unquote(min(files)).rpartition("/")
+        # A stream takes a folder or a pattern, so the first file is named by a pattern.
+        topics = [f"{parent}/{{{name}}}", dataset.path(TOPIC)]
+    else:
+        topics = _deliver(archive, _in_halves(archive) if delivery is None else delivery, folder)
     # Each shuffle partition is a state store that nothing coalesces, so a small archive gets few.
     useful = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
     with settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, shuffle_tasks(spark)))}):
-        for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
-            waiting.move(name, inbox)
-            catch_up(spark, job, inbox.path, (folder / "checkpoint").path)
+        for topic in topics:
+            catch_up(spark, job, topic, (folder / "checkpoint").path)
 
 
 def by_utc_month() -> Column:
@@ -79,6 +83,16 @@ def by_utc_month() -> Column:
     return F.unix_date(F.trunc(utc_day("msg_time"), "month"))
 
 
+def _deliver(archive: DataFrame, delivery: Column, folder: Folder) -> Iterator[str]:
+    """Copy the archive by delivery, and yield an inbox each time that one more has arrived."""
+    waiting, inbox = folder / "waiting", folder / "inbox"
+    numbered = use_all_cores(archive).withColumn("delivery", delivery)
+    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
+        waiting.move(name, inbox)
+        yield inbox.path
+
+
 def _in_halves(archive: DataFrame) -> Column:
     middle = archive.agg(F.avg("msg_id")).first()[0]
     return (F.col("msg_id") > F.lit(middle)).cast("int")

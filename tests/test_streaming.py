@@ -1,15 +1,18 @@
 """Streams under late messages, restarts and batches that are delivered twice."""
 
+import os
 from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.types import StructType
 
 from lotledger.schema import DELIVERED_RECORD_SCHEMA, HOUSE, MESSAGE_SCHEMA, QUARANTINE_SCHEMA
+from lotledger.sources.dataset import TOPIC, Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
 from lotledger.streaming import loading, loading_sql, lots, monitoring, sinks
-from lotledger.streaming.runner import catch_up
+from lotledger.streaming.runner import catch_up, replay
 from tests.support import START, bag, frame, message, payload, record, run_sql, write_messages
 
 
@@ -195,6 +198,23 @@ def test_survivors_follow_the_time_sent_and_not_the_order_of_arrival(spark, feed
     assert bag(found) == bag([(3, "7", "1/5", 3), (2, "8", "a", 2)])
 
 
+def test_an_archive_of_several_files_is_replayed_in_place_whatever_their_age(spark, tmp_path):
+    archive = tmp_path / f"{TOPIC}.parquet"
+    for number in range(3):
+        write_messages(archive, [message(number, "{}")])
+    os.utime(archive / "0002.parquet", (10**9, 10**9))
+    seen = scratch_table(spark, "seen", StructType.fromDDL("msg_id long, file string"))
+
+    def job(messages):
+        files = messages.selectExpr("msg_id", "_metadata.file_name AS file")
+        return sinks.write_batches(files, seen)
+
+    replay(Dataset(spark, str(tmp_path)), job)
+
+    assert bag(seen.read(1)) == bag([(0, "0000.parquet")])
+    assert bag(seen.read()) == bag((number, f"000{number}.parquet") for number in range(3))
+
+
 def test_dropping_resends_keeps_one_of_the_copies_of_each_message(spark, data_dir):
     copies = {(k, v): ids for k, v, ids in bag(run_sql(loading_sql.COPIES_OF_MESSAGES, data_dir))}
     kept = loading.stream_drop_resends(spark, data_dir).collect()
