@@ -106,8 +106,9 @@ def match_join(
     if hot is None or hot.mild:
         return _join_directly(target, staged, how, rule, hot)
     (target, hot_target), (staged, hot_staged) = hot.split(target), hot.split(staged)
+    hot_target, hot_staged = shrink(hot_target, "target"), shrink(hot_staged, "staged")
     return _join_directly(target, staged, how, rule).unionByName(
-        _join_through_index(shrink(hot_target, "target"), shrink(hot_staged, "staged"), how, rule)
+        _join_through_index(hot_target, hot_staged, how, rule, hot.rows)
     )
 
 
@@ -186,7 +187,7 @@ def _join_directly(
 
 
 def _join_through_index(
-    target: DataFrame, staged: DataFrame, how: JoinType, rule: MatchRule
+    target: DataFrame, staged: DataFrame, how: JoinType, rule: MatchRule, at_most: int | None
 ) -> DataFrame:
     """Find which distinct word sets match, and then bring their rows together."""
     keys = _key_names(rule)
@@ -208,7 +209,7 @@ def _join_through_index(
     target, staged = target.drop(*keys, *sets), staged.drop(*keys, *sets)
 
     def unlinked(rows: DataFrame, signature: str) -> DataFrame:
-        return lookup(rows, links.select(signature).distinct(), [signature], "left_anti")
+        return lookup(rows, links.select(signature).distinct(), [signature], "left_anti", at_most)
 
     pieces = []
     if how in ("inner", "left", "full"):

@@ -27,12 +27,14 @@ class HotKeys:
 
     If there were too many to list, only the hottest are, and ``complete`` is false. They are
     ``mild`` if none has too many rows, each needs few cells, and all fill only a few per core.
+    ``rows`` is how many rows they hold together, if that is known.
     """
 
     keys: Sequence[str]
     listed: DataFrame
     complete: bool
     mild: bool = False
+    rows: int | None = None
 
     def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows that surely have an ordinary key, and all others."""
@@ -114,7 +116,8 @@ def list_hot_keys(keys: Sequence[str], counts: DataFrame) -> HotKeys | None:
         and load.max() <= _MILD_LOAD
         and load.sum() <= _CELLS_PER_TASK * spark.sparkContext.defaultParallelism
     )
-    return HotKeys(keys, spark.createDataFrame(listed), complete=True, mild=mild)
+    rows = int(left_rows.sum() + right_rows.sum())
+    return HotKeys(keys, spark.createDataFrame(listed), complete=True, mild=mild, rows=rows)
 
 
 def balanced_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
