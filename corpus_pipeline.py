@@ -5,6 +5,7 @@ the last return the columns that they were given, with ``n_chars`` following any
 An empty table stays empty, and NULL is allowed in every column.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from lotledger.llm.frames import read_table, store
 from lotledger.llm.secret_examples import starter_findings
 from lotledger.llm.tokenizer import tokenizer_file
 from lotledger.operators.frames import use_all_cores
+from lotledger.session import session_builder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -70,6 +72,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the packed pieces")
+    args = parser.parse_args()
+    run(session_builder().getOrCreate(), args.corpus).write.parquet(args.output)
+
+
 def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Rewrite the texts while the other columns are packed away, safe from the operator's names."""
     others = F.struct("*").dropFields("text").alias("others")
@@ -81,3 +92,7 @@ def _rewrite_texts(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -
     }
     columns = (changed.get(name, F.col("others")[name]).alias(name) for name in docs.columns)
     return rewritten.select(*columns)
+
+
+if __name__ == "__main__":
+    main()
