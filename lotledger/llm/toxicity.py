@@ -25,6 +25,7 @@ _PADDING_WORDS = 20
 _STEM_LENGTHS = range(4, 8)
 # A learned term is this many times as common in toxic texts, with at least this G statistic.
 _LEAST_LIFT, _LEAST_EVIDENCE = 10, 12
+_ODDS_AGAINST = 10_000
 _TERMS_IN_MEMORY = 500_000
 _MATCHES = pa.struct(
     [("n_words", pa.int64()), ("terms", pa.list_(pa.int32())), ("density", pa.float64())]
@@ -154,27 +155,30 @@ def _telling_terms(examples: DataFrame, max_terms: int) -> dict[str, float]:
         f" + clean * ln(greatest(clean, 1) / ((toxic + clean) * {1 - share}D)))"
     )
     expected = F.col("clean") * (toxic / clean)
+    precision = 1 - expected / F.col("toxic")
+    # Among so many words some look telling by chance, so thin evidence earns little weight.
+    belief = 1 / (1 + _ODDS_AGAINST * F.exp(-evidence / 2))
     telling = (
         counts.where((F.col("toxic") >= _LEAST_LIFT * expected) & (evidence >= _LEAST_EVIDENCE))
         .orderBy(evidence.desc(), "term")
         .limit(max_terms)
-        .select("term", "toxic", (F.col("toxic") - expected - 1) / (F.col("toxic") + 1))
+        .select("term", "toxic", precision * belief)
         .collect()
     )
-    # A stem that owes nearly all its texts to one longer term would only add false matches.
+    # A stem that owes nearly all its sightings to one longer term would only add false matches.
     longer = Counter()
-    for term, texts, _ in telling:
-        for stem in _stems({term}) - {term}:
-            longer[stem] = max(longer[stem], texts)
-    return {term: weight for term, texts, weight in telling if longer[term] < 0.9 * texts}
+    for term, seen, _ in telling:
+        for stem in set(_stems({term})) - {term}:
+            longer[stem] = max(longer[stem], seen)
+    return {term: weight for term, seen, weight in telling if longer[term] < 0.9 * seen}
 
 
-def _stems(words: set[str]) -> set[str]:
-    return {word[:n] + "+" for n in _STEM_LENGTHS for word in words if len(word) > n}
+def _stems(words: set[str]) -> list[str]:
+    return [word[:n] + "+" for n in _STEM_LENGTHS for word in words if len(word) > n]
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts of each label each word and stem occurs, summed within the task."""
+    """Per label, how often each word and stem occurs among the distinct words of each text."""
 
     def drained(toxic: int) -> pa.RecordBatch:
         terms, counts[toxic] = counts[toxic], Counter()
@@ -185,7 +189,7 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for toxic, text in zip(batch["toxic"].to_pylist(), batch["text"]):
             words = set(folding.words(text.as_py()))
-            counts[toxic].update(words | _stems(words))
+            counts[toxic].update([*words, *_stems(words)])
             if len(counts[toxic]) > _TERMS_IN_MEMORY:
                 yield drained(toxic)
     yield from map(drained, (0, 1))
