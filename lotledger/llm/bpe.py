@@ -47,7 +47,7 @@ def encode(
     ``shared_bytes`` bounds the text of the broadcast chunks; neither changes a result.
 
     A NULL or empty text has no ids. Every row stays, repeated ones too, and a column that has the
-    name of a new one is replaced.
+    name of a new one is replaced. An empty table stays empty.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     texts = docs.select(text_or_empty(text_col).alias("text"))

@@ -60,7 +60,7 @@ def render_turns(
     marker as one token.
 
     A NULL role, text, part or list of parts is empty. Every row stays, repeated ones too, and a
-    column that has the name of a new one is replaced.
+    column that has the name of a new one is replaced. No text is shortened, however long.
     """
     definition = broadcast_tokenizer(turns.sparkSession, tokenizer_path)
 
@@ -85,7 +85,7 @@ def assemble(rendered: DataFrame, max_turns: int = 1024) -> DataFrame:
 
     A longer conversation than ``max_turns`` gives several rows, made by different tasks, whose
     order is that of (``segment``, ``piece``). Turns without a number end the first segment, and
-    ties go by role and text. A NULL ``conv_id`` is one conversation.
+    ties go by role and text. A NULL ``conv_id`` is one conversation, and no turns give no rows.
     """
     segment = F.expr(f"greatest(bigint(turn), 0) DIV {max_turns}").alias("segment")
     turns = rendered.select("conv_id", segment, "turn", "role", *_RENDERED.names)

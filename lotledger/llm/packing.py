@@ -36,7 +36,7 @@ def cut_pieces(
     Only a longer document is cut, and only its first piece is short. A row has the document's id,
     ``piece`` (from 0), ``start``, ``length``, ``ids`` as little-endian 32-bit numbers, and their
     ``ids_crc32``. A NULL or empty text is one piece that holds ``end_id``. Repeated rows give
-    repeated pieces, and other columns are ignored.
+    repeated pieces, other columns are ignored, and an empty table gives none.
     """
     definition = broadcast_tokenizer(docs.sparkSession, tokenizer_path)
     to_ids = batch_udf(lambda: BatchTokenizer(definition.value).encode, pa.binary(), 2**21)
@@ -64,6 +64,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
 
     Sequences are numbered from 0. Every row is placed once, repeated ones too, and columns of
     those two names are replaced. A length that is NULL or not from 1 to ``capacity`` is an error.
+    Pieces of equal length take their slots in stored order, and an empty table stays empty.
     """
     spark = pieces.sparkSession
     length = F.col(length_col).cast("long").alias("length")

@@ -69,7 +69,7 @@ def scan_secrets(
     A finding has its ``start`` in characters from 0, its ``length``, the share of trees that vote
     for it as ``score``, and ``is_secret`` from ``threshold`` up. Only secrets are masked. A NULL
     text has no findings and stays NULL, and a NULL path counts as empty. Every row stays, repeated
-    ones too, and columns of those two names are replaced.
+    ones too, and columns of those two names are replaced. An empty table stays empty.
     """
     names = [unused_name(docs, name) for name in ("values", "gaps", "features", "scores", "ends")]
     values, gaps, _, scores, ends = map(F.col, names)

@@ -52,6 +52,7 @@ def near_duplicates(
     Fingerprints link at up to ``max_distance`` differing bits, and a group is named by the smallest
     id that links reach. Texts without words share fingerprint 0 and so a group. Repeated rows are
     repeated, a NULL id names a group only if it has no other, and other columns are ignored.
+    Texts of any length are read whole, and an empty table stays empty.
     """
     return _grouped(docs, shingle_words, max_distance, id_col, text_col).select(
         F.col("id").alias(id_col), "fingerprint", F.col("first.id").alias("component_id")

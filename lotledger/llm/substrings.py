@@ -71,7 +71,8 @@ def remove_repeats(
     ``n_words`` before the cut, ``n_removed``, and the word ranges in ``removed_spans``.
 
     Every row stays. A text that loses nothing is unchanged, so NULL stays NULL and has no words.
-    Repeated rows are copies like any others, and ids may be NULL or repeated.
+    Repeated rows are copies like any others, and ids may be NULL or repeated. Texts of any length
+    are read whole, and an empty table stays empty.
     """
     if window < 1:
         raise ValueError("A window holds at least one word.")

@@ -22,7 +22,7 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
     """The closed syncmers of a text in order, as an array of (``position`` in words, ``hash``).
 
     A text that has words but no syncmer gets one anchor for all its words. A text that is NULL or
-    has no words gets none.
+    has no words gets none. Where inner runs tie for the smallest hash, one at an edge suffices.
     """
     if not 0 < s < k:
         raise ValueError("The inner length s must be from 1 to k - 1.")
@@ -46,7 +46,8 @@ def anchors(text: Column, k: int = 8, s: int = 2) -> Column:
 def fingerprint(docs: DataFrame, text_col: str = "text", k: int = 8, s: int = 2) -> DataFrame:
     """``docs`` with the :func:`anchors` of each whole text. Nothing is shuffled.
 
-    Every row stays, repeated ones too, and a column named ``anchors`` is replaced.
+    Every row stays, repeated ones too, and a column named ``anchors`` is replaced. An empty table
+    stays empty.
     """
     return docs.withColumn("anchors", anchors(F.col(text_col), k, s))
 

@@ -38,7 +38,7 @@ def score_toxicity(
     """``docs`` with each whole text's ``score``, and ``predicted`` as 1 from ``threshold`` up.
 
     A NULL or empty text scores 0. Every row stays, repeated ones too, and columns of those two
-    names are replaced.
+    names are replaced. An empty table stays empty.
     """
     scored = _with_score(docs, "score", lexicon, text_col)
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

@@ -56,7 +56,7 @@ def derive(
     - ``not_response`` or ``malformed``, as a NULL or empty value is: there is neither.
 
     Every row stays, and repeated ones get the same records. A column that has the name of a new
-    one is replaced.
+    one is replaced. Pages of any length are read whole, and an empty table stays empty.
     """
 
     def apply(batch: pa.Array) -> pa.Array:

@@ -12,6 +12,7 @@ from typing import BinaryIO, NamedTuple
 RECORD_END = b"\r\n\r\n"
 
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
+_CONTENT_LENGTH = re.compile(rb"content-length:\s*(\d{1,10})\s*", re.IGNORECASE)
 _FOLDED_LINE = re.compile(r"\r?\n[ \t]+")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
 _UNSEEN = re.compile(
@@ -77,9 +78,8 @@ def split_records(stream: BinaryIO) -> Iterator[bytes]:
             head, length = [line], 0
             while head[-1].strip():
                 head.append(stream.readline())
-                name, _, value = head[-1].partition(b":")
-                if name.lower() == b"content-length" and value.strip().isdigit():
-                    length = min(int(value), 2**31)
+                if stated := _CONTENT_LENGTH.fullmatch(head[-1]):
+                    length = int(stated[1])
             yield b"".join([*head, stream.read(length), RECORD_END])
 
 
