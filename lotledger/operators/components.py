@@ -6,28 +6,35 @@ logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, "In-datab
 component analysis", ICDE 2020). No neighbour list is ever gathered in one place.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.skew import lookup
 from lotledger.session import materialize
 
+_EDGES_PER_TASK = 20_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """Each ``node`` of a two-column table of links, and one member that names its ``component``.
 
     Links have no direction. A node that is only linked to itself is not returned.
     """
-    edges = _simple_edges(links.toDF("a", "b"))
+    edges = materialize(_simple_edges(links.toDF("a", "b")))
     passes = []
     while edge_count := edges.count():
+        # The graph shrinks fast, and its last passes are not worth a task per shuffle partition.
+        tasks = ceil(edge_count / _EDGES_PER_TASK)
+        edges = edges.coalesce(tasks)
         # A star takes two passes in the same order to collapse, so each order serves twice.
         parents = _parents(edges, seed=len(passes) // 2)
         passes.append((parents, 2 * edge_count))
         for end in ("a", "b"):
             edges = lookup(edges, parents.toDF(end, "parent"), [end], "inner", edge_count)
             edges = edges.drop(end).withColumnRenamed("parent", end)
-        edges = _simple_edges(edges)
+        edges = materialize(_simple_edges(edges).coalesce(tasks))
 
     labels = edges.toDF("node", "component")
     for parents, most_nodes in reversed(passes):
@@ -53,7 +60,7 @@ def components_by_shared_tag(memberships: DataFrame) -> DataFrame:
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
     ordered = edges.where("a != b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b")
-    return materialize(ordered.distinct())
+    return ordered.distinct()
 
 
 def _parents(edges: DataFrame, seed: int) -> DataFrame:
