@@ -162,11 +162,11 @@ def _grouped(
     prints = store(prints.toDF("id", "id_hash", "text_hash", "fingerprint"), "simhashes")
     count = prints.count()
     components = connected_components(link_fingerprints(prints, max_distance))
-    labelled = lookup(
-        prints, components.toDF("fingerprint", "component"), ["fingerprint"], at_most=count
-    )
+    components = store(components.toDF("fingerprint", "component"), "components")
+    labelled = lookup(prints, components, ["fingerprint"], at_most=count)
     labelled = labelled.withColumn("component", F.coalesce("component", "fingerprint"))
-    labelled = store(labelled, "components")
+    labelled = store(labelled, "members")
     first = F.min(F.struct(F.isnull("id").alias("unnamed"), "id", "text_hash")).alias("first")
-    firsts = labelled.groupBy("component").agg(first)
+    # Stored apart, so that adaptive execution may split a group that is too small to be salted.
+    firsts = store(labelled.groupBy("component").agg(first), "firsts")
     return lookup(labelled, firsts, ["component"], "inner", at_most=count)
