@@ -81,6 +81,19 @@ def centimetres(size: ColumnOrName) -> tuple[Column, Column, Column]:
     return side(1), side(2), side(3)
 
 
+def whole_millimetres(size: ColumnOrName) -> tuple[Column, Column]:
+    """Height and width of a compact size text in mm, rounded half up. NULL for any other text."""
+    unit = F.regexp_extract(size, _STORED_SIZE, 4)
+    factor = F.when(unit == "mm", 1).when(unit == "m", 1000).otherwise(10)
+
+    def side(group: int) -> Column:
+        # Decimals keep a half exact, and digits beyond a tenth of a millimetre cannot tip it.
+        digits = F.regexp_extract(F.regexp_extract(size, _STORED_SIZE, group), r"\d+\.?\d{0,4}", 0)
+        return F.round(digits.try_cast("decimal(13, 4)") * factor).cast("bigint")
+
+    return side(1), side(2)
+
+
 def stated_size(text: ColumnOrName) -> Column:
     """The first well-formed size in a scraped text, lower-cased, or NULL: '30 1/2 x 40 cm'.
 
