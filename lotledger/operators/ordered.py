@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.skew import find_hot_keys, shuffle_tasks
@@ -24,6 +24,18 @@ def walk_groups(rows: DataFrame, group: Sequence[str], order: Sequence[str]) ->
     return _walk(ordinary, group, order).unionByName(_walk_in_chunks(crowded, group, order))
 
 
+def walked_median() -> Column:
+    """An aggregate over a group that was walked in order of ``value``: its exact weighted median.
+
+    For an even total that is the mean of the middle two.
+    """
+    low, high = (
+        F.expr(f"min(if(running >= {position}, value, NULL))")
+        for position in ("(total + 1) div 2", "total div 2 + 1")
+    )
+    return (low + high) / 2
+
+
 def _walk(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
     in_order = Window.partitionBy(*group).orderBy(*order)
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)

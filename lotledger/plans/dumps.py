@@ -46,11 +46,18 @@ def rebuild(
         merge_into(target, staging.read())
 
 
-def read_prices(listings: DataFrame) -> DataFrame:
-    """One row per listing and price: the scraped ``text``, its ``amounts`` and ``currency``."""
-    texts = listings.unpivot(_LISTING_ID, PRICE_COLUMNS, "field_name", "text")
-    return evaluate_once(texts, "amounts", price_amounts("text")).withColumn(
-        "currency", F.when(F.col("amounts").isNotNull(), price_currency("text"))
+def read_prices(listings: DataFrame, *keep: str) -> DataFrame:
+    """One row per listing and price: the scraped ``text``, its ``amounts`` and ``currency``.
+
+    ``low_amount`` and ``high_amount`` are the first and last amount. Columns to ``keep`` stay.
+    """
+    texts = listings.unpivot([*_LISTING_ID, *keep], PRICE_COLUMNS, "field_name", "text")
+    return evaluate_once(texts, "amounts", price_amounts("text")).withColumns(
+        {
+            "currency": F.when(F.col("amounts").isNotNull(), price_currency("text")),
+            "low_amount": F.element_at("amounts", 1).cast("double"),
+            "high_amount": F.element_at("amounts", -1).cast("double"),
+        }
     )
 
 
@@ -189,11 +196,7 @@ def normalize_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 def parse_price_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each scraped price read strictly, as a currency and its first and last amount."""
     return read_prices(_listings(spark, data_dir)).select(
-        *_LISTING_ID,
-        "field_name",
-        "currency",
-        F.element_at("amounts", 1).cast("double").alias("low_amount"),
-        F.element_at("amounts", -1).cast("double").alias("high_amount"),
+        *_LISTING_ID, "field_name", "currency", "low_amount", "high_amount"
     )
 
 

@@ -1,6 +1,6 @@
 """Typed views of the records, and the price reports built on them."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import real_date
@@ -16,7 +16,7 @@ from lotledger.functions.text import (
 )
 from lotledger.operators.frames import use_all_cores
 from lotledger.operators.normalize import normalize_messages
-from lotledger.operators.ordered import walk_groups
+from lotledger.operators.ordered import walk_groups, walked_median
 from lotledger.schema import ARTIST, HOUSE, MATCH_KEYS, MATCH_TEXTS
 from lotledger.session import materialize, scratch_folder
 from lotledger.sources.dataset import Dataset
@@ -135,10 +135,6 @@ def yearly_results(records: DataFrame) -> DataFrame:
         .groupBy(ARTIST, F.year(real_date("sale_date")).alias("sale_year"), "value")
         .agg(F.count("*").alias("lots"), F.count(price).alias("weight"))
     )
-
-    def price_at(position: str) -> Column:
-        return F.min(F.when(F.expr(f"running >= {position}"), price))
-
     return (
         walk_groups(materialize(lots_per_price), group, ["value"])
         .groupBy(*group)
@@ -146,7 +142,7 @@ def yearly_results(records: DataFrame) -> DataFrame:
             F.sum("lots").alias("lots"),
             F.sum("weight").alias("priced_lots"),
             F.sum(price * F.col("weight")).alias("total_usd"),
-            ((price_at("(total + 1) div 2") + price_at("total div 2 + 1")) / 2).alias("median_usd"),
+            walked_median().alias("median_usd"),
             F.max(price).alias("top_usd"),
         )
     )

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from lotledger.plans import backlog, dumps, market
+from lotledger.plans import backlog, currencies, dumps, market
 from lotledger.schema import HOUSE
 from tests.support import START, bag, frame, message, payload, record, write_tables
 
@@ -70,3 +70,28 @@ def test_labels_collide_if_they_differ_in_more_than_their_spelling(spark, tmp_pa
     )
     expected = [("1", "12", "2021-03-05", 3, 2, "12", "12a")]
     assert bag(dumps.lot_number_collisions(spark, folder)) == bag(expected)
+
+
+def test_prices_convert_at_the_median_rate_of_the_nearest_year(spark, tmp_path):
+    quoted = [("1", 2018, "$110"), ("2", 2018, "$130"), ("2", 2018, "$90"), ("3", 2022, "$150")]
+    in_euros = [("1", 2018), ("2", 2018), ("3", 2022), ("4", 2020), ("5", 2021), ("6", None)]
+
+    def dump(source: str, rows: list[tuple]) -> list[dict]:
+        days = (year and f"05 Mar {year}" for _, year, _ in rows)
+        return [
+            payload(source, title="Boat", lot=lot, sale_date=day, estimate_price=price)
+            | {"scrape_id": number}
+            for number, ((lot, _, price), day) in enumerate(zip(rows, days))
+        ]
+
+    foreign = [*((lot, year, "€100 - 200") for lot, year in in_euros), ("7", 2018, "£100")]
+    folder = write_tables(
+        tmp_path, mutualart_lots=dump("mutualart", quoted), artsy_lots=dump("artsy", foreign)
+    )
+    prices = currencies.convert_prices_to_usd(spark, folder)
+    estimates = prices.where("record_source = 'artsy' AND field_name = 'estimate_price'")
+    early, late, unknown = (2018, 1.2, 120.0, 240.0), (2022, 1.5, 150.0, 300.0), (None,) * 4
+    expected = enumerate([early, early, late, early, late, unknown, unknown])
+    assert bag(estimates.drop("record_source", "field_name", "currency")) == bag(
+        (number, *converted) for number, converted in expected
+    )
