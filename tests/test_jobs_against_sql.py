@@ -5,6 +5,8 @@ import pytest
 from lotledger.plans import (
     backlog,
     backlog_sql,
+    currencies,
+    currencies_sql,
     dumps,
     dumps_sql,
     identity,
@@ -23,8 +25,12 @@ from lotledger.plans import (
     merge_sql,
     profiling,
     profiling_sql,
+    sale_dates,
+    sale_dates_sql,
     sync,
     sync_sql,
+    valuation,
+    valuation_sql,
 )
 from lotledger.settings import MAX_ROWS_PER_KEY, settings
 from lotledger.streaming import loading, loading_sql, lots, lots_sql, monitoring, monitoring_sql
@@ -94,6 +100,9 @@ STATEMENTS = {
     market.artist_year_results: market_sql.YEARLY_RESULTS,
     market.house_year_results: market_sql.HOUSE_RESULTS,
     market.repeat_sales: market_sql.RESALES,
+    valuation.comparable_sales: valuation_sql.COMPARABLES,
+    currencies.convert_prices_to_usd: currencies_sql.DOLLAR_PRICES,
+    sale_dates.fill_missing_sale_dates: sale_dates_sql.UNDATED_RECORDS,
     loading.stream_normalize_records: loading_sql.DELIVERED_RECORDS,
     loading.stream_upsert_merge: loading_sql.MONTHLY_MERGED_TARGET,
     monitoring.stream_ingest_health: monitoring_sql.HOURLY_HEALTH,
@@ -120,6 +129,9 @@ SKEW_SENSITIVE = [
     identity.organization_name_containment,
     market.lot_price_history,
     market.artist_year_results,
+    valuation.comparable_sales,
+    currencies.convert_prices_to_usd,
+    sale_dates.fill_missing_sale_dates,
     lots.stream_cross_provider_pairs,
 ]
 
