@@ -59,6 +59,11 @@ def merge_into(
     return rewrite_affected(target, staged, change, rule, base, **notes)
 
 
+def merge_best_into(target: VersionedTable, staged: DataFrame) -> Version:
+    """Like :func:`merge_into`, but each stored row takes its best match only and stays one row."""
+    return rewrite_affected(target, staged, lambda stored, _: upsert_best_match(stored, staged))
+
+
 def delete_from(
     target: VersionedTable, staged: DataFrame, rule: MatchRule = STRICT_RULE
 ) -> Version:
@@ -172,7 +177,7 @@ def upsert_without_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert so that repeated or competing staged records do not multiply stored rows."""
     dataset = Dataset(spark, data_dir)
     target = dataset.working_table()
-    target.rewrite(lambda stored: upsert_best_match(stored, dataset.staging()))
+    merge_best_into(target, dataset.staging())
     return target.read()
 
 

@@ -58,6 +58,16 @@ def test_a_merge_finds_the_files_by_the_keys_of_its_own_rule(spark, table_of_man
     assert bag(merged_rows(table_of_many_files, version)) == bag([record(lot="3", title="new")])
 
 
+def test_a_best_match_merge_leaves_the_files_of_other_lots_alone(spark, table_of_many_files):
+    best, new = record(lot="3", title="a"), record(lot="99")
+    staged = frame(spark, [record(lot="3", title="b"), best, new, new])
+    with settings(spark, {SMALL_FILE_BYTES: "0"}):
+        version = merge.merge_best_into(table_of_many_files, staged)
+    assert sum("/export/" in path for path in version.paths) == 39
+    others = [record(lot=str(lot)) for lot in range(40) if lot != 3]
+    assert bag(table_of_many_files.read()) == bag([*others, best, new])
+
+
 def test_a_merge_folds_small_files_into_its_output(spark, table_of_many_files):
     table = table_of_many_files
     assert len(merge_into(table, frame(spark, [])).paths) == 1
