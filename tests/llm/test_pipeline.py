@@ -1,14 +1,17 @@
 """Each stage's decisions take effect, and clean documents pass untouched."""
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from tokenizers import Tokenizer
 
 import corpus_pipeline
 from lotledger.llm.frames import read_table, store
 from lotledger.llm.tokenizer import tokenizer_file
-from tests.llm.corpus import prose, with_columns
+from tests.llm.corpus import ODD_TEXTS, prose, with_columns
 
 
 def write_corpus(folder, rows: list[tuple]) -> str:
@@ -64,5 +67,22 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
         assert library.decode(ids[:-1].tolist()) == (text or "")
 
 
+@pytest.mark.parametrize(("name", "stage"), corpus_pipeline.STAGES)
+def test_a_stage_takes_odd_rows_that_no_earlier_stage_has_cleared(spark, tmp_path, name, stage):
+    rows = [*enumerate(ODD_TEXTS), *[(None, "said twice")] * 2, (3, prose(1, 60_000))]
+    folder = write_corpus(tmp_path, rows)
+    clashing = ["score", "row", "copy", "others", "old_size", "n_removed", "_work", "piece"]
+    docs = with_columns(read_table(spark, folder, "documents"), *clashing)
+    result = stage(spark, docs, folder).collect()
+    if name == "best_fit_packing":
+        opened = Counter(row.doc_id for row in result if row.piece == 0)
+        assert opened == Counter(doc_id for doc_id, _ in rows)
+        assert [row.length for row in result if row.doc_id in (0, 1)] == [1, 1]
+    elif name == "simhash_near_dedup":
+        assert Counter(result) == {row: 1 for row in docs.collect() if row.doc_id not in (1, 2)}
+    else:
+        assert Counter(result) == Counter(docs.collect())
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [])).collect() == []
