@@ -2,7 +2,8 @@
 
 A stage takes (spark, docs, sf_dir), where ``sf_dir`` is the folder of the input tables. All but
 the last return the columns that they were given, with ``n_chars`` following any change of a text.
-An empty table stays empty, and NULL is allowed in every column.
+Further columns pass through, also under a name that an operator uses itself. In every stage an
+empty table stays empty, NULL is allowed in any column, and a text of any length is read whole.
 """
 
 import argparse
@@ -20,17 +21,27 @@ from lotledger.session import session_builder
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the lexicon learned from the folder's labels rejects. Texts without words stay."""
+    """Drop what the lexicon learned from the folder's labels rejects.
+
+    A score right at the threshold is rejected. Texts without words stay, and repeated rows stay
+    or go together.
+    """
     return toxicity.drop_toxic(use_all_cores(docs), toxicity.corpus_lexicon(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each SimHash group: the smallest id. Texts without words are one group."""
+    """Keep one row of each SimHash group: the smallest id, with NULL as the largest.
+
+    A hash of the row decides between equal ids. Texts without words are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out repeats of 35 words or more. A document goes only if that takes its last word."""
+    """Cut out every occurrence of a repeat of 35 words or more, repeated rows included.
+
+    A document goes only if that takes its last word, so NULL and empty texts stay as they are.
+    """
 
     def cut(texts: DataFrame) -> DataFrame:
         shortened = substrings.remove_repeats(texts, window=35)
@@ -40,7 +51,10 @@ def remove_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask credentials, with the source as a document's path. Every row stays."""
+    """Mask credentials, with the source as a document's path.
+
+    Every row stays, repeated ones too. A text without secrets is unchanged, and so is NULL.
+    """
     forest = secret_scan.train_forest(starter_findings(spark))
 
     def mask(texts: DataFrame) -> DataFrame:
@@ -51,7 +65,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each piece of each document, with its token ids and its place in a 2,048-token sequence."""
+    """Each piece of each document, with its token ids and its place in a 2,048-token sequence.
+
+    A NULL or empty text is one piece of one token, and repeated rows give repeated pieces. Of the
+    given columns only ``doc_id`` is returned.
+    """
     return packing.pack(packing.cut_pieces(docs, tokenizer_file(packing.TOKENIZER)))
 
 
