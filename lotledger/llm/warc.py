@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.batches import batch_udf
-from lotledger.llm.frames import with_fields
+from lotledger.llm.frames import store, with_fields
 from lotledger.llm.warc_format import (
     RECORD_END,
     Message,
@@ -40,6 +40,8 @@ _DERIVED = pa.struct(
 )
 _HTML_TYPES = ("", "text/html", "application/xhtml+xml")
 _BATCH_BYTES = 2**22
+# A gzip member ends in the highest byte of its size, which is zero below 16 MB.
+_MEMBER_END = b"\0"
 
 
 def derive(
@@ -86,13 +88,40 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_warc(records: DataFrame, record_col: str, path: str, compression: str = "gzip") -> None:
-    """Write the records that are not NULL to a new folder, as one archive per partition."""
-    record = F.col(record_col)
-    # The text writer passes any bytes through, and puts the record's end back as its line end.
-    unended = F.substring(record, 1, F.length(record) - len(RECORD_END)).cast("string")
-    records.where(record.isNotNull()).select(unended).write.text(
-        path, compression=compression, lineSep=RECORD_END.decode()
-    )
+    """Write the records that are not NULL to a new folder, as one archive per partition.
+
+    ``compression`` is gzip or none. Each record is gzipped on its own, which archive readers rely
+    on to fetch one by its offset. The files keep the names that Spark gives them.
+    """
+    if compression not in ("gzip", "none"):
+        raise ValueError("An archive's compression is gzip or none.")
+    record, ending = F.col("record"), RECORD_END
+    records = records.select(F.col(record_col).cast("binary").alias("record")).dropna()
+    if compression == "gzip":
+        records = records.withColumn("record", batch_udf(lambda: _gzip_each, pa.binary())(record))
+        ending = _MEMBER_END
+    # The text writer passes any bytes through, and puts their ending back as its line end.
+    unended = F.substring(record, 1, F.length(record) - len(ending)).cast("string")
+    records.select(unended).write.text(path, compression="none", lineSep=ending.decode())
+
+
+def build_derivatives(spark: SparkSession, archives: str, output: str) -> DataFrame:
+    """Write the metadata and the text records of ``archives`` to two new folders in ``output``.
+
+    They are named ``metadata`` and ``conversion``. Returns the other columns of :func:`derive` with
+    each source's ``path``, which tell what became of every record.
+    """
+    derived = store(derive(read_warc(spark, archives)).drop("record"), "derivatives")
+    for kind in ("metadata", "conversion"):
+        write_warc(derived, f"{kind}_record", f"{output}/{kind}")
+    return derived.select("path", *_LINKS)
+
+
+def _gzip_each(records: pa.Array) -> pa.Array:
+    members = (gzip.compress(record, 6, mtime=0) for record in records.to_pylist())
+    empty = gzip.compress(b"", mtime=0)
+    ended = [member if member.endswith(_MEMBER_END) else member + empty for member in members]
+    return pa.array(ended, pa.binary())
 
 
 def _record_batches(content: bytes) -> Iterator[list[bytes | None]]:

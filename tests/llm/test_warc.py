@@ -8,10 +8,11 @@ import gzip
 import hashlib
 import json
 import time
+import zlib
 
 import pytest
 
-from lotledger.llm.warc import derive, read_warc, write_warc
+from lotledger.llm.warc import build_derivatives, derive, read_warc, write_warc
 from lotledger.llm.warc_format import read_page
 from tests.llm.corpus import prose, with_columns
 
@@ -116,6 +117,31 @@ def test_archives_round_trip(spark, tmp_path, compression):
     assert sorted(row.record for row in read) == sorted(sources)
 
 
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    sources = [response(b"small"), response(b"x" * 2**24, number=2), response(b"", number=3)]
+    write_warc(records(spark, sources).coalesce(1), "record", str(tmp_path / "out"))
+    (archive,) = (tmp_path / "out").glob("part-*")
+    rest, members = archive.read_bytes(), []
+    while rest:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+        members.append(inflater.decompress(rest))
+        rest = inflater.unused_data
+    assert [sha1(member) for member in members if member] == list(map(sha1, sources))
+
+
+def test_derivative_archives_hold_the_records_that_their_account_names(spark, tmp_path):
+    picture = response(b"\x89PNG", "Content-Type: image/png", number=2)
+    sources = [response(PAGE.encode(), HTML), picture, response(b"", kind="request", number=3)]
+    (tmp_path / "crawl.warc").write_bytes(b"".join(sources))
+    account = build_derivatives(spark, str(tmp_path / "crawl.warc"), str(tmp_path)).collect()
+    assert [row.status for row in account] == ["converted", "not_text", "not_response"]
+    for kind, count in (("metadata", 2), ("conversion", 1)):
+        written = read_warc(spark, str(tmp_path / kind)).collect()
+        heads = [checked(row.record)[0] for row in written]
+        links = [(fields["WARC-Record-ID"], fields["WARC-Refers-To"]) for fields in heads]
+        assert links == [(row[f"{kind}_id"], row.refers_to) for row in account[:count]]
+
+
 def test_a_damaged_archive_gives_its_sound_records_and_a_null(spark, tmp_path):
     members = [gzip.compress(response(b"page", number=n)) for n in range(2)]
     (tmp_path / "cut.warc.gz").write_bytes(members[0] + members[1][:60])
