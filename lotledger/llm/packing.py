@@ -79,6 +79,21 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY, length_col: str = "length"
     return ranked.join(slots, in_slot).select(placed.alias("piece")).select("piece.*")
 
 
+def join_sequences(packed: DataFrame, id_col: str = "doc_id") -> DataFrame:
+    """The packed rows of :func:`cut_pieces` as a trainer reads them: one row per ``sequence_id``.
+
+    It has the ``ids`` of its pieces in a row, unpadded, and lists those ``pieces`` by offset, so
+    that attention can be masked between documents. The capacity bounds what a row gathers.
+    """
+    piece = F.struct("offset", "length", id_col, "piece", "ids")
+    gathered = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("all"))
+    return gathered.select(
+        "sequence_id",
+        F.aggregate("all.ids", F.lit(b""), lambda done, ids: F.concat(done, ids)).alias("ids"),
+        F.transform("all", lambda placed: placed.dropFields("ids")).alias("pieces"),
+    )
+
+
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies, once all are packed into 2,048-token sequences."""
     docs = use_all_cores(read_table(spark, data_dir, "documents").select("doc_id", "text"))

@@ -82,6 +82,22 @@ def test_pieces_hold_every_token_of_odd_long_and_repeated_rows(spark):
     count_gapless_sequences(rows, 64)
 
 
+def test_documents_can_be_read_back_from_the_joined_sequences(spark):
+    path = tokenizer_file(packing.TOKENIZER)
+    texts = [None, *(prose(size, size) for size in range(0, 90, 7))]
+    packed = packing.pack(packing.cut_pieces(documents(spark, texts), path, 32), 32)
+    parts = defaultdict(dict)
+    for sequence in packing.join_sequences(packed).collect():
+        ids = np.frombuffer(sequence.ids, "<u4").tolist()
+        assert len(ids) == sum(piece.length for piece in sequence.pieces) <= 32
+        for offset, length, doc_id, piece in sequence.pieces:
+            parts[doc_id][piece] = ids[offset : offset + length]
+    library = Tokenizer.from_file(path)
+    for doc_id, text in enumerate(texts):
+        *tokens, end = (token for _, ids in sorted(parts[doc_id].items()) for token in ids)
+        assert (library.decode(tokens), end) == (text or "", 0)
+
+
 def test_one_length_may_hold_most_pieces_and_other_columns_stay(spark):
     pieces = spark.range(9_000).select(F.expr("if(id % 3 > 0, 7, id % 50 + 1) AS length"))
     rows = packing.pack(with_columns(pieces, "rank", "lane", "offset", "a.b"), 50).collect()
