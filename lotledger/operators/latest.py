@@ -1,57 +1,61 @@
 """An upsert for scrapes that repeat: each lot ends as one row, however often it is merged."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import replace
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.text import all_known, any_of, word_set
-from lotledger.operators.matching import MatchRule, match_join, unmatched_staged
-from lotledger.operators.survivorship import ranked_record, record_rank
-from lotledger.operators.upsert import best_matches, merge_winners
+from lotledger.operators.frames import union_all
+from lotledger.operators.matching import STRICT_RULE, MatchRule, match_join, unmatched_staged
+from lotledger.operators.survivorship import record_order, record_rank, surviving_records
+from lotledger.operators.upsert import best_matches, pair_winners
 from lotledger.schema import MATCH_KEYS, MATCH_TEXTS
 from lotledger.session import materialize
 
-_SAME_WORK = MatchRule(keys=(*MATCH_KEYS, "work"))
-_SPELLING = [*_SAME_WORK.keys, *MATCH_TEXTS]
-
 
 def latest_scrapes(delivered: DataFrame) -> DataFrame:
     """One delivered record per listing: the preferred source's if it sent any, and the newest.
 
     Records are of one listing if each would match the other.
     """
-    best = F.min_by(F.struct(*delivered.columns), _rank()).alias("best")
-    listing = [*_SAME_WORK.keys, *map(word_set, MATCH_TEXTS)]
-    return _with_work(delivered).groupBy(*listing).agg(best).select("best.*")
+    listing = Window.partitionBy(*MATCH_KEYS, "work", *map(_words, MATCH_TEXTS))
+    place = F.row_number().over(listing.orderBy(*record_order(*_newest_first())))
+    # Spark applies this limit before the shuffle too, so a listing sent very often is no burden.
+    firsts = _with_work(delivered).withColumn("place", place).where("place = 1")
+    return firsts.select(delivered.columns)
 
 
-def upsert_latest(target: DataFrame, latest: DataFrame) -> DataFrame:
+def upsert_latest(target: DataFrame, latest: DataFrame, rule: MatchRule = STRICT_RULE) -> DataFrame:
     """Merge each stored row with the best of the :func:`latest_scrapes` that match it.
 
     A new lot is added once, under the fullest of its spellings. A row never takes a shorter name of
     house or sale, so every scrape still matches afterwards and a second merge adds no row.
     """
+    same_work = replace(rule, keys=(*rule.keys, "work"))
+    spelling = [*same_work.keys, *rule.texts]
     target, latest = _with_work(target), _with_work(latest)
-    unmatched = materialize(unmatched_staged(target, latest.select(_SPELLING), _SAME_WORK))
-    differs = any_of(F.col(f"target_{name}") != F.col(f"staged_{name}") for name in MATCH_TEXTS)
-    shorter = match_join(unmatched, unmatched, rule=_SAME_WORK).where(differs)
-    fullest = unmatched.subtract(shorter.select(*(f"staged_{name}" for name in _SPELLING)))
-
-    best = F.col("best")
-    for name in MATCH_TEXTS:
-        best = best.withField(f"record.{name}", F.col(name))
-    new_lots = materialize(fullest)
-    winners = best_matches(target.select(_SPELLING).union(new_lots), latest, _rank(), _SAME_WORK)
-    winners = materialize(winners.withColumn("best", best))
-    new_rows = winners.join(new_lots, _SPELLING, "left_semi").select(*ranked_record("best"))
-    return merge_winners(target, winners, new_rows)
-
-
-def _rank() -> Column:
+    unmatched = materialize(unmatched_staged(target, latest.select(spelling), same_work))
+    differs = any_of(F.col(f"target_{name}") != F.col(f"staged_{name}") for name in rule.texts)
+    shorter = match_join(unmatched, unmatched, rule=same_work).where(differs)
+    fullest = unmatched.subtract(shorter.select(*(f"staged_{name}" for name in spelling)))
+
+    lots = union_all([target.withColumn("in_target", F.lit(True)), materialize(fullest)])
+    winners = best_matches(lots, latest, record_rank(*_newest_first()), same_work)
+    own_names = {f"staged_{name}": F.col(f"target_{name}") for name in rule.texts}
+    return surviving_records(pair_winners(lots, winners, same_work).withColumns(own_names))
+
+
+def _newest_first() -> tuple[Column, Column]:
     sent = F.coalesce(F.unix_micros("msg_time"), F.lit(-(2**63)))
-    return record_rank(F.bitwise_not(sent), F.bitwise_not("msg_id"))
+    return F.bitwise_not(sent), F.bitwise_not("msg_id")
+
+
+def _words(text: str) -> Column:
+    return F.array_join(word_set(text), " ")
 
 
 def _with_work(records: DataFrame) -> DataFrame:
     """Where a placeholder stands in the key, only the title tells one work from another."""
-    title = F.array_join(word_set("title"), " ")
+    title = _words("title")
     return records.withColumn("work", F.when(all_known(*MATCH_KEYS), "").otherwise(title))

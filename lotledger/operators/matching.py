@@ -9,7 +9,7 @@ through a containment index and joined back under salt. All ways give the same r
 
 import operator
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -42,6 +42,8 @@ JoinType = Literal["inner", "left", "full", "left_anti", "right_anti"]
 # Rows meet on one hash of their keys, which sorts faster than three texts. The rule then compares
 # the keys themselves, so a collision costs a test and never makes a match.
 _KEY = "match_key"
+# The number of a row's range of keys, under a rule that works in ranges.
+KEY_RANGE = "key_range"
 
 
 @dataclass(frozen=True)
@@ -56,6 +58,19 @@ class MatchRule:
     texts: tuple[str, ...] = MATCH_TEXTS
     numeric_keys: tuple[str, ...] = ()
     either_way: bool = False
+    ranges: int = 0
+
+    def in_ranges(self, count: int) -> "MatchRule":
+        """The same rule for rows without hot keys, whose key has a ``key_range`` below ``count``.
+
+        Each range is one task. Its rows stay there through all joins and groupings by the keys.
+        """
+        return replace(self, keys=(*self.keys, KEY_RANGE), ranges=count)
+
+    def place(self, rows: DataFrame) -> DataFrame:
+        """Each row in the task of its range, if the rule works in ranges."""
+        # After a broadcast join, Spark would no longer know where the rows lie.
+        return rows.repartitionById(self.ranges, KEY_RANGE).hint("merge") if self.ranges else rows
 
     def key_values(self, prefix: str = "") -> list[Column]:
         """The keys as they are compared, from the columns whose names have that prefix."""
@@ -67,6 +82,12 @@ class MatchRule:
         """A number that rows share if their keys are equal."""
         return F.xxhash64(*self.key_values(prefix))
 
+    def join_key(self, side: str, prefix: str = "") -> Column:
+        """The hash on which rows meet. Those that a NULL keeps from matching are scattered."""
+        compared = [prefix + name for name in self.keys + self.texts]
+        scattered = F.xxhash64(F.lit(side), *compared)
+        return F.when(none_null(*compared), self.key_hash(prefix)).otherwise(scattered)
+
     def accepts(self) -> Column:
         """Whether a row that holds both sides of a pair is a match. Never NULL."""
 
@@ -76,7 +97,11 @@ class MatchRule:
             return forward | contains_all(staged, stored) if self.either_way else forward
 
         equal_keys = map(operator.eq, self.key_values("target_"), self.key_values("staged_"))
-        return F.coalesce(all_of([*equal_keys, *map(words_agree, self.texts)]), F.lit(False))
+        accepted = F.coalesce(all_of([*equal_keys, *map(words_agree, self.texts)]), F.lit(False))
+        if not self.ranges:
+            return accepted
+        # Stated on its own, this is a join key, by which Spark sees that no shuffle is needed.
+        return (F.col(f"target_{KEY_RANGE}") == F.col(f"staged_{KEY_RANGE}")) & accepted
 
 
 STRICT_RULE = MatchRule()
@@ -101,7 +126,10 @@ def match_join(
     prefixed rows. It is applied only where it pays: to the rows that go through the index. A caller
     who has the ``counts`` of :func:`count_match_keys` saves the pass that would take them.
     """
+    target, staged = rule.place(target), rule.place(staged)
     target, staged = _keyed(target, "target", rule), _keyed(staged, "staged", rule)
+    if rule.ranges:
+        return _join_directly(target, staged, how, rule)
     hot = list_hot_keys([_KEY], count_keys([_KEY], target, staged) if counts is None else counts)
     if hot is None or hot.mild:
         return _join_directly(target, staged, how, rule, hot)
@@ -120,6 +148,19 @@ def count_match_keys(
     return count_keys([_KEY], target, staged, gather)
 
 
+def hot_match_keys(counts: DataFrame) -> HotKeys | None:
+    """The hot keys among the rows of :func:`count_match_keys`. None if none."""
+    return list_hot_keys([_KEY], counts)
+
+
+def split_hot(
+    rows: DataFrame, side: str, rule: MatchRule, hot: HotKeys
+) -> tuple[DataFrame, DataFrame]:
+    """One side's rows that have none of the :func:`hot_match_keys`, and all others."""
+    ordinary, others = hot.split(rows.withColumn(_KEY, rule.join_key(side)))
+    return ordinary.drop(_KEY), others.drop(_KEY)
+
+
 def weighted_match_join(
     target: DataFrame, staged: DataFrame, how: JoinType = "inner", rule: MatchRule = STRICT_RULE
 ) -> DataFrame:
@@ -168,10 +209,8 @@ def _key_names(rule: MatchRule) -> list[str]:
 
 
 def _keyed(rows: DataFrame, side: str, rule: MatchRule) -> DataFrame:
-    """Prefixed rows with their join key. Those that a NULL keeps from matching are scattered."""
-    compared = [f"{side}_{name}" for name in rule.keys + rule.texts]
-    scattered = F.xxhash64(F.lit(side), *compared)
-    key = F.when(none_null(*compared), rule.key_hash(f"{side}_")).otherwise(scattered)
+    """Prefixed rows with their join key."""
+    key = rule.join_key(side, f"{side}_")
     return prefixed(rows, f"{side}_").withColumns({f"in_{side}": F.lit(True), _KEY: key})
 
 

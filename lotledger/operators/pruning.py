@@ -7,7 +7,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.matching import MatchRule, count_match_keys
+from lotledger.operators.matching import KEY_RANGE, MatchRule, count_match_keys
 from lotledger.schema import ARTIST
 from lotledger.session import materialize
 from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, setting
@@ -15,6 +15,9 @@ from lotledger.settings import MAX_LISTED_KEYS, SMALL_FILE_BYTES, setting
 SALE_ORDER = ("sale_date", ARTIST, "lot")
 # A batch about more sale dates than this is not worth a scan filter.
 _MAX_DATES_IN_FILTER = 1000
+# The bounds of ranges come from a sample of keys, whose size these two limit.
+_SAMPLED_PER_RANGE = 100
+_MAX_RANGES = 20_000
 
 
 @dataclass(frozen=True)
@@ -36,6 +39,27 @@ def cluster_by_sale(records: DataFrame) -> DataFrame:
     return ranges.drop("spread")
 
 
+def in_sale_ranges(
+    stored: DataFrame, staged: DataFrame, rule: MatchRule, count: int
+) -> tuple[DataFrame, DataFrame, MatchRule]:
+    """Both sides cut into the same ``count`` or so ranges of sales, and the rule to join them by.
+
+    What such a join returns is clustered by sale without another shuffle. A key is never split, so
+    none may be hot. The bounds decide only which task gets a row.
+    """
+    stored_key, staged_key = _sale_key(rule, "target"), _sale_key(rule, "staged")
+    keys = stored.select(stored_key).union(staged.select(staged_key))
+    count = min(count, _MAX_RANGES)
+    share = min(1.0, count * _SAMPLED_PER_RANGE / max(keys.count(), 1))
+    sample = sorted(keys.sample(share, seed=0).toArrow().column(0).to_pylist())
+    bounds = sorted({sample[len(sample) * n // count] for n in range(1, count) if sample})
+    return (
+        stored.withColumn(KEY_RANGE, _bounds_up_to(stored_key, bounds)),
+        staged.withColumn(KEY_RANGE, _bounds_up_to(staged_key, bounds)),
+        rule.in_ranges(len(bounds) + 1),
+    )
+
+
 def has_date_of(batch: DataFrame) -> Column:
     """A filter for the batch's sale dates, by which a scan skips the files of other sales."""
     dates = batch.select("sale_date").dropna().distinct().take(_MAX_DATES_IN_FILTER + 1)
@@ -85,6 +109,28 @@ def paths_without(stored: DataFrame, paths: Iterable[str], files: frozenset[str]
     return sorted({_folder_of(f) if _folder_of(f) in whole else f for f in present - files})
 
 
+def _sale_key(rule: MatchRule, side: str) -> Column:
+    """Bytes that sort by sale, and are equal for rows that match."""
+    values = dict(zip(rule.keys, rule.key_values()))
+    parts = [values[name] for name in SALE_ORDER if name in values]
+    return F.concat_ws("\0", *parts, F.hex(rule.join_key(side))).cast("binary").alias("key")
+
+
+def _bounds_up_to(key: Column, bounds: list[bytes]) -> Column:
+    """How many of the sorted ``bounds`` are not above ``key``, by binary search."""
+    listed = F.array(*map(F.lit, bounds)).cast("array<binary>")
+    steps = F.lit([2**power for power in range(len(bounds).bit_length(), -1, -1)])
+
+    def advance(search: Column, step: Column) -> Column:
+        further = search.passed + step
+        passed = F.when(F.get(listed, further - 1) <= search.key, further).otherwise(search.passed)
+        return F.struct(search.key.alias("key"), passed.alias("passed"))
+
+    start = F.struct(key.alias("key"), F.lit(0).alias("passed"))
+    # Unless Spark knows that the result is never NULL, a join repeats the search in a filter.
+    return F.coalesce(F.aggregate(steps, start, advance).passed, F.lit(0))
+
+
 def _plain_path(url: str) -> str:
     return unquote(url.replace(":///", ":/", 1))
 

@@ -58,17 +58,26 @@ def record_rank(*tie_breakers: Column) -> Column:
     """
     ordered = ", ".join(f"{name} IS NULL AS no_{name}, {name}" for name in RECORD_COLUMNS)
     return F.struct(
-        F.expr(f"record_source IS DISTINCT FROM '{PREFERRED_SOURCE}' AS other_source"),
+        _is_other_source().alias("other_source"),
         *tie_breakers,
         F.expr(f"struct({ordered}) AS record"),
     )
 
 
+def record_order(*tie_breakers: Column) -> list[Column]:
+    """The order of :func:`record_rank` as sort columns, which need no second copy of the record."""
+    return [_is_other_source(), *tie_breakers, *map(F.asc_nulls_last, RECORD_COLUMNS)]
+
+
 def ranked_record(rank: str, prefix: str = "") -> list[Column]:
     """The record columns inside the :func:`record_rank` column named ``rank``."""
     return [F.expr(f"{rank}.record.{name} AS {prefix}{name}") for name in RECORD_COLUMNS]
 
 
+def _is_other_source() -> Column:
+    return F.expr(f"record_source IS DISTINCT FROM '{PREFERRED_SOURCE}'")
+
+
 @cache
 def _surviving_columns() -> list[Column]:
     only_stored, only_staged = F.col("in_staged").isNull(), F.col("in_target").isNull()

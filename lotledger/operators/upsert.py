@@ -23,13 +23,15 @@ def upsert(
     return surviving_records(match_join(target, staged, "full", rule, counts=counts))
 
 
-def upsert_best_match(target: DataFrame, staged: DataFrame) -> DataFrame:
+def upsert_best_match(
+    target: DataFrame, staged: DataFrame, rule: MatchRule = STRICT_RULE
+) -> DataFrame:
     """An upsert in which each stored row merges with its best match only, and so stays one row.
 
     Staged rows that match nothing are added once each.
     """
-    new_rows = unmatched_staged(target, staged).distinct()
-    return merge_winners(target, best_matches(target, staged, record_rank()), new_rows)
+    new_rows = unmatched_staged(target, staged, rule).distinct()
+    return merge_winners(target, best_matches(target, staged, record_rank(), rule), new_rows, rule)
 
 
 def best_matches(
@@ -56,20 +58,32 @@ def best_matches(
     )
 
 
-def merge_winners(target: DataFrame, winners: DataFrame, new_rows: DataFrame) -> DataFrame:
+def merge_winners(
+    target: DataFrame, winners: DataFrame, new_rows: DataFrame, rule: MatchRule = STRICT_RULE
+) -> DataFrame:
     """Merge at most one staged record into each stored row, and add ``new_rows``.
 
     ``winners`` holds that record as the record rank ``best``. Its other columns are the values of
     the stored rows that it is meant for.
     """
-    paired = lookup(target, winners, [name for name in winners.columns if name != "best"]).select(
+    paired = pair_winners(target.withColumn("in_target", F.lit(True)), winners, rule)
+    inserted = new_rows.select(F.lit(INSERTED).alias("merge_action"), *RECORD_COLUMNS)
+    return surviving_records(paired).unionByName(inserted)
+
+
+def pair_winners(lots: DataFrame, winners: DataFrame, rule: MatchRule) -> DataFrame:
+    """Each of ``lots`` beside its winner, as a row of a match join. They bring ``in_target``."""
+    keys = [name for name in winners.columns if name != "best"]
+    if rule.ranges:
+        paired = rule.place(lots).join(winners, keys, "left")
+    else:
+        paired = lookup(lots, winners, keys)
+    return paired.select(
         *(F.col(name).alias(f"target_{name}") for name in RECORD_COLUMNS),
         *ranked_record("best", "staged_"),
-        F.lit(True).alias("in_target"),
+        "in_target",
         F.when(F.col("best").isNotNull(), True).alias("in_staged"),
     )
-    inserted = new_rows.withColumn("merge_action", F.lit(INSERTED))
-    return surviving_records(paired).unionByName(inserted)
 
 
 def with_real_nulls(records: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Callable
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,14 +11,24 @@ from pyspark.sql.types import StructType
 from lotledger.functions.text import none_null
 from lotledger.operators.frames import estimated_bytes, union_all
 from lotledger.operators.matching import (
+    KEY_RANGE,
     RELAXED_RULE,
     STRICT_RULE,
     MatchRule,
+    count_match_keys,
+    hot_match_keys,
     match_join,
+    split_hot,
     unmatched_staged,
     unmatched_target,
 )
-from lotledger.operators.pruning import SALE_ORDER, cluster_by_sale, find_reach, paths_without
+from lotledger.operators.pruning import (
+    SALE_ORDER,
+    cluster_by_sale,
+    find_reach,
+    in_sale_ranges,
+    paths_without,
+)
 from lotledger.operators.survivorship import MERGED, surviving_records
 from lotledger.operators.upsert import upsert, upsert_best_match, with_real_nulls
 from lotledger.schema import HOUSE, MATCH_COLUMNS, MATCH_KEYS, SALE_TITLE, text_fields
@@ -39,9 +50,12 @@ _FEW_FILES = 32
 _FILES_WORTH_CLUSTERING = 8
 # Clustered files are put in folders of this many, so that a version lists few paths.
 _FILES_PER_SHELF = 256
+# One task merges about this many bytes of stored and staged files.
+_BYTES_PER_RANGE = 32 * 2**20
 
-# Makes the new rows from the stored rows that a batch may affect, and their key counts if known.
-Change = Callable[[DataFrame, DataFrame | None], DataFrame]
+# Makes the new rows from the stored and the staged rows of some keys, the rule to match them by,
+# and their key counts if known.
+Change = Callable[[DataFrame, DataFrame, MatchRule, DataFrame | None], DataFrame]
 
 
 def merge_into(
@@ -52,25 +66,21 @@ def merge_into(
     **notes,
 ) -> Version:
     """Upsert staged records into the table as of ``base``, in one commit with ``notes``."""
-
-    def change(stored: DataFrame, counts: DataFrame | None) -> DataFrame:
-        return upsert(stored, staged, rule, counts) if stored.inputFiles() else staged
-
-    return rewrite_affected(target, staged, change, rule, base, **notes)
+    return rewrite_affected(target, staged, _upsert_or_load, rule, base, **notes)
 
 
 def merge_best_into(target: VersionedTable, staged: DataFrame) -> Version:
     """Like :func:`merge_into`, but each stored row takes its best match only and stays one row."""
-    return rewrite_affected(target, staged, lambda stored, _: upsert_best_match(stored, staged))
+    return rewrite_affected(
+        target, staged, lambda stored, batch, rule, _: upsert_best_match(stored, batch, rule)
+    )
 
 
 def delete_from(
     target: VersionedTable, staged: DataFrame, rule: MatchRule = STRICT_RULE
 ) -> Version:
     """Delete the stored rows that a staged record matches, in one commit."""
-    return rewrite_affected(
-        target, staged, lambda stored, counts: unmatched_target(stored, staged, rule, counts), rule
-    )
+    return rewrite_affected(target, staged, unmatched_target, rule)
 
 
 def rewrite_affected(
@@ -81,32 +91,75 @@ def rewrite_affected(
     base: Version | None = None,
     **notes,
 ) -> Version:
-    """Apply a change that leaves alone each stored row whose key no staged row has.
+    """Apply a change that works key by key, and leaves alone the keys that no staged row has.
 
     What is written is clustered by sale, and files that share no key with the batch pass into the
     new version as they are. So a batch about a few sales reads and rewrites a few files.
     """
     base = base or target.version()
     stored = target.read_paths(base.paths)
-    if len(stored.inputFiles()) <= _FEW_FILES:
-        untouched, rows = [], change(stored, None)
-    else:
+    untouched, affected, counts, other_sales = [], stored, None, []
+    if len(stored.inputFiles()) > _FEW_FILES:
         reach = find_reach(stored, staged, rule)
         untouched = paths_without(stored, base.paths, reach.files)
         stored = target.read_paths(sorted(reach.files))
-        other_sales = stored.where(~reach.may_match.eqNullSafe(True))
-        rows = union_all([change(stored.where(reach.may_match), reach.counts), other_sales])
+        affected, counts = stored.where(reach.may_match), reach.counts
+        other_sales = [stored.where(~reach.may_match.eqNullSafe(True))]
 
+    size = estimated_bytes(stored) + estimated_bytes(staged)
     small = _FILES_WORTH_CLUSTERING * setting(target.spark, SMALL_FILE_BYTES)
-    if estimated_bytes(stored) + estimated_bytes(staged) < small:
+    if size < small:
+        rows = union_all([change(affected, staged, rule, counts), *other_sales])
         return target.commit([*untouched, target.write(rows)], base, **notes)
-    shelf = F.floor(F.spark_partition_id() / _FILES_PER_SHELF)
-    shelved = cluster_by_sale(rows).withColumn("shelf", shelf)
+    if stored.inputFiles():
+        ranges = _range_count(stored, staged, max(small, _BYTES_PER_RANGE))
+        rows = _change_by_sale(affected, staged, change, rule, counts, ranges)
+        rows = union_all([rows, *map(cluster_by_sale, other_sales)])
+    else:
+        rows = cluster_by_sale(change(affected, staged, rule, counts))
+    shelved = rows.withColumn("shelf", F.floor(F.spark_partition_id() / _FILES_PER_SHELF))
     shelves = target.write_split(shelved.sortWithinPartitions("shelf", *SALE_ORDER), "shelf")
     written = [*shelves.values()] or [target.write(rows.limit(0))]
     return target.commit([*untouched, *written], base, **notes)
 
 
+def _upsert_or_load(
+    stored: DataFrame, staged: DataFrame, rule: MatchRule, counts: DataFrame | None
+) -> DataFrame:
+    return upsert(stored, staged, rule, counts) if stored.inputFiles() else staged
+
+
+def _range_count(stored: DataFrame, staged: DataFrame, bytes_each: int) -> int:
+    """At least one range per core. Rows of unknown size, which Spark calls huge, count as none."""
+    spark = stored.sparkSession
+    size = sum(size for size in map(estimated_bytes, (stored, staged)) if size < 2**50)
+    return max(ceil(size / bytes_each), spark.sparkContext.defaultParallelism)
+
+
+def _change_by_sale(
+    stored: DataFrame,
+    staged: DataFrame,
+    change: Change,
+    rule: MatchRule,
+    counts: DataFrame | None,
+    ranges: int,
+) -> DataFrame:
+    """The changed rows, clustered by the same shuffle that brings the two sides together.
+
+    Only the rows of hot keys, which no single task may get, are clustered by a second one.
+    """
+    counts = count_match_keys(stored, staged, rule) if counts is None else counts
+    pieces = []
+    if hot := hot_match_keys(counts):
+        stored, hot_stored = split_hot(stored, "target", rule, hot)
+        staged, hot_staged = split_hot(staged, "staged", rule, hot)
+        hot_counts = hot.listed if hot.complete else counts
+        pieces.append(cluster_by_sale(change(hot_stored, hot_staged, rule, hot_counts)))
+    if hot is None or hot.complete:
+        pieces.append(change(*in_sale_ranges(stored, staged, rule, ranges), None).drop(KEY_RANGE))
+    return union_all(pieces)
+
+
 def merged_rows(target: VersionedTable, version: Version) -> DataFrame:
     """The records that :func:`merge_into` made from matching pairs when it wrote ``version``."""
     schema = StructType([*target.schema, *text_fields(["merge_action"])])

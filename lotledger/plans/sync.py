@@ -78,7 +78,9 @@ class Sync:
         self.quarantine.replace(intake.rejects())
         loaded = self.staging.replace(latest_scrapes(intake.delivered_records()))
         latest = self.staging.read_paths(loaded.paths, DELIVERED_RECORD_SCHEMA)
-        version = rewrite_affected(self.target, latest, lambda rows, _: upsert_latest(rows, latest))
+        version = rewrite_affected(
+            self.target, latest, lambda stored, batch, rule, _: upsert_latest(stored, batch, rule)
+        )
         if preview:
             self._preview(self.staging.read(loaded.number), version)
         return version
