@@ -87,7 +87,8 @@ def _deliver(archive: DataFrame, delivery: Column, folder: Folder) -> Iterator[s
     """Copy the archive by delivery, and yield an inbox each time that one more has arrived."""
     waiting, inbox = folder / "waiting", folder / "inbox"
     numbered = use_all_cores(archive).withColumn("delivery", delivery)
-    numbered.write.partitionBy("delivery").parquet(waiting.path)
+    # Spark's default codec does poorly on JSON payloads.
+    numbered.write.partitionBy("delivery").parquet(waiting.path, compression="zstd")
     for name in sorted(waiting.names(), key=lambda name: int(name.removeprefix("delivery="))):
         waiting.move(name, inbox)
         yield inbox.path

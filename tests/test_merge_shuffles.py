@@ -8,6 +8,7 @@ from lotledger.plans import merge, merge_sql, sync, sync_sql
 from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, SMALL_FILE_BYTES, settings
 from lotledger.sources.dataset import STAGING, TARGET, TOPIC
 from lotledger.sources.tables import VersionedTable
+from lotledger.streaming import loading, loading_sql
 from tests.support import bag, message, payload, physical_plan, record, run_sql, write_tables
 
 
@@ -39,6 +40,14 @@ def test_a_latest_run_shuffles_each_sides_records_once(spark, odd_dir, record_sh
     assert record_shuffles == [2]
 
 
+def test_each_batch_of_a_stream_shuffles_each_sides_records_once(spark, tmp_path, record_shuffles):
+    sent = [message(n, payload(lot=lot, title=f"t{n}"), days=31 * n) for n, lot in enumerate("878")]
+    folder = write_tables(tmp_path, **{TARGET: [record(), record(lot="9")], TOPIC: sent})
+    merged = loading.stream_upsert_merge(spark, folder)
+    assert bag(merged) == bag(run_sql(loading_sql.MONTHLY_MERGED_TARGET, folder))
+    assert record_shuffles == [2, 2, 2]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
