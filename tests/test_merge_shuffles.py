@@ -48,6 +48,13 @@ def test_each_batch_of_a_stream_shuffles_each_sides_records_once(spark, tmp_path
     assert record_shuffles == [2, 2, 2]
 
 
+def test_each_rerun_shuffles_each_sides_records_once(spark, tmp_path, record_shuffles):
+    copies = [message(n, payload(artfacts_artist_id="2")) for n in range(3)]
+    folder = write_tables(tmp_path, **{TARGET: [record()], TOPIC: copies})
+    assert bag(sync.sync_rerun_growth(spark, folder)) == bag([("1", 1, 1, 1), ("2", 0, 3, 9)])
+    assert record_shuffles == [2, 2]
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
