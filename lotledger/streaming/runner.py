@@ -1,6 +1,7 @@
 """Starting streams, and feeding them from an archived topic."""
 
 from collections.abc import Callable, Iterator
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lotledger.functions.dates import utc_day
-from lotledger.operators.frames import use_all_cores
+from lotledger.operators.frames import estimated_bytes, use_all_cores
 from lotledger.operators.skew import shuffle_tasks
 from lotledger.session import scratch_folder
 from lotledger.settings import settings
@@ -26,8 +27,15 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # An executor holds many stores, and each has write buffers of its own.
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "16",
 }
 
+# A task of a replay gets about this much of the archive, which unpacks to several times as much.
+_ARCHIVE_BYTES_PER_TASK = 16 * 2**20
+# A replay has more tasks than this only if the session has as many shuffle partitions.
+_MANY_TASKS = 2000
+
 
 def start(
     spark: SparkSession,
@@ -71,9 +79,7 @@ def replay(dataset: Dataset, job: StreamJob, delivery: Column | None = None) ->
         topics = [f"{parent}/{{{name}}}", dataset.path(TOPIC)]
     else:
         topics = _deliver(archive, _in_halves(archive) if delivery is None else delivery, folder)
-    # Each shuffle partition is a state store that nothing coalesces, so a small archive gets few.
-    useful = max(archive.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    with settings(spark, {"spark.sql.shuffle.partitions": str(min(useful, shuffle_tasks(spark)))}):
+    with settings(spark, _task_settings(archive)):
         for topic in topics:
             catch_up(spark, job, topic, (folder / "checkpoint").path)
 
@@ -83,6 +89,18 @@ def by_utc_month() -> Column:
     return F.unix_date(F.trunc(utc_day("msg_time"), "month"))
 
 
+def _task_settings(archive: DataFrame) -> dict[str, str]:
+    """Settings under which the number of tasks grows with the archive, and their size does not.
+
+    Each shuffle partition is a state store that nothing splits or coalesces later.
+    """
+    spark = archive.sparkSession
+    needed = ceil(estimated_bytes(archive) / _ARCHIVE_BYTES_PER_TASK)
+    most = max(shuffle_tasks(spark), _MANY_TASKS)
+    tasks = str(min(max(needed, spark.sparkContext.defaultParallelism), most))
+    return {"spark.sql.shuffle.partitions": tasks, "spark.sql.files.minPartitionNum": tasks}
+
+
 def _deliver(archive: DataFrame, delivery: Column, folder: Folder) -> Iterator[str]:
     """Copy the archive by delivery, and yield an inbox each time that one more has arrived."""
     waiting, inbox = folder / "waiting", folder / "inbox"

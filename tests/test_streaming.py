@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from lotledger.schema import DELIVERED_RECORD_SCHEMA, HOUSE, MESSAGE_SCHEMA, QUARANTINE_SCHEMA
 from lotledger.sources.dataset import TOPIC, Dataset
 from lotledger.sources.tables import VersionedTable, scratch_table
-from lotledger.streaming import loading, loading_sql, lots, monitoring, sinks
+from lotledger.streaming import loading, loading_sql, lots, monitoring, runner, sinks
 from lotledger.streaming.runner import catch_up, replay
 from tests.support import START, bag, frame, message, payload, record, run_sql, write_messages
 
@@ -215,6 +215,22 @@ def test_an_archive_of_several_files_is_replayed_in_place_whatever_their_age(spa
     assert bag(seen.read()) == bag((number, f"000{number}.parquet") for number in range(3))
 
 
+def test_a_larger_archive_spreads_the_survivors_over_more_tasks(spark, tmp_path, monkeypatch):
+    archive = tmp_path / f"{TOPIC}.parquet"
+    for start in (0, 300):
+        write_messages(archive, [message(n, payload(lot=n)) for n in range(start, start + 300)])
+    tasks = 2 * max(spark.sparkContext.defaultParallelism, 8)
+    size = sum(file.stat().st_size for file in archive.iterdir())
+    monkeypatch.setattr(runner, "_ARCHIVE_BYTES_PER_TASK", size // tasks, raising=False)
+    survivors = scratch_table(spark, "survivors", lots.SURVIVOR_SCHEMA)
+
+    replay(Dataset(spark, str(tmp_path)), partial(lots.track_survivors, survivors=survivors))
+
+    assert len(survivors.read(1).inputFiles()) > 0.75 * tasks
+    found = lots.current_survivors(survivors).select("msg_id", "lot", "messages")
+    assert bag(found) == bag((n, str(n), 1) for n in range(600))
+
+
 def test_dropping_resends_keeps_one_of_the_copies_of_each_message(spark, data_dir):
     copies = {(k, v): ids for k, v, ids in bag(run_sql(loading_sql.COPIES_OF_MESSAGES, data_dir))}
     kept = loading.stream_drop_resends(spark, data_dir).collect()
