@@ -23,6 +23,7 @@ from lotledger.functions.text import (
     without_leading_zeros,
     word_set,
 )
+from lotledger.operators.bundling import bundle, unbundle
 from lotledger.operators.containment import containment_join
 from lotledger.operators.frames import prefixed, union_all
 from lotledger.operators.skew import (
@@ -34,7 +35,7 @@ from lotledger.operators.skew import (
     plain_join,
     spread_join,
 )
-from lotledger.schema import ARTIST, MATCH_KEYS, MATCH_TEXTS
+from lotledger.schema import ARTIST, MATCH_KEYS, MATCH_TEXTS, SHORT_COLUMNS
 from lotledger.session import materialize
 
 JoinType = Literal["inner", "left", "full", "left_anti", "right_anti"]
@@ -69,8 +70,12 @@ class MatchRule:
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Each row in the task of its range, if the rule works in ranges."""
+        if not self.ranges:
+            return rows
+        short = [name for name, kind in rows.dtypes if name in SHORT_COLUMNS and kind == "string"]
+        placed = unbundle(bundle(rows, short).repartitionById(self.ranges, KEY_RANGE), short)
         # After a broadcast join, Spark would no longer know where the rows lie.
-        return rows.repartitionById(self.ranges, KEY_RANGE).hint("merge") if self.ranges else rows
+        return placed.select(rows.columns).hint("merge")
 
     def key_values(self, prefix: str = "") -> list[Column]:
         """The keys as they are compared, from the columns whose names have that prefix."""

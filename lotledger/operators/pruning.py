@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from math import ceil
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ _MAX_DATES_IN_FILTER = 1000
 # The bounds of ranges come from a sample of keys, whose size these two limit.
 _SAMPLED_PER_RANGE = 100
 _MAX_RANGES = 20_000
+# A task sorts this many records, and what it merges from them, without spilling.
+_ROWS_PER_RANGE = 300_000
 
 
 @dataclass(frozen=True)
@@ -45,12 +48,14 @@ def in_sale_ranges(
     """Both sides cut into the same ``count`` or so ranges of sales, and the rule to join them by.
 
     What such a join returns is clustered by sale without another shuffle. A key is never split, so
-    none may be hot. The bounds decide only which task gets a row.
+    none may be hot. The bounds decide only which task gets a row. Many rows get more ranges, since
+    copies take next to no room in a file and their full size in a task.
     """
     stored_key, staged_key = _sale_key(rule, "target"), _sale_key(rule, "staged")
     keys = stored.select(stored_key).union(staged.select(staged_key))
-    count = min(count, _MAX_RANGES)
-    share = min(1.0, count * _SAMPLED_PER_RANGE / max(keys.count(), 1))
+    rows = max(keys.count(), 1)
+    count = min(max(count, ceil(rows / _ROWS_PER_RANGE)), _MAX_RANGES)
+    share = min(1.0, count * _SAMPLED_PER_RANGE / rows)
     sample = sorted(keys.sample(share, seed=0).toArrow().column(0).to_pylist())
     bounds = sorted({sample[len(sample) * n // count] for n in range(1, count) if sample})
     return (

@@ -24,6 +24,7 @@ from lotledger.schema import (
     QUARANTINE_SCHEMA,
     RECORD_SCHEMA,
 )
+from lotledger.settings import settings
 from lotledger.sources.dataset import STAGING, Dataset
 from lotledger.sources.tables import SplitFolders, VersionedTable, scratch_table
 
@@ -31,6 +32,9 @@ RECOVERED_SCHEMA = StructType(
     [QUARANTINE_SCHEMA["msg_id"], QUARANTINE_SCHEMA["reason"], *RECORD_SCHEMA]
 )
 
+# With more open files allowed than there are outcomes, a task need not sort its rows by outcome.
+_WRITER_PER_OUTCOME = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -71,7 +75,9 @@ def take_in(messages: DataFrame, staging: VersionedTable) -> Intake:
     bytes_of_rejects = {
         name: F.when(F.col("outcome") == REJECTED, F.col(name)) for name in ("msg_key", "msg_value")
     }
-    return Intake(staging, staging.write_split(screened.withColumns(bytes_of_rejects), "outcome"))
+    with settings(messages.sparkSession, _WRITER_PER_OUTCOME):
+        folders = staging.write_split(screened.withColumns(bytes_of_rejects), "outcome")
+    return Intake(staging, folders)
 
 
 def bad_messages(messages: DataFrame) -> DataFrame:

@@ -42,6 +42,9 @@ HOUSE = "auction_sale_organization"
 SALE_TITLE = "auction_sale_title"
 PRICE_COLUMNS = ("estimate_price", "realized_price")
 
+# Title and medium are prose. The other columns usually hold a number, a date or a name.
+SHORT_COLUMNS = tuple(name for name in RECORD_COLUMNS if name not in ("title", "medium"))
+
 # These two name an artist in the terms of the provider that a record is from.
 PROVIDER_ID = ("record_source", "source_artist_id")
 

@@ -61,7 +61,7 @@ class VersionedTable:
     def write(self, rows: DataFrame, *partition_by: str) -> str:
         """Write rows to a new folder that is not part of the table yet, and return its path."""
         path = f"{self.folder.path}/data/{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        rows.write.partitionBy(*partition_by).parquet(path, compression="zstd")
         return path
 
     def write_split(self, rows: DataFrame, by: str) -> "SplitFolders":

@@ -2,12 +2,18 @@
 
 import re
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
+from lotledger.operators.matching import KEY_RANGE, STRICT_RULE
+from lotledger.operators.pruning import in_sale_ranges
+from lotledger.operators.upsert import upsert
 from lotledger.plans import merge, merge_sql, sync, sync_sql
+from lotledger.plans.ingest import take_in
 from lotledger.settings import MAX_LISTED_KEYS, MAX_PAIRS_PER_KEY, SMALL_FILE_BYTES, settings
-from lotledger.sources.dataset import STAGING, TARGET, TOPIC
-from lotledger.sources.tables import VersionedTable
+from lotledger.sources.dataset import STAGING, TARGET, TOPIC, Dataset
+from lotledger.sources.tables import VersionedTable, scratch_table
 from lotledger.streaming import loading, loading_sql
 from tests.support import bag, message, payload, physical_plan, record, run_sql, write_tables
 
@@ -55,6 +61,40 @@ def test_each_rerun_shuffles_each_sides_records_once(spark, tmp_path, record_shu
     assert record_shuffles == [2, 2]
 
 
+def test_a_merge_shuffles_the_short_texts_of_a_record_as_one(spark, odd_dir):
+    dataset = Dataset(spark, odd_dir)
+    merged = upsert(*in_sale_ranges(dataset.target(), dataset.staging(), STRICT_RULE, 4))
+    shuffled = re.findall(r"\(\d+\) Exchange\nInput (.*)", physical_plan(merged))
+    sent = {"title", "medium", "bundled_texts", "loose_texts", KEY_RANGE}
+    assert [set(re.findall(r"(\w+)#", columns)) for columns in shuffled] == [sent, sent]
+    assert bag(merged.drop("merge_action")) == bag(run_sql(merge_sql.MERGED_TARGET, odd_dir))
+
+
+def test_many_rows_get_many_ranges_however_small_their_files(spark):
+    values = {name: F.lit(value) for name, value in record().items()}
+    lots = spark.range(600_000).withColumns(values | {"lot": F.col("id").cast("string")})
+    stored, staged, rule = in_sale_ranges(lots, lots, STRICT_RULE, 1)
+    sizes = stored.union(staged).groupBy(KEY_RANGE).count().collect()
+    assert rule.ranges == len(sizes) == 4
+    assert max(row["count"] for row in sizes) < 450_000
+
+
+def test_the_ingest_writes_compactly_and_unsorted_in_any_session(spark, odd_dir, monkeypatch):
+    writers, seen, write = "spark.sql.maxConcurrentOutputFileWriters", [], VersionedTable.write
+
+    def note_and_write(table, rows, *partition_by):
+        seen.append(int(rows.sparkSession.conf.get(writers)))
+        return write(table, rows, *partition_by)
+
+    monkeypatch.setattr(VersionedTable, "write", note_and_write)
+    with settings(spark, {writers: "0"}):
+        intake = take_in(Dataset(spark, odd_dir).messages(), scratch_table(spark, STAGING))
+        assert spark.conf.get(writers) == "0"
+    assert min(seen) > len(intake.folders) == 3
+    written = pq.read_metadata(intake.records().inputFiles()[0].removeprefix("file://"))
+    assert written.row_group(0).column(0).compression == "ZSTD"
+
+
 @pytest.mark.parametrize(
     ("job", "sql"),
     [
